@@ -12,7 +12,8 @@ from spinlake.workspace import concurrently, materialize
 def taste_segments(user_factors: DataFrame, segments: int = 8, starts: int = 3, rank: int = RANK) -> DataFrame:
     """Each user's ``segment`` and their ``distance`` from its mean, from the tightest of several k-means ``starts``."""
     users = materialize(taste_directions(user_factors, rank)).withColumn("features", array_to_vector(F.col("vector")))
-    if len(users.take(2)) < 2:
+    # k-means needs two different points.
+    if not users.agg(F.min("vector") < F.max("vector")).first()[0]:
         return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
     models = concurrently(lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(users), range(starts))

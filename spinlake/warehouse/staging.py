@@ -63,7 +63,8 @@ def stg_events(events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
 
 def event_id() -> Column:
     """The hash of a listen's user, raw time and session. Replays share it, and so can different listens."""
-    return F.upper(F.md5(F.concat("user_id", "ts", F.col("session_id").cast("string"))))
+    # hex gives capitals without the Unicode case tables that upper would go through.
+    return F.hex(F.unhex(F.md5(F.concat("user_id", "ts", F.col("session_id").cast("string")))))
 
 
 def fct_listens(events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
