@@ -72,10 +72,10 @@ def embeddings(events: DataFrame, settings: AlsSettings = EMBEDDING_SETTINGS) ->
         .agg(F.count("*").alias("meetings"), F.sum("own").alias("plays"))
     )
     titles, contexts = concurrently(
-        lambda arguments: number_rows(*arguments),
+        counts.sparkSession,
         [
-            (counts.groupBy("song").agg(F.sum("plays").alias("plays")), ["song"], "user"),
-            (counts.select("kind", "label").distinct(), ["kind", "label"], "item"),
+            lambda: number_rows(counts.groupBy("song").agg(F.sum("plays").alias("plays")), ["song"], "user"),
+            lambda: number_rows(counts.select("kind", "label").distinct(), ["kind", "label"], "item"),
         ],
     )
     cells = lookup(lookup(counts.drop("plays"), titles, "song"), contexts, ["kind", "label"])

@@ -38,7 +38,7 @@ class SharedGroups:
         sizes = memberships.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") >= minimum)
         by_size = memberships.groupBy("group").count().orderBy(F.desc("count"), "group")
         items, largest = concurrently(
-            lambda task: task(),
+            memberships.sparkSession,
             [
                 lambda: number_rows(sizes, [F.desc("size"), "label"], "item"),
                 lambda: by_size.take(min(minimum - 1, _MARK_BITS)),

@@ -75,7 +75,8 @@ def walk_with_restart(
     ``seed``, ``node`` (a source) and ``score``. All seeds walk together, as columns of one score table.
     """
     edges = materialize(edges)
-    sources, targets = concurrently(lambda end: _nodes(edges, end, hub_edges), ["source", "target"])
+    sides = [lambda: _nodes(edges, "source", hub_edges), lambda: _nodes(edges, "target", hub_edges)]
+    sources, targets = concurrently(edges.sparkSession, sides)
     starts = sources.orderBy(F.desc("total"), "node").take(seeds)
     if not starts:
         return sources.selectExpr("node AS seed", "node", "0D AS score").limit(0)

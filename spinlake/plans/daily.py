@@ -86,7 +86,7 @@ class DailyRefresh:
     def check_models(self) -> int:
         """Log every model's row count and every mart's leading rows; observes the play-count mart's rows."""
         reports = [gates.relation_counts(self._relations), gates.mart_samples(self._relations)]
-        counts, samples = concurrently(lambda report: report.collect(), reports)
+        counts, samples = concurrently(self.spark, [report.collect for report in reports])
         for row in counts + samples:
             log.info("%s", row)
         return next(row.row_count for row in counts if row.relation == marts.PLAY_COUNTS)

@@ -1,5 +1,7 @@
 """The transformation job: from the lake to both staging views and all four marts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.sources.dataset import read_events
@@ -15,5 +17,5 @@ def refresh_models(spark: SparkSession, lake: str, output: str, keep_anonymous:
     """
     events = read_events(spark, lake)
     views = {name: staging.publish_view(name, events, keep_anonymous) for name in staging.VIEWS}
-    stored = concurrently(lambda name: marts.rebuild(name, views["fct_listens"], output), marts.MARTS)
+    stored = concurrently(spark, [partial(marts.rebuild, name, views["fct_listens"], output) for name in marts.MARTS])
     return views | dict(zip(marts.MARTS, stored))

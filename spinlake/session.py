@@ -5,32 +5,34 @@ Any other session gives the same results: no job reads the session's time zone o
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The live tables keep late events forever, so their state belongs on disk and not on the heap.
+    # The live tables accept late events forever, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "spinlake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over what spark-submit was given, which wins over ``DEFAULTS``."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with ``settings``. ``SQL_DEFAULTS`` fill in what neither they nor the cluster set."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:

@@ -91,6 +91,12 @@ class FolderTopic:
         return reader.option("maxFilesPerTrigger", batch_cap // self.segment_messages).parquet(self.path)
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Text files of producer output as ``line_text``, each line with a unique ``line_id``."""
+    lines = spark.read.text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text"))
+
+
 def publish_feed(lines: DataFrame, topic: Topic) -> None:
     """Publish the producer's output lines that open a JSON object, unchanged; the rest is its log."""
     topic.publish(

@@ -13,7 +13,6 @@ from spinlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -49,8 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def concurrently(action: Callable[[Item], Result], items: Iterable[Item], threads: int = 4) -> list[Result]:
-    """Apply a Spark action to each item at the same time, so that one job's last tasks leave no cores idle."""
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], threads: int = 4) -> list[Result]:
+    """Run Spark actions side by side, so that one job's last tasks leave no cores idle, and return their results."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
