@@ -27,7 +27,10 @@ def millis_of(moment: datetime) -> int:
 
 def parse_millis(text: Column) -> Column:
     """The number that 1 to 13 ASCII digits spell, and null for any other text."""
-    return F.when(text.rlike(r"^\d{1,13}\z"), text.try_cast("bigint"))
+    # A cast is several times cheaper than a pattern. It lets signs and blanks pass at the ends, but not between digits.
+    plausible = text.between("0", "9" * 13) & (F.octet_length(text) <= 13)
+    all_digits = F.concat(text, F.lit("0")).try_cast("bigint").isNotNull()
+    return F.when(plausible & all_digits, text.try_cast("bigint"))
 
 
 def parse_any_time(text: Column) -> Column:

@@ -16,8 +16,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": FAULTY,
 }
 
-# JSON numbers that a parser would print differently: those with a fraction or an exponent, and minus zero.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+# Text that may be a JSON number which the parser has printed its own way: 1.5 for 1.50, or 0 for -0.
+_MAYBE_RESPELLED = r'^(-?\d+[.E]|0\z|"?-?Infinity)'
 
 
 def message_text() -> Column:
@@ -25,39 +25,38 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
-    """Turn numbers in text fields into strings, so that a song called 1.50 does not become 1.5."""
-    if not fields:
-        return text
-    pattern = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])'
-    return F.regexp_replace(text, pattern, '$1"$2"')
-
-
-def parse_event(columns: Sequence[str], flag_faults: bool = False) -> Column:
-    """``msg_value`` as a struct of the given event columns, under their JSON names.
-
-    With ``flag_faults`` the struct ends in the field ``FAULTY``, which is set if the message is broken or one of
-    the columns is mistyped.
-    """
+def _parse(columns: Sequence[str], flag_faults: bool) -> Column:
     fields = [StructField(json_name(column), EVENTS[column].dataType) for column in columns]
-    text = _quote_numbers(message_text(), [field.name for field in fields if field.dataType == StringType()])
     if flag_faults:
         fields.append(StructField(FAULTY, StringType()))
-    return F.from_json(text, StructType(fields), _STRICT_JSON)
+    return F.from_json(message_text(), StructType(fields), _STRICT_JSON)
+
+
+def _as_written(column: str) -> Column:
+    """A parsed text column with numbers spelled as in the message. Only the rare suspects are parsed again."""
+    field = json_name(column)
+    quoted = F.regexp_replace(message_text(), rf'("{field}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    return F.when(F.col(column).rlike(_MAYBE_RESPELLED), F.get_json_object(quoted, f"$.{field}")).otherwise(F.col(column))
 
 
 def is_json_object() -> Column:
     """Whether ``msg_value`` is a UTF-8 JSON object, whatever its fields."""
-    parsed = parse_event([], flag_faults=True)
+    parsed = _parse([], flag_faults=True)
     return parsed.isNotNull() & parsed[FAULTY].isNull()
 
 
-def decode_events(messages: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def decode_events(
+    messages: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = (), flag_faults: bool = False
+) -> DataFrame:
     """One event per message: the message columns in ``keep``, then the event ``columns`` (by default all).
 
-    A missing or mistyped field is null and leaves the others alone; a broken message is null throughout.
+    A missing or mistyped field is null and leaves the others alone; a broken message is null throughout. With
+    ``flag_faults`` a last column, ``FAULTY``, is not null for messages that are broken or have a mistyped field.
     """
     columns = columns or EVENTS.names
+    flag = [FAULTY] if flag_faults else []
     # Unpacking with a generator parses each message once. Filters on a plain projection would be pushed
     # below it, and each would parse the message again.
-    return messages.select(*keep, F.inline(F.array(parse_event(columns)))).toDF(*keep, *columns)
+    parsed = messages.select("*", F.inline(F.array(_parse(columns, flag_faults))).alias(*columns, *flag))
+    values = [_as_written(name).alias(name) if EVENTS[name].dataType == StringType() else name for name in columns]
+    return parsed.select(*keep, *values, *flag)

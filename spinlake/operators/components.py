@@ -6,27 +6,36 @@ from pyspark.sql import functions as F
 from spinlake.operators.joins import lookup
 from spinlake.workspace import materialize
 
+_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that has an edge (``a``, ``b``) to another, named after one of its nodes.
 
-    In every pass each node merges into whichever of itself and its neighbours comes first in a new random order.
-    That shrinks the graph by a constant factor whatever its shape, so a chain of any length takes a logarithmic
-    number of passes, each cheaper than the last.
+    In every pass each node points to the neighbour that comes first in a new random order. The pointers soon end
+    in two nodes that point at each other, and all nodes that get there merge. That shrinks the graph by a constant
+    factor whatever its shape, so a chain of any length takes a logarithmic number of ever cheaper passes.
     """
-    edges = materialize(edges.where("a != b").select("a", "b").distinct())
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    edges = materialize(both_ways.distinct())
     merges = []
     while not edges.isEmpty():
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        first = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other"))["other"]
-        merged = materialize(around.groupBy("node").agg(first.alias("component")))
+        merged = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merged)
-        ends = lookup(lookup(edges, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
-        contracted = ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(contracted.distinct())
+        ends = lookup(lookup(edges, merged, "node"), merged.toDF("other", "other_component"), "other")
+        edges = materialize(ends.selectExpr("component node", "other_component other").where("node != other").distinct())
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        onward = lookup(merged, components.toDF("component", "final"), "component", "left")
-        components = onward.select("node", F.coalesce("final", "component").alias("component"))
+        onward = lookup(merged, components.toDF("component", "onward"), "component", "left")
+        components = onward.select("node", F.coalesce("onward", "component").alias("component"))
     return components
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    first = F.min(F.struct(F.xxhash64(F.lit(seed), "other"), "other"))["other"]
+    pointers = edges.groupBy("node").agg(first.alias("ahead"))
+    walked = pointers
+    for _ in range(_HOPS):
+        walked = lookup(walked.selectExpr("node", "ahead AS here"), pointers.toDF("here", "ahead"), "here")
+    return walked.select("node", F.least("here", "ahead").alias("component"))

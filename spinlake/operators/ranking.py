@@ -22,11 +22,6 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows overall, numbered from 1 in the column ``rank``. The window sees only those rows."""
-    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], index: str) -> DataFrame:
     """Number all rows 0, 1, 2 and so on in ``order``, in the column ``index``.
 

@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlake.functions.clock import millis_of
-from spinlake.operators.ranking import top_rows
 from spinlake.recommend.matrix import MIN_TRAINING_ROWS, active_users
 from spinlake.sources.catalog import NAMESPACE, declare_events
 from spinlake.sources.dataset import read_events
@@ -92,14 +91,15 @@ def mart_samples(relations: Mapping[str, DataFrame], k: int = SAMPLE_ROWS) -> Da
     user_plays = relations[marts.PLAY_COUNTS].selectExpr("user_id AS label", "song", "artist", "play_count AS plays")
     hours = relations[marts.HOURS].selectExpr("hour_timestamp", "total_listens AS plays")
     samples = {
-        "artists": (artists, [F.desc("plays"), "label"]),
-        "locations": (locations, [F.desc("plays"), "label"]),
-        "user_plays": (user_plays, [F.desc("plays"), "label", "song", "artist"]),
-        "hours": (hours.where("hour_timestamp IS NOT NULL"), [F.desc("hour_timestamp")]),
+        "artists": artists.orderBy(F.desc("plays"), "label"),
+        "locations": locations.orderBy(F.desc("plays"), "label"),
+        "user_plays": user_plays.orderBy(F.desc("plays"), "label", "song", "artist"),
+        "hours": hours.where("hour_timestamp IS NOT NULL").orderBy(F.desc("hour_timestamp")),
     }
-    leading = [
-        top_rows(rows, order, k, "sample_rank").withColumn("sample_name", F.lit(name))
-        for name, (rows, order) in samples.items()
-    ]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), leading)
-    return together.select("sample_name", "sample_rank", "label", "song", "hour_timestamp", "plays")
+    leading = [rows.limit(k).withColumn("sample_name", F.lit(name)) for name, rows in samples.items()]
+    order = [F.desc("hour_timestamp"), F.desc("plays"), "label", "song", "artist"]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), leading).select(
+        "sample_name",
+        F.row_number().over(Window.partitionBy("sample_name").orderBy(*order)).alias("sample_rank"),
+        *["label", "song", "hour_timestamp", "plays"],
+    )

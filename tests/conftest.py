@@ -16,8 +16,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone 45 minutes off the hour shows up any job that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # The tests are many small jobs, which the JVM's quick compiler finishes sooner.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
