@@ -27,7 +27,7 @@ def daily_chart(listens: DataFrame, k: int = 10) -> DataFrame:
     day_before = daily.selectExpr(
         "date_add(chart_date, 1) AS chart_date", "song", "artist", "struct(-plays, song, artist) AS standing"
     )
-    charted = day_before.join(chart, entry, "left_semi")
+    charted = materialize(day_before.join(chart, entry, "left_semi"))
     previous = (
         lookup(day_before.selectExpr("chart_date", "standing AS rival"), charted, "chart_date")
         .where("rival <= standing")

@@ -69,7 +69,7 @@ def skip_rates(events: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
         steps(events.where(staging.is_play()), ["song", "artist"], ["time_ms"])
         .where("next_time_ms IS NOT NULL")
         .groupBy("song", "artist")
-        .agg(F.count("*").alias("judged"), F.count_if(F.col("next_time_ms") - F.col("time_ms") < skip_ms).alias("skips"))
+        .agg(F.count("*").alias("judged"), F.expr(f"count_if(next_time_ms - time_ms < {skip_ms}) AS skips"))
         .withColumn("skip_rate", F.col("skips") / F.col("judged"))
     )
 
@@ -77,7 +77,7 @@ def skip_rates(events: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
 def song_feedback(events: DataFrame) -> DataFrame:
     """Thumbs and playlist additions by song. They name none, so each goes to its session's latest play."""
     relevant = staging.session_events(events.where(F.col("page").isin(staging.PLAY_PAGE, *FEEDBACK_PAGES.values())))
-    amounts = [F.when(F.col("page") == page, F.col("count")).otherwise(0).alias(n) for n, page in FEEDBACK_PAGES.items()]
+    amounts = [F.expr(f"if(page = '{page}', count, 0) AS {name}") for name, page in FEEDBACK_PAGES.items()]
     rows = (
         relevant.groupBy(*SESSION, "time_ms", "page", "song", "artist")
         .count()

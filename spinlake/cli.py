@@ -21,7 +21,7 @@ from spinlake.session import build_session, local_settings, object_store_setting
 from spinlake.sources.catalog import NAMESPACE, set_up_tables
 from spinlake.sources.dataset import read_events
 from spinlake.sources.stored import StoredTable
-from spinlake.sources.topics import FolderTopic, KafkaTopic, Topic, publish_feed, read_feed
+from spinlake.sources.topics import FolderTopic, KafkaTopic, Topic, feed_messages, read_feed
 from spinlake.streaming import activity, recommendations
 from spinlake.streaming import marts as live_marts
 from spinlake.streaming.control import LIVE, Pace
@@ -57,7 +57,7 @@ def _pace(options: Namespace) -> Pace:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the JSON lines of captured producer output to a topic."""
-    publish_feed(read_feed(spark, options.feed), _topic(options))
+    _topic(options).publish(feed_messages(read_feed(spark, options.feed)))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -68,7 +68,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _live(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from a topic."""
-    _show(LIVE_JOBS[options.job](spark, options.output, options.checkpoint).run(_topic(options), _pace(options)), options)
+    job = LIVE_JOBS[options.job](spark, options.output, options.checkpoint)
+    _show(job.run(_topic(options), _pace(options)), options)
 
 
 def _live_uptake(spark: SparkSession, options: Namespace) -> None:
@@ -123,6 +124,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _page(spark: SparkSession, options: Namespace) -> None:
     """Show a dashboard page from the lake and from what the daily job stored."""
+    snapshot = snapshot_table(spark, f"{options.output}/{SNAPSHOT_PREFIX}")
 
     def mart(name: str) -> DataFrame:
         return marts.stored_mart(spark, options.output, name).read()
@@ -135,9 +137,10 @@ def _page(spark: SparkSession, options: Namespace) -> None:
         rows = dashboard.hourly_series(mart(marts.HOURS))
     elif options.page == "areas":
         rows = dashboard.top_locations(mart(marts.LOCATIONS))
+    elif options.user is None:
+        rows = dashboard.recommended_users(snapshot.read())
     else:
-        lists = snapshot_table(spark, f"{options.output}/{SNAPSHOT_PREFIX}").read()
-        rows = dashboard.user_recommendations(lists, options.user) if options.user else dashboard.recommended_users(lists)
+        rows = dashboard.user_recommendations(snapshot.read(), options.user)
     _show(rows, options)
 
 

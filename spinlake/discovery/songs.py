@@ -30,8 +30,8 @@ def similar_audiences(listens: DataFrame, k: int = 10, min_shared: int = 3) -> D
     pairs = shared.pairs().selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared")
     others = shared.items.selectExpr("item AS other", "label AS similar_song", "size AS other_size")
     # For one title this orders as the cosine does. It is a single division of whole numbers, so equal cosines tie.
-    closeness = F.expr("shared * double(shared) / other_size")
-    best = top_per_group(lookup(pairs, others, "other"), ["item"], [closeness.desc(), "similar_song"], k, "similar_rank")
+    closest_first = F.expr("shared * double(shared) / other_size").desc()
+    best = top_per_group(lookup(pairs, others, "other"), ["item"], [closest_first, "similar_song"], k, "similar_rank")
     return lookup(best, shared.items, "item").selectExpr(
         "label AS song",
         "similar_rank",

@@ -17,7 +17,7 @@ _STRICT_JSON = {
 }
 
 # Text that may be a JSON number which the parser has printed its own way: 1.5 for 1.50, or 0 for -0.
-_MAYBE_RESPELLED = r'^(-?\d+[.E]|0\z|"?-?Infinity)'
+_MAYBE_RESPELLED = r'^(-?\d++\.\d++(E-?\d++)?|0|"?-?Infinity"?)\z'
 
 
 def message_text() -> Column:
@@ -36,7 +36,8 @@ def _as_written(column: str) -> Column:
     """A parsed text column with numbers spelled as in the message. Only the rare suspects are parsed again."""
     field = json_name(column)
     quoted = F.regexp_replace(message_text(), rf'("{field}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
-    return F.when(F.col(column).rlike(_MAYBE_RESPELLED), F.get_json_object(quoted, f"$.{field}")).otherwise(F.col(column))
+    parsed = F.col(column)
+    return F.when(parsed.rlike(_MAYBE_RESPELLED), F.get_json_object(quoted, f"$.{field}")).otherwise(parsed)
 
 
 def is_json_object() -> Column:

@@ -72,7 +72,7 @@ def _move(graph: DataFrame, assignment: DataFrame, total: float, seed: int) -> D
         .agg(F.sum("weight").alias("weight"))
     )
     volumes = assignment.groupBy("community").agg(F.sum("degree").alias("volume"))
-    current = lookup(assignment, volumes, "community").selectExpr("node", "degree", "community", "volume = degree AS alone")
+    current = lookup(assignment, volumes, "community").withColumn("alone", F.expr("volume = degree")).drop("volume")
     options = lookup(lookup(ties, volumes.toDF("option", "volume"), "option"), current, "node")
 
     # A lone node only joins something heavier, so two lone nodes never join each other.

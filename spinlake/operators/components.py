@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merged)
         ends = lookup(lookup(edges, merged, "node"), merged.toDF("other", "other_component"), "other")
-        edges = materialize(ends.selectExpr("component node", "other_component other").where("node != other").distinct())
+        contracted = ends.selectExpr("component AS node", "other_component AS other")
+        edges = materialize(contracted.where("node != other").distinct())
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):

@@ -106,7 +106,8 @@ class SharedGroups:
         over ``minimum``; this suits a minimum that is a fixed share of the groups.
         """
         partners = pairs.groupBy("b").agg(F.collect_list("a").alias("partners"))
-        groups = lookup(self.memberships, self.items, "label").groupBy("group").agg(F.collect_list("item").alias("rest"))
+        members = lookup(self.memberships, self.items, "label")
+        groups = members.groupBy("group").agg(F.collect_list("item").alias("rest"))
         found = spread(groups.where("size(rest) > 2"), "group").select("rest")
         for member in ("c", "b"):
             chosen = lookup(found.withColumn(member, F.explode("rest")), partners.toDF(member, "partners"), member)

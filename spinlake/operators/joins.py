@@ -61,4 +61,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     A shuffle of the planner's own would be merged into few tasks on account of its small size.
     """
     spark = rows.sparkSession
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

@@ -21,9 +21,7 @@ _JOINS_PER_CUT = 4
 _POOL = -1
 
 
-def pagerank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, hub_edges: int = HUB_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, hub_edges: int = HUB_EDGES) -> DataFrame:
     """The ``score`` of every ``node`` after a fixed number of iterations from equal scores.
 
     ``edges`` has one row per ``source`` and ``target`` with its ``weight``; a null target only declares the source
@@ -50,10 +48,9 @@ def pagerank(
         .select(*from_pool.columns)
         .unionByName(from_pool)
     )
-    destinations = f"array(struct(target_id, target_parts), struct({_POOL}L AS target_id, {pool_parts} AS target_parts))"
-    flows = flows.selectExpr(
-        "source_id", "source_parts", "share", f"inline(slice({destinations}, 1, if(target_total IS NULL, 2, 1)))"
-    )
+    to_target, to_pool = "struct(target_id, target_parts)", f"struct({_POOL}L target_id, {pool_parts} target_parts)"
+    destinations = f"if(target_total IS NULL, array({to_target}, {to_pool}), array({to_target}))"
+    flows = flows.selectExpr("source_id", "source_parts", "share", f"inline({destinations})")
 
     uniform = F.when(F.col("id") == _POOL, dead_ends * even).otherwise(even)
     pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).withColumn("parts", F.lit(pool_parts))
@@ -97,8 +94,9 @@ def walk_with_restart(
             if 2 * iteration % _JOINS_PER_CUT == 0 or iteration == iterations:
                 scores = materialize(scores)
 
-    by_seed = [F.struct(F.lit(start.node).alias("seed"), F.col(name).alias("score")) for start, name in zip(starts, at_seed)]
-    return sources.join(scores, "id").select("node", F.inline(F.array(*by_seed))).select("seed", "node", "score")
+    by_seed = F.map_from_arrays(F.lit([start.node for start in starts]), F.array(*at_seed))
+    reached = sources.join(scores, "id").select("node", F.explode(by_seed).alias("seed", "score"))
+    return reached.select("seed", "node", "score")
 
 
 def _nodes(edges: DataFrame, end: str, hub_edges: int) -> DataFrame:

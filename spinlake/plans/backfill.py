@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spinlake.plans.refresh import refresh_models
 from spinlake.sources.folders import Folder
-from spinlake.sources.topics import FolderTopic, publish_feed
+from spinlake.sources.topics import FolderTopic, feed_messages
 from spinlake.streaming.control import CATCH_UP
 from spinlake.streaming.ingest import Ingest
 from spinlake.warehouse import dashboard, marts, staging
@@ -22,7 +22,7 @@ def backfill(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     topic = FolderTopic(f"{folder}/topic")
     if not Folder(spark, topic.path).holds("_SUCCESS"):
-        publish_feed(lines, topic)
+        topic.publish(feed_messages(lines))
 
     ingest = Ingest(spark, topic, f"{folder}/lake", f"{folder}/checkpoint", preview=None)
     ingest.run(CATCH_UP)

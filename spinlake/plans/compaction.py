@@ -41,7 +41,8 @@ def compact_lake(spark: SparkSession, lake: str, target: str, file_rows: int = F
     # Thirteen digits of milliseconds span fewer than 116,000 dates, which bounds the broadcast.
     dealt = events.join(F.broadcast(dates), F.expr("event_date <=> date")).repartition(tasks, "event_date", file_no)
     table = StoredTable(spark, target)
-    table.replace(dealt.select(*EVENTS.names, "event_date"), verify, partitionBy="event_date", maxRecordsPerFile=file_rows)
+    rows = dealt.select(*EVENTS.names, "event_date")
+    table.replace(rows, verify, partitionBy="event_date", maxRecordsPerFile=file_rows)
     return table.read()
 
 

@@ -1,5 +1,7 @@
 """Taste segments: k-means over the directions of the recommender's user factors."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,9 +18,11 @@ def taste_segments(user_factors: DataFrame, segments: int = 8, starts: int = 3,
     if not users.agg(F.min("vector") < F.max("vector")).first()[0]:
         return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
-    models = concurrently(lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(users), range(starts))
+    fits = [partial(KMeans(k=segments, seed=seed, predictionCol="segment").fit, users) for seed in range(starts)]
+    models = concurrently(users.sparkSession, fits)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(users)
     # The model's centres lag one step behind its last assignment, so the means are taken anew, one per segment.
-    means = assigned.groupBy("segment").agg(F.expr(f"array({', '.join(f'avg(vector[{i}])' for i in range(rank))}) mean"))
+    mean = f"array({', '.join(f'avg(vector[{i}])' for i in range(rank))})"
+    means = assigned.groupBy("segment").agg(F.expr(mean).alias("mean"))
     distance = f"sqrt({' + '.join(f'pow(vector[{i}] - mean[{i}], 2)' for i in range(rank))})"
     return assigned.join(F.broadcast(means), "segment").selectExpr("user_id", "segment", f"{distance} AS distance")

@@ -19,7 +19,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     is_text = [isinstance(field.dataType, StringType) for field in table.schema]
     # Adding 0 turns minus zero into zero.
     values = [f"`{name}`" if text else f"string(`{name}` + 0)" for name, text in zip(table.columns, is_text)]
-    counts = table.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)").groupBy("position", "value")
+    cells = table.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
     every_column = table.sparkSession.range(0, len(values), numPartitions=1).selectExpr(
         "int(id) AS position", "string(NULL) AS value", "0L AS count"
     )
@@ -27,7 +27,8 @@ def column_profile(table: DataFrame) -> DataFrame:
     text = F.lit(is_text)[F.col("position")]
     is_default = F.when(text, F.col("value") == "").otherwise(F.col("value").isin("0", "0.0"))
     profile = (
-        counts.count()
+        cells.groupBy("position", "value")
+        .count()
         .unionByName(every_column)
         .groupBy("position")
         .agg(

@@ -35,8 +35,8 @@ def song_artist_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix with dense user and title indices, most frequent first."""
-    encoded, _ = matrix.encode_matrix(materialize(matrix.active_plays(_play_counts(Dataset(spark, data_dir)))))
-    return encoded
+    plays = materialize(matrix.active_plays(_play_counts(Dataset(spark, data_dir))))
+    return matrix.encode_matrix(plays, new_folder(spark, "dictionaries"))
 
 
 def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

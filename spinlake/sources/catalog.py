@@ -1,6 +1,7 @@
 """Catalog tables over the lake's files, for people and tools that use SQL."""
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 
 NAMESPACE = "listening"
 
+# Declaring takes several statements, which jobs in other threads must not interleave.
+_DECLARING = threading.Lock()
+
 
 def declare_table(spark: SparkSession, name: str, path: str, schema: StructType, namespace: str) -> DataFrame:
     """Declare ``namespace.name`` anew over Parquet files in place, and return what it shows.
@@ -22,18 +26,18 @@ def declare_table(spark: SparkSession, name: str, path: str, schema: StructType,
     """
     if not (namespace.isidentifier() and name.isidentifier()):
         raise ValueError(f"{namespace}.{name} is not a plain table name.")
-    if not spark.catalog.databaseExists(namespace):
-        home = Folder(spark, new_folder(spark, "namespace")).uri().replace("'", r"\'")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{home}'")
-
     view, files = f"{namespace}.{name}", f"{namespace}.{name}_files"
-    if spark.catalog.tableExists(files):
-        if spark.catalog.getTable(files).tableType != "EXTERNAL":
-            raise ValueError(f"{files} is not an external table; dropping it would delete its data.")
-        spark.sql(f"DROP TABLE {files}")
-    spark.catalog.createTable(files, path=Folder(spark, path).uri(), source="parquet", schema=schema)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(default_sql, schema))} FROM {files}")
-    return spark.table(view)
+    with _DECLARING:
+        if not spark.catalog.databaseExists(namespace):
+            home = Folder(spark, new_folder(spark, "namespace")).uri().replace("'", r"\'")
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{home}'")
+        if spark.catalog.tableExists(files):
+            if spark.catalog.getTable(files).tableType != "EXTERNAL":
+                raise ValueError(f"{files} is not an external table; dropping it would delete its data.")
+            spark.sql(f"DROP TABLE {files}")
+        spark.catalog.createTable(files, path=Folder(spark, path).uri(), source="parquet", schema=schema)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(default_sql, schema))} FROM {files}")
+        return spark.table(view)
 
 
 def declare_events(spark: SparkSession, lake: str, namespace: str = NAMESPACE) -> DataFrame:

@@ -97,12 +97,10 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text"))
 
 
-def publish_feed(lines: DataFrame, topic: Topic) -> None:
-    """Publish the producer's output lines that open a JSON object, unchanged; the rest is its log."""
-    topic.publish(
-        lines.where(F.col("line_text").startswith("{")).select(
-            F.col("line_id").alias("msg_offset"),
-            F.current_timestamp().alias("msg_time"),
-            F.col("line_text").cast("binary").alias("msg_value"),
-        )
+def feed_messages(lines: DataFrame) -> DataFrame:
+    """The producer's output lines that open a JSON object, unchanged, as messages. The other lines are its log."""
+    return lines.where(F.col("line_text").startswith("{")).select(
+        F.col("line_id").alias("msg_offset"),
+        F.current_timestamp().alias("msg_time"),
+        F.col("line_text").cast("binary").alias("msg_value"),
     )

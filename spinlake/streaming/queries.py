@@ -6,7 +6,7 @@ Each run gets a new output and checkpoint in the shared working folder, and retu
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.sources.dataset import Dataset
-from spinlake.sources.topics import FolderTopic, publish_feed
+from spinlake.sources.topics import FolderTopic, feed_messages
 from spinlake.streaming import activity, marts, recommendations
 from spinlake.streaming.control import CATCH_UP
 from spinlake.streaming.ingest import Ingest, replay_with_restart
@@ -21,7 +21,7 @@ def _locations(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the JSON lines of the producers' output to a folder topic, and read them back."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    publish_feed(Dataset(spark, data_dir).feed_lines(), topic)
+    topic.publish(feed_messages(Dataset(spark, data_dir).feed_lines()))
     return topic.read(spark).selectExpr("msg_offset AS line_id", "string(msg_value) AS message")
 
 

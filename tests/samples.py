@@ -29,8 +29,10 @@ TABLES = {
 }
 
 # Look-alikes, quotes, and a pair whose order differs between code points and UTF-16 units.
-ODD_TEXTS = [None, "", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f3b5", "it's", 'say "1:2"', "b\\", "1"]
-ODD_TIMES = [None, "", "n/a", "0", "1741444863", "1741095614435000", "-5", "174109561443\n", "\u0661\u0662", "2025-03-05"]
+ODD_TEXTS = [None, "", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f3b5"]
+ODD_TEXTS += ["it's", 'say "1:2"', "b\\", "1"]
+ODD_TIMES = [None, "", "n/a", "0", "1741444863", "1741095614435000"]
+ODD_TIMES += ["-5", "174109561443\n", "\u0661\u0662", "2025-03-05"]
 BROKEN_MESSAGES = [None, b"", b" ", b"ping", b"[1,2]", b"null", b"{}", b'{"ts":1,"page":"Ne', b'{"page":"\xff"}']
 
 

@@ -42,8 +42,9 @@ def test_radio_equals_eight_plain_iterations(spark, data_dir):
     for _ in range(8):
         scores = 0.7 * (scores / plays.sum(axis=1) @ plays / plays.sum(axis=0)) @ plays.T + 0.3 * start
     names = list(artists)
-    expected = {(names[seeds[row]], names[column]): scores[row, column] for row, column in np.argwhere(scores >= 0.0005)}
-    assert {row[:2]: row[2] for row in tuples(queries.artist_radio(spark, data_dir))} == pytest.approx(expected, rel=1e-9)
+    expected = {(names[seeds[walk]], names[n]): scores[walk, n] for walk, n in np.argwhere(scores >= 0.0005)}
+    found = {row[:2]: row[2] for row in tuples(queries.artist_radio(spark, data_dir))}
+    assert found == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize(("tables", "least_modularity"), [("typical", 0.45), ("awkward", 0.0)])

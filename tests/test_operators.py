@@ -6,6 +6,7 @@ from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,13 @@ from tests.plain import bag, grouped, modularity, tuples
 @pytest.fixture(autouse=True)
 def as_if_large(configure):
     """No broadcasts and no merged partitions, as with tables of real size."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.shuffle.partitions": 4,
+        }
+    )
 
 
 @pytest.fixture
@@ -56,7 +63,8 @@ def test_tiles_are_small_and_hold_every_pair_once(spark):
 
 
 def test_top_per_group_cuts_before_the_shuffle(spark):
-    best = top_per_group(spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2, "rank")
+    rows = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "id")
+    best = top_per_group(rows, ["key"], [F.desc("id")], 2, "rank")
     assert sorted(tuples(best)) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]
     assert "row_number(), 2, Partial" in best._jdf.queryExecution().executedPlan().toString()
 
@@ -72,7 +80,8 @@ def test_numbering_has_no_gaps_across_partitions(spark):
 
 @pytest.mark.parametrize("widths", [(1,), (10,), (4, 32), (10_000,)])
 def test_with_next_sees_across_slices(spark, rng, widths):
-    rows = {(rng.choice("aaabc"), rng.randrange(-99, 99), rng.randrange(3)): rng.choice([None, 1, 2]) for _ in range(300)}
+    places = [(rng.choice("aaabc"), rng.randrange(-99, 99), rng.randrange(3)) for _ in range(300)]
+    rows = {place: rng.choice([None, 1, 2]) for place in places}
     expected = [
         (*step, rows[step], after and after[1], rows.get(after))
         for steps in grouped((step[0], step) for step in sorted(rows)).values()
@@ -96,7 +105,8 @@ def test_amounts_go_to_the_label_in_force_however_many_slices_back(spark, rng, w
 
 @pytest.mark.parametrize("width", [1, 10, 10_000])
 def test_runs_continue_across_slices(spark, rng, width):
-    rows = [(key, t, rng.choice("xxxxy"), rng.randrange(3)) for key in "ab" for t in sorted(rng.sample(range(300), 120))]
+    times = [(key, time) for key in "ab" for time in sorted(rng.sample(range(300), 120))]
+    rows = [(key, time, rng.choice("xxxxy"), rng.randrange(3)) for key, time in times]
     expected = []
     for key in "ab":
         stretches = [list(run) for _, run in groupby((row for row in rows if row[0] == key), lambda row: row[2])]
@@ -128,6 +138,17 @@ def test_best_items_are_exact_with_ties_whether_broadcast_or_sharded(spark, shar
     assert sorted(tuples(found)) == expected
 
 
+def test_tiers_of_long_vectors_do_not_change_the_best_matches():
+    generator = np.random.default_rng(6)
+    items = generator.integers(-3, 4, (5000, 4)) * generator.choice([1, 1, 1, 2, 8], (5000, 1))
+    items[:, 0] = np.abs(items).sum(axis=1)
+    points = generator.integers(-2, 3, (300, 4))
+    skip = [generator.choice(5000, generator.choice([0, 3, 4995]), replace=False).tolist() for _ in points]
+    queries = pa.table({"query": range(300), "vector": points.tolist(), "skip": skip})
+    tiers = kernels.index_items(pa.table({"item": range(5000), "vector": items.tolist()}))
+    assert len(tiers) == 3 and kernels.best_matches(queries, tiers, 10) == kernels.best_matches(queries, tiers[-1:], 10)
+
+
 @pytest.mark.parametrize(("distinct", "copies"), [(4000, 2000), (7, 0), (1, 30), (1, 0)])
 def test_nearest_neighbours_fill_every_list_with_mostly_true_neighbours(spark, distinct, copies):
     points = np.random.default_rng(4).normal(size=(distinct, 10))
@@ -140,17 +161,21 @@ def test_nearest_neighbours_fill_every_list_with_mostly_true_neighbours(spark, d
     assert sum(score >= bars[query] - 1e-9 for query, _, _, score in found) >= 0.95 * len(found)
 
 
+def members(spark, sets: list, schema: str):
+    return spark.createDataFrame([(number, item) for number, items in enumerate(sets) for item in items], schema)
+
+
 def test_tile_counts_are_the_same_in_small_portions(monkeypatch, rng):
     monkeypatch.setattr(kernels, "PAIRS_AT_ONCE", 7)
     left, right = ([rng.sample(range(50, 60), rng.randrange(1, 9)) for _ in range(40)] for _ in range(2))
-    a, b, counts = kernels.tile_counts(kernels.pa.array(left), kernels.pa.array(right))
+    a, b, counts = kernels.tile_counts(pa.array(left), pa.array(right))
     assert dict(zip(zip(a, b), counts)) == Counter((x, y) for xs, ys in zip(left, right) for x in xs for y in ys)
 
 
 @pytest.mark.parametrize(("minimum", "block_items", "tile_memberships"), [(1, 64, 10_000), (3, 4, 10_000), (12, 7, 40)])
 def test_shared_groups_are_exact_however_the_product_is_tiled(spark, rng, minimum, block_items, tile_memberships):
     groups = [set(range(30))] * 2 + [{int(30 * rng.random() ** 2) for _ in range(rng.randrange(9))} for _ in range(150)]
-    rows = spark.createDataFrame([(n, label) for n, labels in enumerate(groups) for label in labels], "group int, label int")
+    rows = members(spark, groups, "group int, label int")
     shared = SharedGroups.of(rows, minimum)
     label_of = dict(tuples(shared.items.select("item", "label")))
     pairs = shared.pairs(block_items, tile_memberships)
@@ -163,7 +188,7 @@ def test_shared_groups_are_exact_however_the_product_is_tiled(spark, rng, minimu
 def test_similar_sets_reports_all_twins_and_only_true_pairs(spark, rng):
     bases = [set(rng.sample(range(400), 24)) for _ in range(15)]
     sets = [set(rng.sample(sorted(rng.choice(bases)), rng.randrange(8, 24))) for _ in range(120)] + [bases[0]] * 60
-    rows = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items] * 2, "owner int, item int")
+    rows = members(spark, [[*items, *items] for items in sets], "owner int, item int")
     eligible = [(owner, items) for owner, items in enumerate(sets) if len(items) >= 10]
     overlaps = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(eligible, 2)]
     expected = {pair for pair in overlaps if pair[2] >= 0.5}
@@ -194,7 +219,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 )
 def test_salting_hubs_does_not_change_a_walk(spark, rng, walk):
     weights = Counter((rng.choice([0, rng.randrange(20)]), rng.choice([1, rng.randrange(30)])) for _ in range(200))
-    edges = spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], "source int, target int, weight int")
+    rows = [(*ends, weight) for ends, weight in weights.items()]
+    edges = spark.createDataFrame(rows, "source int, target int, weight int")
     whole, salted = ({row[:-1]: row[-1] for row in tuples(walk(edges, hub_edges))} for hub_edges in (1000, 3))
     assert salted == pytest.approx(whole)
 

@@ -64,9 +64,10 @@ def test_a_failure_in_training_leaves_the_old_snapshot(spark, tmp_path, awkward)
     assert bag(snapshot.read()) == bag(old)
 
 
-def test_indices_agree_with_mllib_and_decode_to_their_labels(spark, awkward):
+def test_indices_agree_with_mllib_and_decode_to_their_labels(spark, awkward, tmp_path):
     plays = queries.active_user_plays(spark, awkward).where("user_id RLIKE '^[0-9]+$'")
-    encoded, dictionaries = matrix.encode_matrix(plays)
+    encoded = matrix.encode_matrix(plays, str(tmp_path))
+    dictionaries = matrix.Dictionaries.load(spark, str(tmp_path))
     labels = StringIndexer(inputCol="user_id", outputCol="index").fit(plays).labels
     assert tuples(dictionaries.users.orderBy("user_idx").select("user_id")) == [(label,) for label in labels]
     decoded = dictionaries.decode(encoded.select("user_idx", "song_idx", "artist", "rating"))

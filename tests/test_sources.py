@@ -90,7 +90,8 @@ def test_kafka_is_read_from_the_start_past_lost_offsets_under_a_cap():
 
 
 def test_kafka_records_become_messages(spark):
-    records = spark.createDataFrame([(b"{}", 0, 9, moment(5))], "value binary, partition int, offset long, timestamp timestamp")
+    columns = "value binary, partition int, offset long, timestamp timestamp"
+    records = spark.createDataFrame([(b"{}", 0, 9, moment(5))], columns)
     messages = KafkaTopic.to_messages(records)
     assert messages.schema == MESSAGES and tuples(messages) == [(9, moment(5), b"{}")]
 

@@ -29,7 +29,8 @@ def test_views_are_published_without_storing_rows(spark, awkward):
 
 def test_rebuilding_a_mart_leaves_no_earlier_rows(spark, tmp_path):
     for artist in ("old", "new"):
-        marts.rebuild(marts.ARTISTS, staging.fct_listens(frame(spark, [play(artist=artist, length=7.5)])), str(tmp_path))
+        fact = staging.fct_listens(frame(spark, [play(artist=artist, length=7.5)]))
+        marts.rebuild(marts.ARTISTS, fact, str(tmp_path))
     expected = [("new", 1, 1, 0.12)]
     assert tuples(marts.stored_mart(spark, str(tmp_path), marts.ARTISTS).read()) == expected
     assert tuples(spark.table(marts.ARTISTS)) == expected
