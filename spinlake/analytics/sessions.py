@@ -52,7 +52,11 @@ def summaries(events: DataFrame) -> DataFrame:
             *SESSION,
             "timestamp_millis(entry.time_ms) AS started_at",
             "timestamp_millis(exit.time_ms) AS ended_at",
-            *["event_rows", "listens", "artists", "entry.page AS entry_page", "exit.page AS exit_page"],
+            "event_rows",
+            "listens",
+            "artists",
+            "entry.page AS entry_page",
+            "exit.page AS exit_page",
         )
     )
 

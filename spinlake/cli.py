@@ -74,8 +74,8 @@ def _live(spark: SparkSession, options: Namespace) -> None:
 
 def _live_uptake(spark: SparkSession, options: Namespace) -> None:
     """Watch how much listening goes to recommended titles."""
-    snapshot = snapshot_table(spark, options.snapshot).read()
-    job = recommendations.Uptake(spark, options.output, options.checkpoint, snapshot)
+    snapshot = snapshot_table(spark, options.snapshot)
+    job = recommendations.Uptake(spark, options.output, options.checkpoint, snapshot.read)
     _show(job.run(_topic(options), _pace(options)), options)
 
 

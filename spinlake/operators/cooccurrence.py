@@ -58,22 +58,7 @@ class SharedGroups:
         from a bit mask on the items.
         """
         minimum = self.minimum
-        mark = F.coalesce(
-            *[F.when(F.col("group") == group, 1 << bit) for bit, group in enumerate(self.largest_groups)], F.lit(0)
-        )
-        marked = self.memberships.withColumn("mark", mark)
-        marks = marked.where("mark > 0").groupBy("label").agg(F.sum("mark").alias("marks"))
-        coded = (
-            self.items.join(marks, "label", "left")
-            .withColumn("block", F.expr(f"item div {block_items}"))
-            .withColumn("parts", F.ceil(F.sum("size").over(Window.partitionBy("block")) / tile_memberships))
-            .selectExpr("label", "block", "parts", f"shiftleft(item, {_MARK_BITS}) + coalesce(marks, 0) AS code")
-        )
-        segments = (
-            lookup(marked.where("mark = 0"), coded, "label")
-            .groupBy("group", "block", "parts")
-            .agg(F.collect_list("code").alias("codes"))
-        )
+        segments = self._segments(block_items, tile_memberships)
         tiles = (
             segments.selectExpr("group", "block AS left_block", "codes AS left_codes")
             .join(segments, "group")
@@ -118,3 +103,17 @@ class SharedGroups:
             .agg(F.count("*").alias("shared"))
             .where(F.col("shared") >= self.minimum)
         )
+
+    def _segments(self, block_items: int, tile_memberships: int) -> DataFrame:
+        """The ``codes`` of each ordinary group's items in each ``block``, and the ``parts`` of that block's tiles."""
+        bits = [F.when(F.col("group") == group, 1 << bit) for bit, group in enumerate(self.largest_groups)]
+        marked = self.memberships.withColumn("mark", F.coalesce(*bits, F.lit(0)))
+        marks = marked.where("mark > 0").groupBy("label").agg(F.sum("mark").alias("marks"))
+        coded = (
+            self.items.join(marks, "label", "left")
+            .withColumn("block", F.expr(f"item div {block_items}"))
+            .withColumn("parts", F.ceil(F.sum("size").over(Window.partitionBy("block")) / tile_memberships))
+            .selectExpr("label", "block", "parts", f"shiftleft(item, {_MARK_BITS}) + coalesce(marks, 0) AS code")
+        )
+        members = lookup(marked.where("mark = 0"), coded, "label")
+        return members.groupBy("group", "block", "parts").agg(F.collect_list("code").alias("codes"))

@@ -41,8 +41,3 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     numbered = number_rows(rows, [*group, *order], "_index")
     starts = numbered.groupBy(*group).agg(F.min("_index").alias("_start"))
     return lookup(numbered, starts, group).select(*rows.columns, F.expr("int(_index - _start + 1)").alias(rank))
-
-
-def with_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """Give each row a unique bigint that is not negative. The rows are stored once, which keeps the ids stable."""
-    return materialize(rows.withColumn(id_column, F.monotonically_increasing_id()))

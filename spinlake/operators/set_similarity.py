@@ -30,12 +30,7 @@ def similar_sets(
     one, so they are never missed and never crowd a bucket. No bucket is cut short: a big one is compared in tiles.
     """
     members = materialize(members.select("owner", "item").distinct())
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"print_{seed}") for seed in range(2)]
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *fingerprint).where(F.col("size") >= min_size)
-    identity = ["size", "print_0", "print_1"]
-    delegates = sets.groupBy(*identity).agg(F.min("owner").alias("delegate"))
-    owners = materialize(lookup(sets, delegates, identity).select("owner", "delegate", "size"))
-
+    owners = materialize(_with_delegates(members, min_size))
     distinct_sets = owners.where("owner = delegate").select("owner", "size")
     hashes, bands = band_layout(distinct_sets.count(), threshold, miss_chance)
     buckets = materialize(_buckets(lookup(members, distinct_sets, "owner"), hashes, bands))
@@ -53,9 +48,22 @@ def similar_sets(
         .where(F.col("jaccard") >= threshold)
         .select("a", "b", "jaccard")
     )
+    return _between_owners(measured, owners, tile_rows)
+
+
+def _with_delegates(members: DataFrame, min_size: int) -> DataFrame:
+    """Each ``owner`` with its set's ``size`` and ``delegate``, the smallest owner with the same 128-bit fingerprint."""
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"print_{seed}") for seed in range(2)]
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *fingerprint).where(F.col("size") >= min_size)
+    identity = ["size", "print_0", "print_1"]
+    delegates = sets.groupBy(*identity).agg(F.min("owner").alias("delegate"))
+    return lookup(sets, delegates, identity).select("owner", "delegate", "size")
+
 
+def _between_owners(pairs: DataFrame, owners: DataFrame, tile_rows: int) -> DataFrame:
+    """Pairs of delegates widened to all the owners they stand for, plus the pairs of owners with equal sets."""
     twins = owners.where("owner != delegate").selectExpr("delegate AS a", "delegate AS b", "1D AS jaccard").distinct()
-    halves = materialize(lookup(owners.selectExpr("owner AS one", "delegate AS a"), measured.unionByName(twins), "a"))
+    halves = materialize(lookup(owners.selectExpr("owner AS one", "delegate AS a"), pairs.unionByName(twins), "a"))
     return (
         tiled_join(halves, owners.selectExpr("owner AS other", "delegate AS b"), "b", tile_rows)
         .where("a != b OR one < other")

@@ -4,14 +4,13 @@ The edges are partitioned once and cached, so a step shuffles only scores. A hub
 ``HUB_EDGES``, and its score is copied to each part.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup
-from spinlake.operators.ranking import with_ids
 from spinlake.workspace import concurrently, materialize
 
 HUB_EDGES = 500_000
@@ -19,6 +18,7 @@ HUB_EDGES = 500_000
 # Scores are stored after this many joins, which bounds both the plan and the work lost with an executor.
 _JOINS_PER_CUT = 4
 _POOL = -1
+_END = ("id", "parts", "total")
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, hub_edges: int = HUB_EDGES) -> DataFrame:
@@ -29,35 +29,24 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, hub_
     """
     edges = materialize(edges)
     links = edges.where("target IS NOT NULL")
-    ends = edges.selectExpr("source AS node", "if(target IS NULL, NULL, weight) AS weight").unionByName(
-        links.selectExpr("target AS node"), allowMissingColumns=True
-    )
-    nodes = _nodes(ends, "node", hub_edges)
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.isnull("total"))).first()
-    even = 1 / max(count, 1)
+    starts = edges.selectExpr("source AS node", "if(target IS NULL, 0, weight) AS weight")
+    nodes = _nodes(starts.union(links.selectExpr("target", "0")), "node", hub_edges)
+    count, dead_ends = nodes.agg(F.count("*"), F.expr("count_if(total = 0)")).first()
 
     # The pool is an extra node that holds the dead ends' combined score, so that no iteration needs a global sum:
-    # whatever flows into a dead end also flows into the pool, and the pool feeds all nodes evenly.
-    pool_parts = count // hub_edges + 1
-    from_pool = nodes.selectExpr(
-        f"{_POOL}L AS source_id", f"{pool_parts} AS source_parts", *_as_end("target")[1:], f"{even!r}D AS share"
-    )
-    flows = (
-        _between(links, nodes, nodes)
-        .withColumn("share", F.col("weight") / F.col("source_total"))
-        .select(*from_pool.columns)
-        .unionByName(from_pool)
-    )
-    to_target, to_pool = "struct(target_id, target_parts)", f"struct({_POOL}L target_id, {pool_parts} target_parts)"
-    destinations = f"if(target_total IS NULL, array({to_target}, {to_pool}), array({to_target}))"
-    flows = flows.selectExpr("source_id", "source_parts", "share", f"inline({destinations})")
-
-    uniform = F.when(F.col("id") == _POOL, dead_ends * even).otherwise(even)
-    pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).withColumn("parts", F.lit(pool_parts))
-    scores = nodes.select("id", "parts").unionByName(pool).withColumn("score", uniform)
+    # the pool feeds all nodes evenly, and whatever flows into a dead end also flows into the pool.
+    pool = F.expr(f"struct({_POOL}L AS id, {count // hub_edges + 1} AS parts, {count}D AS total)")
+    from_pool = nodes.select(pool.alias("source"), F.struct(*_END).alias("target"), F.lit(1).alias("weight"))
+    destinations = F.when(F.col("target.total") == 0, F.array("target", pool)).otherwise(F.array("target"))
+    flows = _between(links, nodes, nodes).unionByName(from_pool).withColumn("target", F.explode(destinations))
+
+    even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(count, 1)
+    pool_row = edges.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(pool)))
+    scores = nodes.select(*_END).union(pool_row).withColumn("score", even_share)
     with _partitioned(flows) as cached:
         for iteration in range(1, iterations + 1):
-            scores = _step(scores, cached, {"score": (1 - damping) * uniform}, damping)
+            moved = _step(scores, cached, ["score"])
+            scores = moved.withColumn("score", damping * F.col("score") + (1 - damping) * even_share)
             if iteration % _JOINS_PER_CUT == 0 or iteration == iterations:
                 scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "score")
@@ -78,19 +67,16 @@ def walk_with_restart(
     if not starts:
         return sources.selectExpr("node AS seed", "node", "0D AS score").limit(0)
 
-    at_seed = {f"score_{place}": F.expr(f"double(id = {start.id})") for place, start in enumerate(starts)}
+    at_seed = {f"score_{place}": f"double(id = {start.id})" for place, start in enumerate(starts)}
+    restarted = {name: (1 - restart) * F.col(name) + restart * F.expr(flag) for name, flag in at_seed.items()}
+    seed_nodes = sources.where(F.col("id").isin([start.id for start in starts]))
+    scores = seed_nodes.withColumns({name: F.expr(flag) for name, flag in at_seed.items()})
+
     links = materialize(_between(edges, sources, targets))
-    outward = links.withColumn("share", F.col("weight") / F.col("source_total"))
-    homeward = links.selectExpr(
-        *["target_id AS source_id", "target_parts AS source_parts"],
-        *["source_id AS target_id", "source_parts AS target_parts"],
-        "weight / target_total AS share",
-    )
-    scores = sources.where(F.col("id").isin([start.id for start in starts])).select("id", "parts").withColumns(at_seed)
-    with _partitioned(outward) as out, _partitioned(homeward) as back:
+    reversed_links = links.selectExpr("target AS source", "source AS target", "weight")
+    with _partitioned(links) as outward, _partitioned(reversed_links) as homeward:
         for iteration in range(1, iterations + 1):
-            halfway = _step(scores, out, dict.fromkeys(at_seed, F.lit(0.0)), 1.0)
-            scores = _step(halfway, back, {name: restart * flag for name, flag in at_seed.items()}, 1 - restart)
+            scores = _step(_step(scores, outward, at_seed), homeward, at_seed).withColumns(restarted)
             if 2 * iteration % _JOINS_PER_CUT == 0 or iteration == iterations:
                 scores = materialize(scores)
 
@@ -101,24 +87,30 @@ def walk_with_restart(
 
 def _nodes(edges: DataFrame, end: str, hub_edges: int) -> DataFrame:
     """Each ``node`` at one end of the edges with a compact ``id``, its ``total`` weight and its number of ``parts``."""
-    parts = F.expr(f"int(count(weight) div {hub_edges} + 1) AS parts")
-    return with_ids(edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias("total"), parts), "id")
-
-
-def _as_end(end: str) -> Sequence[str]:
-    return [f"node AS {end}", *(f"{column} AS {end}_{column}" for column in ("id", "parts", "total"))]
+    nodes = edges.groupBy(F.col(end).alias("node")).agg(
+        F.expr("double(sum(weight)) AS total"), F.expr(f"int(count_if(weight > 0) div {hub_edges} + 1) AS parts")
+    )
+    # Storing the nodes keeps the generated ids the same for every later use.
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _between(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """The edges with each end's label replaced by its id, parts and total."""
-    edges = lookup(edges, sources.selectExpr(*_as_end("source")), "source")
-    return lookup(edges, targets.selectExpr(*_as_end("target")), "target").drop("source", "target")
+    """The edges with each end's label replaced by a struct of its id, parts and total."""
+    for end, nodes in {"source": sources, "target": targets}.items():
+        described = nodes.select("node", F.struct(*_END).alias(end))
+        edges = lookup(edges.withColumnRenamed(end, "node"), described, "node").drop("node")
+    return edges
 
 
 @contextmanager
-def _partitioned(flows: DataFrame) -> Iterator[DataFrame]:
-    salted = flows.selectExpr(
-        "source_id", "pmod(hash(target_id), source_parts) AS part", "target_id", "target_parts", "share"
+def _partitioned(links: DataFrame) -> Iterator[DataFrame]:
+    """The links with their ``share`` of the source's score, salted and cached in the layout that ``_step`` joins on."""
+    salted = links.selectExpr(
+        "source.id AS source_id",
+        "pmod(hash(target.id), source.parts) AS part",
+        "target.id AS id",
+        "target.parts AS parts",
+        "weight / source.total AS share",
     )
     cached = salted.repartition("source_id", "part").sortWithinPartitions("source_id", "part").persist()
     try:
@@ -128,12 +120,8 @@ def _partitioned(flows: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
-def _step(scores: DataFrame, flows: DataFrame, added: dict[str, Column], kept: float) -> DataFrame:
-    """Move every score column in ``added`` along the flows, keep that share of it, and add the column's term."""
-    copies = scores.selectExpr("id AS source_id", "explode(sequence(0, parts - 1)) AS part", *added)
-    received = (
-        flows.join(copies, ["source_id", "part"])
-        .groupBy(F.expr("target_id AS id"), F.expr("target_parts AS parts"))
-        .agg(*[F.expr(f"{kept!r}D * sum(share * {name}) AS {name}") for name in added])
-    )
-    return received.withColumns({name: F.col(name) + term for name, term in added.items()})
+def _step(scores: DataFrame, links: DataFrame, columns: Collection[str]) -> DataFrame:
+    """What each node receives when the score ``columns`` move along the links once."""
+    copies = scores.selectExpr("id AS source_id", "explode(sequence(0, parts - 1)) AS part", *columns)
+    received = [F.expr(f"sum(share * {name}) AS {name}") for name in columns]
+    return links.join(copies, ["source_id", "part"]).groupBy("id", "parts").agg(*received)

@@ -101,5 +101,8 @@ def mart_samples(relations: Mapping[str, DataFrame], k: int = SAMPLE_ROWS) -> Da
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), leading).select(
         "sample_name",
         F.row_number().over(Window.partitionBy("sample_name").orderBy(*order)).alias("sample_rank"),
-        *["label", "song", "hour_timestamp", "plays"],
+        "label",
+        "song",
+        "hour_timestamp",
+        "plays",
     )

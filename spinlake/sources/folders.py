@@ -26,8 +26,8 @@ class Folder:
         return self._system.exists(self._new_path(self._path, relative_path))
 
     def mark(self, name: str) -> None:
-        """Create an empty file inside."""
-        self._system.create(self._new_path(self._path, name), False).close()
+        """Create an empty file inside, unless it is there."""
+        self._system.createNewFile(self._new_path(self._path, name))
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the running application created."""

@@ -84,7 +84,7 @@ def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recs_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch how much listening goes to titles that were recommended to the listener."""
     data = Dataset(spark, data_dir)
-    return recommendations.Uptake(spark, *_locations(spark, "uptake"), data.recommendations()).run(data.topic())
+    return recommendations.Uptake(spark, *_locations(spark, "uptake"), data.recommendations).run(data.topic())
 
 
 def stream_recs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

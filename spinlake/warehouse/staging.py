@@ -56,8 +56,19 @@ def stg_events(events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     return listens(events, keep_anonymous).select(
         parse_any_time(F.col("ts")).alias("event_time"),
         parse_any_time(F.col("registration")).alias("registered_at"),
-        *["user_id", "session_id", "page", "auth", "level", "artist", "song", "length"],
-        *["first_name", "last_name", "gender", "location", "user_agent"],
+        "user_id",
+        "session_id",
+        "page",
+        "auth",
+        "level",
+        "artist",
+        "song",
+        "length",
+        "first_name",
+        "last_name",
+        "gender",
+        "location",
+        "user_agent",
     )
 
 
@@ -72,7 +83,13 @@ def fct_listens(events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     return with_time(listens(events, keep_anonymous)).select(
         event_id().alias("event_id"),
         F.timestamp_millis(floor_to("time_ms", SECOND_MS)).alias("event_time"),
-        *["user_id", "session_id", "artist", "song", "length", "page", "location"],
+        "user_id",
+        "session_id",
+        "artist",
+        "song",
+        "length",
+        "page",
+        "location",
     )
 
 

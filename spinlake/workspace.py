@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -45,11 +45,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, table):
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.upsert(pairs(spark, ("a", 5), (None, 6), ("c", 7)))
     table.upsert(pairs(spark, ("c", 8), ("c", 9)))
-    assert bag(reopened(table).read()) == Counter([("a", 5), ("b", 3), (None, 6), ("c", 8), ("c", 9)])
+    assert bag(StoredTable(spark, table.path).read()) == Counter([("a", 5), ("b", 3), (None, 6), ("c", 8), ("c", 9)])
     table.replace(pairs(spark, ("z", 0)))
     assert tuples(table.read()) == [("z", 0)]
 
 
+def test_a_table_keeps_its_key(spark, table):
+    table.upsert(pairs(spark, ("a", 1)))
+    with pytest.raises(ValueError):
+        StoredTable(spark, table.path, key=["value"])
+
+
 def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
     table.replace(pairs(spark, ("a", 1)))
     failing = pairs(spark, ("a", 2)).withColumn("value", F.raise_error(F.lit("lost")).cast("int"))
