@@ -13,7 +13,7 @@ from spinlake.operators.ranking import number_rows
 from spinlake.workspace import concurrently
 
 BLOCK_ITEMS = 1024
-TILE_MEMBERSHIPS = 2_000_000
+TILE_MEMBERSHIPS = 500_000
 
 # An item travels as its index followed by this many bits, one for each of the largest groups.
 _MARK_BITS = 8

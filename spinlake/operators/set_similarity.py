@@ -2,13 +2,15 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.operators.joins import lookup, spread, tiled_join
+from spinlake.operators.joins import lookup, tiled_join
+from spinlake.operators.kernels import min_hashes
 from spinlake.workspace import materialize
 
-# One task hashes at most about this many items of a set.
+# A set with more items than this is signed in parts, by several tasks.
 _PART_ITEMS = 50_000
 
 
@@ -33,7 +35,8 @@ def similar_sets(
     owners = materialize(_with_delegates(members, min_size))
     distinct_sets = owners.where("owner = delegate").select("owner", "size")
     hashes, bands = band_layout(distinct_sets.count(), threshold, miss_chance)
-    buckets = materialize(_buckets(lookup(members, distinct_sets, "owner"), hashes, bands))
+    signed = signatures(lookup(members, distinct_sets, "owner"), hashes * bands)
+    buckets = materialize(_shared_buckets(signed, hashes, bands))
     proposals = (
         tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), "bucket", tile_rows)
         .where(f"a < b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold!r}D")
@@ -71,15 +74,31 @@ def _between_owners(pairs: DataFrame, owners: DataFrame, tile_rows: int) -> Data
     )
 
 
-def _buckets(members: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """One ``bucket`` per ``owner`` and band, with the set's ``size``."""
-    coded = members.select("owner", "size", F.xxhash64("item").alias("code"))
-    # A set's items sit together before they are copied for each band, so only minima are shuffled afterwards.
-    parts = spread(coded.withColumn("part", F.pmod("code", F.ceil(F.col("size") / _PART_ITEMS))), "owner", "part")
-    minima = [F.min(F.xxhash64("band", F.lit(row), "code")) for row in range(hashes)]
-    return (
-        parts.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "owner", "size")
+def signatures(members: DataFrame, length: int, part_items: int = _PART_ITEMS) -> DataFrame:
+    """The MinHash ``signature`` of each ``owner``, whose rows have an ``item`` and the set's ``size``."""
+
+    @F.arrow_udf("array<int>")
+    def sign(codes: pa.Array) -> pa.Array:
+        return min_hashes(codes, length)
+
+    def signed_parts(sets: DataFrame) -> DataFrame:
+        coded = sets.selectExpr("owner", "size", "hash(item) AS code", f"pmod(code, ceil(size / {part_items})) AS part")
+        parts = coded.groupBy("owner", "size", "part").agg(F.collect_list("code").alias("codes"))
+        return parts.select("owner", "size", sign("codes").alias("signature"))
+
+    merged = (
+        signed_parts(members.where(F.col("size") > part_items))
+        .select("owner", "size", F.posexplode_outer("signature"))
+        .groupBy("owner", "size", "pos")
+        .agg(F.min("col").alias("minimum"))
+        .groupBy("owner", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "minimum")))["minimum"].alias("signature"))
     )
+    return signed_parts(members.where(F.col("size") <= part_items)).unionByName(merged)
+
+
+def _shared_buckets(signed: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """Each ``owner`` with its ``size`` and the ``bucket`` of every band in which it is not alone."""
+    keys = f"transform(sequence(0, {bands - 1}), n -> xxhash64(n, slice(signature, n * {hashes} + 1, {hashes})))"
+    buckets = materialize(signed.selectExpr(f"explode_outer({keys}) AS bucket", "owner", "size"))
+    return lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")

@@ -17,7 +17,7 @@ from spinlake.operators.cooccurrence import SharedGroups
 from spinlake.operators.joins import TILE, lookup, tile, tiled_join
 from spinlake.operators.ranking import number_rows, number_within, top_per_group
 from spinlake.operators.sequences import credit_to_latest, runs, with_next
-from spinlake.operators.set_similarity import band_layout, similar_sets
+from spinlake.operators.set_similarity import band_layout, signatures, similar_sets
 from spinlake.operators.vector_search import best_items, nearest_neighbours
 from spinlake.operators.walks import pagerank, walk_with_restart
 from tests.plain import bag, grouped, modularity, tuples
@@ -197,6 +197,12 @@ def test_similar_sets_reports_all_twins_and_only_true_pairs(spark, rng):
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
 
 
+def test_signatures_agree_as_often_as_sets_overlap_whether_signed_whole_or_in_parts(spark):
+    rows = members(spark, [range(300), range(100, 400)], "owner int, item int").withColumn("size", F.lit(300))
+    whole, in_parts = (sorted(tuples(signatures(rows, 2000, part_items))) for part_items in (300, 40))
+    assert whole == in_parts and np.mean(np.equal(whole[0][2], whole[1][2])) == pytest.approx(0.5, abs=0.04)
+
+
 @pytest.mark.parametrize("sets", [0, 3000, 10**5, 10**9])
 def test_band_layouts_keep_the_miss_chance(sets):
     hashes, bands = band_layout(sets, 0.5, 0.005)
