@@ -10,102 +10,170 @@ from spinlake.workspace import new_folder
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest known profile."""
+    """One row per user with the newest value of each profile field.
+
+    There is no user table, so this one is derived from events.
+    """
     return users.profiles(Dataset(spark, data_dir).events())
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's free and paid periods, with the listens in each."""
+    """When each user was on the free and on the paid level.
+
+    Other tables can be joined to the level that held at their time.
+    """
     return users.level_history(Dataset(spark, data_dir).events())
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and four-week active listeners, and new ones, for every day."""
+    """For each day, the listeners of the last 1, 7 and 28 days, and the newcomers.
+
+    Their ratios show how habitual the service is.
+    """
     return users.rolling_actives(staging.timed_listens(Dataset(spark, data_dir).events()))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listeners of each starting week come back in later weeks."""
+    """Per starting week, the share of listeners still there in each later week.
+
+    It separates keeping users from winning new ones.
+    """
     return users.retention(staging.timed_listens(Dataset(spark, data_dir).events()))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel from free listening through the upgrade pages to paid listening, by day of entry."""
+    """How many free listeners get to each step towards paying, by their first day.
+
+    The steps must come in order, so it shows where people give up.
+    """
     return users.upgrade_funnel(Dataset(spark, data_dir).events())
 
 
 def user_recap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's plays, favourite artist, standing among that artist's fans and longest streak."""
+    """A listener's summary: plays, top artist, rank among that artist's fans, streaks.
+
+    It feeds the personal look back that is shown to each user.
+    """
     return users.recap(staging.timed_listens(Dataset(spark, data_dir).events()))
 
 
+def shared_account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that play in several sessions at the same time.
+
+    Such an account mixes many people's taste, which misleads the recommender.
+    """
+    return users.shared_accounts(Dataset(spark, data_dir).events())
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span, listens, variety, and entry and exit page of every session."""
+    """One row per user and session: when, how much, and first and last page.
+
+    Session reports can start from here and not from single events.
+    """
     return sessions.summaries(Dataset(spark, data_dir).events())
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each page leads to each other page or ends the session."""
+    """Counts and chances of going from one page to the next, or of leaving.
+
+    It shows after which pages sessions end.
+    """
     return sessions.page_transitions(Dataset(spark, data_dir).events())
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each song is left within 30 seconds."""
+    """Per song, the share of plays cut short within 30 seconds.
+
+    Clients send no skip event, so a skip is inferred from the next start.
+    """
     return sessions.skip_rates(Dataset(spark, data_dir).events())
 
 
 def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thumbs and playlist additions, credited to the song played just before."""
+    """Per song, its thumbs up, thumbs down and playlist additions.
+
+    These are the only explicit ratings that the service gets.
+    """
     return sessions.song_feedback(Dataset(spark, data_dir).events())
 
 
 def daily_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's top ten songs, with their positions on the day before."""
+    """Each day's ten most played songs and where they stood a day earlier.
+
+    The earlier position is exact even far outside the chart.
+    """
     return charts.daily_chart(staging.timed_listens(Dataset(spark, data_dir).events()))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most played artists of every location, against their overall popularity."""
+    """Each location's three leading artists, and how unusual their share is.
+
+    A lift above 1 marks a local favourite.
+    """
     return charts.local_favourites(staging.listens(Dataset(spark, data_dir).events()))
 
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, listeners and minutes by city, level and gender, with all subtotals."""
+    """Listening by city, level and gender, with every subtotal.
+
+    Listener counts cannot be added up, so each subtotal is counted in its own right.
+    """
     return charts.audience_cube(staging.listens(Dataset(spark, data_dir).events()))
 
 
 def client_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily error rate and affected users of each client version."""
+    """Per day and client version, failed requests and the users they hit.
+
+    A bad release stands out here.
+    """
     return traffic.client_errors(Dataset(spark, data_dir).events())
 
 
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surges and outages in the gap-filled hourly series."""
+    """Every hour against the same hour of the past week, with a verdict.
+
+    Silent hours are filled in, because they are the ones that matter most.
+    """
     return traffic.hourly_anomalies(staging.timed_listens(Dataset(spark, data_dir).events()))
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most songs playing at once in every hour."""
+    """Each hour's highest number of simultaneous plays, and when.
+
+    Servers have to be sized for the peak and not for the mean.
+    """
     return traffic.peak_concurrency(staging.timed_listens(Dataset(spark, data_dir).events()))
 
 
 def overview_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total listens and estimated numbers of songs, artists, users and sessions."""
+    """The headline totals with the distinct counts estimated.
+
+    It shuffles a few sketches where the exact page shuffles every distinct value.
+    """
     return sketches.overview(staging.listens(Dataset(spark, data_dir).events()))
 
 
 def artist_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a listener sketch per artist and day, and estimate weekly listeners from those alone."""
+    """Each artist's estimated listeners per week, from stored daily sketches.
+
+    The sketches merge over any other period too, without another look at the lake.
+    """
     summaries = StoredTable(spark, new_folder(spark, "reach"))
     summaries.replace(sketches.daily_reach(staging.timed_listens(Dataset(spark, data_dir).events())))
     return sketches.weekly_reach(summaries.read())
 
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly median, 95th and 99th percentile of how late events reach the topic."""
+    """Per hour, typical and extreme delays between an event and its message.
+
+    It tells how long an hour's numbers keep changing.
+    """
     return sketches.ingest_lag(Dataset(spark, data_dir).messages())
 
 
 def heavy_songs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit songs and their rough play counts, without a count for the long tail."""
+    """The songs with a noticeable share of all listens, roughly counted.
+
+    Memory stays fixed however long the catalogue's tail grows.
+    """
     return sketches.heavy_songs(staging.listens(Dataset(spark, data_dir).events()))

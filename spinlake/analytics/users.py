@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlake.functions.clock import day_number, monday_of, utc_date
+from spinlake.functions.clock import MINUTE_MS, day_number, floor_to, monday_of, utc_date
 from spinlake.operators.joins import lookup
 from spinlake.operators.ranking import top_per_group
 from spinlake.operators.sequences import runs
@@ -158,3 +158,22 @@ def recap(listens: DataFrame) -> DataFrame:
         "active_days",
         "longest_streak",
     )
+
+
+def shared_accounts(events: DataFrame, slot_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """The users who start songs in several sessions within one time slot, with how often and how many at most."""
+    slots = (
+        staging.session_events(events.where(staging.is_play()))
+        .groupBy("user_id", floor_to("time_ms", slot_ms))
+        .agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("listens"))
+    )
+    return (
+        slots.groupBy("user_id")
+        .agg(
+            F.sum("listens").alias("listens"),
+            F.count("*").alias("active_slots"),
+            F.count_if(F.col("sessions") > 1).alias("shared_slots"),
+            F.max("sessions").alias("peak_sessions"),
+        )
+        .where("shared_slots > 0")
+    )

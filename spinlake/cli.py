@@ -8,13 +8,16 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake import schemas
+from spinlake.functions.messages import decode_events
 from spinlake.plans.backfill import backfill
 from spinlake.plans.compaction import FILE_ROWS, compact_lake, partition_report
 from spinlake.plans.daily import RETRY_DELAY, DailyRefresh
 from spinlake.plans.refresh import refresh_models
+from spinlake.plans.repair import MergedListens, RepairableHours
 from spinlake.quality.gates import SNAPSHOT_PREFIX, relation_counts
-from spinlake.recommend.model import AlsSettings
+from spinlake.quality.topic import sent_before
+from spinlake.recommend.matrix import training_plays
+from spinlake.recommend.model import AlsSettings, FactorModel, Ratings
 from spinlake.recommend.snapshot import snapshot_table, train_and_publish
 from spinlake.registry import all_queries
 from spinlake.session import build_session, local_settings, object_store_settings
@@ -55,6 +58,10 @@ def _pace(options: Namespace) -> Pace:
     return Pace(options.batch_cap or LIVE.batch_cap, options.interval)
 
 
+def _als_settings(options: Namespace) -> AlsSettings:
+    return AlsSettings(options.rank, options.iterations, options.regularisation, options.alpha)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the JSON lines of captured producer output to a topic."""
     _topic(options).publish(feed_messages(read_feed(spark, options.feed)))
@@ -81,8 +88,8 @@ def _live_uptake(spark: SparkSession, options: Namespace) -> None:
 
 def _live_lists(spark: SparkSession, options: Namespace) -> None:
     """Refresh listeners' recommendations as they play."""
-    factors = spark.read.schema(schemas.SONG_FACTORS).parquet(options.song_factors)
-    job = recommendations.FreshLists(spark, options.output, options.checkpoint, factors)
+    model = FactorModel.load(spark, options.model)
+    job = recommendations.FreshLists(spark, options.output, options.checkpoint, model.songs, AlsSettings(model.rank))
     _show(job.run(_topic(options), _pace(options)), options)
 
 
@@ -98,9 +105,22 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the recommender on the play-count mart and publish its lists."""
-    settings = AlsSettings(options.rank, options.iterations, options.regularisation, options.alpha)
     play_counts, snapshot = StoredTable(spark, options.play_counts).read(), snapshot_table(spark, options.snapshot)
-    train_and_publish(play_counts, snapshot, settings, all_artists=not options.main_artist_only)
+    train_and_publish(play_counts, snapshot, _als_settings(options), all_artists=not options.main_artist_only)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Train the recommender on the play-count mart and store its factors."""
+    plays, _ = training_plays(StoredTable(spark, options.play_counts).read())
+    FactorModel.fit(Ratings.of(plays), _als_settings(options)).save(options.model)
+
+
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Store every user's best titles under an exported model."""
+    heard = StoredTable(spark, options.unheard_in).read() if options.unheard_in else None
+    lists = StoredTable(spark, options.output)
+    lists.replace(FactorModel.load(spark, options.model).top_songs(heard=heard))
+    _show(lists.read(), options)
 
 
 def _daily(spark: SparkSession, options: Namespace) -> int:
@@ -122,6 +142,22 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     _show(partition_report(compact_lake(spark, options.events, options.output, options.file_rows)), options)
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Replay a topic into a table of unique listens, which the first run builds from the lake."""
+    listens = MergedListens(spark, options.output)
+    if not listens.table.folders():
+        listens.rebuild(read_events(spark, options.events))
+    listens.merge(_topic(options).read(spark))
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Take messages that the lake lacks into an hourly mart, which the first run builds from the lake."""
+    hours, events = RepairableHours(spark, options.output), read_events(spark, options.events)
+    if not hours.table.folders():
+        hours.rebuild(events)
+    hours.repair(events, decode_events(_topic(options).read(spark).where(~sent_before(options.lake_end))))
+
+
 def _page(spark: SparkSession, options: Namespace) -> None:
     """Show a dashboard page from the lake and from what the daily job stored."""
     snapshot = snapshot_table(spark, f"{options.output}/{SNAPSHOT_PREFIX}")
@@ -163,7 +199,7 @@ _LOCATIONS = {
     "play-counts": "the stored play-count mart",
     "snapshot": "the stored recommendation snapshot",
     "snapshot-files": "Parquet files of recommendations",
-    "song-factors": "Parquet files of title factors",
+    "model": "the folder of an exported model",
     "data": "a folder of NAME.parquet tables",
 }
 
@@ -188,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--catch-up", action="store_true", help="end once the topic is worked through")
             sub.add_argument("--batch-cap", type=int, help=f"most messages per batch (live: {LIVE.batch_cap})")
             sub.add_argument("--interval", default=LIVE.interval, help="time between live batches")
+        if "play-counts" in locations:
+            for setting, kind in {"rank": int, "iterations": int, "regularisation": float, "alpha": float}.items():
+                sub.add_argument(f"--{setting}", type=kind, default=getattr(AlsSettings, setting))
         return sub
 
     command("publish", _publish, "feed", "topic")
@@ -198,9 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "events", "output")
     refresh.add_argument("--keep-anonymous", action="store_true", help="count plays without a user as one user")
     train = command("train", _train, "play-counts", "snapshot")
-    for setting, kind in {"rank": int, "iterations": int, "regularisation": float, "alpha": float}.items():
-        train.add_argument(f"--{setting}", type=kind, default=getattr(AlsSettings, setting))
     train.add_argument("--main-artist-only", action="store_true", help="list each title once")
+    command("export", _export, "play-counts", "model")
+    score = command("score", _score, "model", "output")
+    score.add_argument("--unheard-in", metavar="PLAY_COUNTS", help="leave out the titles heard according to this mart")
     daily = command("daily", _daily, "events", "output")
     daily.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="an ISO time")
     daily.add_argument("--retry-seconds", type=float, default=RETRY_DELAY.total_seconds())
@@ -210,9 +250,12 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("--user", help="whose list the for-you page shows; without it, who has a list")
     command("backfill", _backfill, "feed", "output")
     command("compact", _compact, "events", "output").add_argument("--file-rows", type=int, default=FILE_ROWS)
+    command("merge", _merge, "events", "topic", "output")
+    repair = command("repair", _repair, "events", "topic", "output")
+    repair.add_argument("--lake-end", type=datetime.fromisoformat, required=True, help="the ISO time the lake ends at")
     command("live", _live, "topic", "output", "checkpoint").add_argument("job", choices=LIVE_JOBS)
     command("live-uptake", _live_uptake, "topic", "snapshot", "output", "checkpoint")
-    command("live-lists", _live_lists, "topic", "song-factors", "output", "checkpoint")
+    command("live-lists", _live_lists, "topic", "model", "output", "checkpoint")
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--save", help="write the whole result to this new Parquet folder")

@@ -8,50 +8,88 @@ from spinlake.warehouse import staging
 
 
 def next_song_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five titles that most often follow each title in a session."""
+    """For each title, the five that people most often play right after it.
+
+    Autoplay picks from these.
+    """
     return songs.next_candidates(Dataset(spark, data_dir).events())
 
 
 def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every title, the ten titles with the most similar audience."""
+    """For each title, the ten whose listeners overlap most with its own.
+
+    Cosine keeps the biggest hits from being everybody's neighbour.
+    """
     return songs.similar_audiences(staging.listens(Dataset(spark, data_dir).events()))
 
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles scored by how much listening flows into them from song to song."""
+    """Every title's PageRank over the moves within sessions.
+
+    It finds the titles that listening gravitates to, which play counts do not.
+    """
     return songs.flow_rank(Dataset(spark, data_dir).events())
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for every title, learned from the order of songs in sessions."""
+    """A vector per title that reflects the company it is played in.
+
+    Closeness between vectors is a similarity that even rare titles have.
+    """
     return songs.embeddings(Dataset(spark, data_dir).events())
 
 
+def song_radio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each title, about the ten closest by embedding.
+
+    It covers the long tail, where titles have too few listeners in common to be compared.
+    """
+    return songs.nearest_by_embedding(songs.embeddings(Dataset(spark, data_dir).events()))
+
+
 def artist_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which artist tends to be played in sessions that include one or two given artists."""
+    """Rules of the form: sessions with these one or two artists also have that one.
+
+    Playlists can be extended with the rules of highest lift.
+    """
     return artists.session_rules(Dataset(spark, data_dir).events())
 
 
 def artist_radio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Related artists for each of the ten biggest artists."""
+    """For each of the ten biggest artists, the artists that their listeners lead to.
+
+    The walk keeps returning to its start, so the station stays on theme.
+    """
     return artists.radio(staging.listens(Dataset(spark, data_dir).events()))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre-like groups of artists that are played one after another."""
+    """Artists in groups that tend to follow each other in sessions.
+
+    The events carry no genres, and these groups stand in for them.
+    """
     return artists.communities(Dataset(spark, data_dir).events())
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are connected through shared session ids."""
+    """Each user's group of accounts that have had a session id in common.
+
+    A group is probably one household or device.
+    """
     return listeners.linked_accounts(Dataset(spark, data_dir).events())
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who play largely the same titles."""
+    """Pairs of users with at least half of their combined titles in common.
+
+    They point to duplicate accounts and scripted listening.
+    """
     return listeners.similar_libraries(staging.listens(Dataset(spark, data_dir).events()))
 
 
 def taste_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten nearest users in the recommender's factor space."""
+    """For each user, about the ten closest in the stored model.
+
+    These are the people whose playlists are worth suggesting.
+    """
     return listeners.taste_neighbours(Dataset(spark, data_dir).user_factors())

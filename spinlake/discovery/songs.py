@@ -1,15 +1,18 @@
 """Related titles: what follows what, shared audiences, listening flow and embeddings."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.analytics.sessions import moves, steps, with_probability
-from spinlake.functions.vectors import norm, scaled
 from spinlake.operators.cooccurrence import SharedGroups
 from spinlake.operators.joins import lookup
+from spinlake.operators.kernels import unit_projections
 from spinlake.operators.ranking import number_rows, top_per_group
+from spinlake.operators.vector_search import nearest_neighbours
 from spinlake.operators.walks import pagerank
-from spinlake.recommend.model import AlsSettings, factorize
+from spinlake.recommend.model import AlsSettings, factorize, gram_matrix
 from spinlake.warehouse import staging
 from spinlake.workspace import concurrently, materialize
 
@@ -51,12 +54,39 @@ def flow_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
 def embeddings(events: DataFrame, settings: AlsSettings = EMBEDDING_SETTINGS) -> DataFrame:
     """A vector of length 1 for every title played in a session; titles heard in like company lie close together.
 
-    A play's company is the title and the artist before and after it, and its own artist. The artists are what places
-    the many titles that were played only once or twice. Factorising the title-by-company counts does what skip-gram
-    training does (Levy and Goldberg, NIPS 2014), but keeps the vocabulary and the vectors spread over the cluster.
+    Factorising the title-by-company counts does what skip-gram training does (Levy and Goldberg, NIPS 2014), but
+    keeps the vocabulary and the vectors spread over the cluster.
     """
-    plays = steps(events.where(staging.is_play()), ["song", "artist"], ["song", "artist"])
-    company = """
+    counts = materialize(_company(events))
+    titles, companions = concurrently(
+        counts.sparkSession,
+        [
+            lambda: number_rows(counts.groupBy("song").agg(F.sum("plays").alias("plays")), ["song"], "user"),
+            lambda: number_rows(counts.select("kind", "label").distinct(), ["kind", "label"], "item"),
+        ],
+    )
+    cells = lookup(lookup(counts.drop("plays"), titles, "song"), companions, ["kind", "label"])
+    ratings = materialize(cells.selectExpr("user", "item", "float(log1p(meetings)) AS rating"))
+    title_factors, companion_factors = factorize(ratings, settings)
+
+    # ALS leaves its basis arbitrary. In this one, the cosine of two titles is that of the company predicted for them.
+    weights, axes = np.linalg.eigh(gram_matrix(companion_factors, settings.rank))
+    basis = axes * np.sqrt(weights.clip(min=0))
+
+    @F.arrow_udf("array<float>")
+    def embed(features: pa.Array) -> pa.Array:
+        return unit_projections(features, basis)
+
+    factors = titles.join(title_factors.withColumnRenamed("id", "user"), "user")
+    return factors.select("song", "plays", embed("features").alias("embedding"))
+
+
+def _company(events: DataFrame) -> DataFrame:
+    """How often each title is played by each artist, and right before or after each artist and title.
+
+    The artists are what places the many titles that were played only once or twice.
+    """
+    meetings = """
         stack(5,
             song, 'artist', artist, 1,
             song, 'artist', next_artist, 0,
@@ -65,23 +95,20 @@ def embeddings(events: DataFrame, settings: AlsSettings = EMBEDDING_SETTINGS) ->
             next_song, 'song', song, 0
         ) AS (song, kind, label, own)
     """
-    counts = materialize(
-        plays.selectExpr(company)
+    return (
+        steps(events.where(staging.is_play()), ["song", "artist"], ["song", "artist"])
+        .selectExpr(meetings)
         .where("song != '' AND (label != '' OR own = 1)")
         .groupBy("song", "kind", "label")
         .agg(F.count("*").alias("meetings"), F.sum("own").alias("plays"))
     )
-    titles, contexts = concurrently(
-        counts.sparkSession,
-        [
-            lambda: number_rows(counts.groupBy("song").agg(F.sum("plays").alias("plays")), ["song"], "user"),
-            lambda: number_rows(counts.select("kind", "label").distinct(), ["kind", "label"], "item"),
-        ],
-    )
-    cells = lookup(lookup(counts.drop("plays"), titles, "song"), contexts, ["kind", "label"])
-    vectors, _ = factorize(materialize(cells.selectExpr("user", "item", "float(log1p(meetings)) AS rating")), settings)
-    return (
-        titles.join(vectors.withColumnRenamed("id", "user"), "user")
-        .withColumn("length", F.coalesce(F.nullif(norm("features"), F.lit(0.0)), F.lit(1.0)))
-        .select("song", "plays", scaled("features", F.col("length")).cast("array<float>").alias("embedding"))
+
+
+def nearest_by_embedding(embedded: DataFrame, k: int = 10) -> DataFrame:
+    """About the ``k`` closest titles to each title in ``embeddings``, with the cosine between the two."""
+    titles = number_rows(embedded.selectExpr("song", "embedding AS vector"), ["song"], "item")
+    names = titles.select("item", "song")
+    nearest = lookup(nearest_neighbours(titles, k), names.toDF("item", "radio_song"), "item")
+    return nearest.join(names.toDF("query", "song"), "query").selectExpr(
+        "song", "rank AS radio_rank", "radio_song", "score AS cosine"
     )

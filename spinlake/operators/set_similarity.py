@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, tiled_join
 from spinlake.operators.kernels import min_hashes
+from spinlake.operators.ranking import number_within
 from spinlake.workspace import materialize
 
+# The most sets in a bucket that are compared without further filtering.
+CROWD = 100
+
 # A set with more items than this is signed in parts, by several tasks.
 _PART_ITEMS = 50_000
 
@@ -24,25 +28,18 @@ def band_layout(sets: int, threshold: float, miss_chance: float) -> tuple[int, i
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int, miss_chance: float = 0.005, tile_rows: int = 1000
+    members: DataFrame, threshold: float, min_size: int, miss_chance: float = 0.005, crowd: int = CROWD
 ) -> DataFrame:
     """The owners ``a`` below ``b`` whose sets have a ``jaccard`` of at least ``threshold``.
 
     ``members`` has rows of ``owner`` and ``item``; sets under ``min_size`` take no part. Equal sets are searched as
-    one, so they are never missed and never crowd a bucket. No bucket is cut short: a big one is compared in tiles.
+    one, so they are never missed and never crowd a bucket.
     """
     members = materialize(members.select("owner", "item").distinct())
     owners = materialize(_with_delegates(members, min_size))
     distinct_sets = owners.where("owner = delegate").select("owner", "size")
-    hashes, bands = band_layout(distinct_sets.count(), threshold, miss_chance)
-    signed = signatures(lookup(members, distinct_sets, "owner"), hashes * bands)
-    buckets = materialize(_shared_buckets(signed, hashes, bands))
-    proposals = (
-        tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), "bucket", tile_rows)
-        .where(f"a < b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold!r}D")
-        .drop("bucket")
-        .distinct()
-    )
+    layout = band_layout(distinct_sets.count(), threshold, miss_chance)
+    proposals = propose_pairs(lookup(members, distinct_sets, "owner"), threshold, *layout, crowd)
     measured = (
         lookup(proposals, members.toDF("a", "item"), "a")
         .join(members.toDF("b", "item"), ["b", "item"], "left_semi")
@@ -51,7 +48,37 @@ def similar_sets(
         .where(F.col("jaccard") >= threshold)
         .select("a", "b", "jaccard")
     )
-    return _between_owners(measured, owners, tile_rows)
+    return _between_owners(measured, owners)
+
+
+def propose_pairs(members: DataFrame, threshold: float, hashes: int, bands: int, crowd: int = CROWD) -> DataFrame:
+    """The sets ``a`` and ``b`` that agree in a band and whose ``size_a`` and ``size_b`` allow the threshold.
+
+    A few hit items can put a large share of all sets into one bucket. A bucket of more than ``crowd`` is therefore
+    divided by its sets' rarest items, which loses no similar pair.
+    """
+    keys = f"transform(sequence(0, {bands - 1}), n -> xxhash64(n, slice(signature, n * {hashes} + 1, {hashes})))"
+    signed = signatures(members, hashes * bands)
+    banded = materialize(signed.selectExpr(f"explode_outer({keys}) AS bucket", "owner", "size"))
+    shared = materialize(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket"))
+    buckets, crowded = shared.where(F.col("count") <= crowd).drop("count"), shared.where(F.col("count") > crowd)
+    if not crowded.isEmpty():
+        rarest = _rarest_items(lookup(members, crowded.select("owner").distinct(), "owner"), threshold)
+        divided = lookup(rarest, crowded, "owner").select(F.xxhash64("bucket", "item").alias("bucket"), "owner", "size")
+        buckets = buckets.unionByName(materialize(divided))
+    return (
+        tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), "bucket")
+        .where(f"a < b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold!r}D")
+        .drop("bucket")
+        .distinct()
+    )
+
+
+def _rarest_items(members: DataFrame, threshold: float) -> DataFrame:
+    """So many of each set's rarest items that two similar sets must have one in common (prefix filtering)."""
+    counted = lookup(members, members.groupBy("item").count(), "item")
+    ranked = number_within(counted, ["owner"], ["count", "item"], "rarity")
+    return ranked.where(F.col("rarity") <= F.ceil(F.col("size") * (1 - threshold)) + 1).select("owner", "item")
 
 
 def _with_delegates(members: DataFrame, min_size: int) -> DataFrame:
@@ -63,12 +90,12 @@ def _with_delegates(members: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, delegates, identity).select("owner", "delegate", "size")
 
 
-def _between_owners(pairs: DataFrame, owners: DataFrame, tile_rows: int) -> DataFrame:
+def _between_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Pairs of delegates widened to all the owners they stand for, plus the pairs of owners with equal sets."""
     twins = owners.where("owner != delegate").selectExpr("delegate AS a", "delegate AS b", "1D AS jaccard").distinct()
     halves = materialize(lookup(owners.selectExpr("owner AS one", "delegate AS a"), pairs.unionByName(twins), "a"))
     return (
-        tiled_join(halves, owners.selectExpr("owner AS other", "delegate AS b"), "b", tile_rows)
+        tiled_join(halves, owners.selectExpr("owner AS other", "delegate AS b"), "b")
         .where("a != b OR one < other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "jaccard")
     )
@@ -95,10 +122,3 @@ def signatures(members: DataFrame, length: int, part_items: int = _PART_ITEMS) -
         .agg(F.sort_array(F.collect_list(F.struct("pos", "minimum")))["minimum"].alias("signature"))
     )
     return signed_parts(members.where(F.col("size") <= part_items)).unionByName(merged)
-
-
-def _shared_buckets(signed: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """Each ``owner`` with its ``size`` and the ``bucket`` of every band in which it is not alone."""
-    keys = f"transform(sequence(0, {bands - 1}), n -> xxhash64(n, slice(signature, n * {hashes} + 1, {hashes})))"
-    buckets = materialize(signed.selectExpr(f"explode_outer({keys}) AS bucket", "owner", "size"))
-    return lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")

@@ -18,37 +18,55 @@ from spinlake.workspace import new_folder
 
 
 def lake_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the event and recommendation tables over their files, and read the events through the table."""
+    """All events as the declared SQL table shows them.
+
+    Both tables are declared over the files where they lie, so this is safe to repeat.
+    """
     data = Dataset(spark, data_dir)
     return set_up_tables(spark, data.path("lake_events"), data.path("rec_snapshot"))
 
 
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both staging views, rebuild all four marts and count what each holds."""
+    """Row and listen counts of both views and all four marts after a rebuild.
+
+    The listens must be the same in all six.
+    """
     lake = Dataset(spark, data_dir).path("lake_events")
     return relation_counts(refresh_models(spark, lake, new_folder(spark, "marts")))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, clock: datetime = LAKE_END) -> DataFrame:
-    """Run the daily job, retrying without delay, and report on its six steps."""
+    """The six steps of the daily job, with what each observed.
+
+    Here a failed step is retried at once.
+    """
     data = Dataset(spark, data_dir)
     output = new_folder(spark, "daily")
     return DailyRefresh(spark, clock, data.path("lake_events"), output, data.bucket_objects, timedelta(0)).run()
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the producers' output through ingest, lake and marts to the top artists page."""
+    """The artists page, built from nothing but producer output.
+
+    It runs every stage in between, as a backfill has to.
+    """
     return backfill(Dataset(spark, data_dir).feed_lines(), new_folder(spark, "backfill"))
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake into date partitions of few, large files, and report what each holds."""
+    """What each date partition holds after the lake is rewritten into large files.
+
+    Readers then open fewer files and can skip whole days.
+    """
     lake = Dataset(spark, data_dir).path("lake_events")
     return partition_report(compact_lake(spark, lake, new_folder(spark, "compacted")))
 
 
 def listens_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake's listens without duplicates and upsert a full replay of the topic."""
+    """The lake's unique listens after the whole topic is replayed into them.
+
+    This is the way back when a checkpoint is lost and nobody knows what has landed.
+    """
     data = Dataset(spark, data_dir)
     listens = MergedListens(spark, new_folder(spark, "listens"))
     listens.rebuild(data.events())
@@ -57,7 +75,10 @@ def listens_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_trends_repair(spark: SparkSession, data_dir: str, lake_end: datetime = LAKE_END) -> DataFrame:
-    """Store the lake's hourly mart and replace the hours that messages sent since the lake's end touch."""
+    """The hourly mart with the topic's newest messages worked in.
+
+    Only the hours that they fall into are computed and written again.
+    """
     data = Dataset(spark, data_dir)
     hours = RepairableHours(spark, new_folder(spark, "hours"))
     events = data.events()

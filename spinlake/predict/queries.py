@@ -10,15 +10,24 @@ from spinlake.warehouse import staging
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEEK_START) -> DataFrame:
-    """Each listener's chance of playing nothing in the week after the cutoff, next to what happened."""
+    """Each listener's chance of a silent week after the cutoff, and what really happened.
+
+    Offers can go to those most at risk.
+    """
     return churn.churn_risk(Dataset(spark, data_dir).events(), cutoff)
 
 
 def hourly_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEEK_START) -> DataFrame:
-    """Forecast listens for each hour of the week after the cutoff, next to the actual ones."""
+    """Expected and actual listens for the 168 hours after the cutoff.
+
+    Capacity and maintenance are planned from it.
+    """
     return forecast.hourly_forecast(staging.timed_listens(Dataset(spark, data_dir).events()), cutoff)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listeners in eight taste segments."""
+    """Each user's place in one of eight clusters of taste.
+
+    Campaigns and editorial lists can address a segment as a whole.
+    """
     return segments.taste_segments(Dataset(spark, data_dir).user_factors())

@@ -10,48 +10,83 @@ from spinlake.warehouse import marts, staging
 
 
 def check_freshness(spark: SparkSession, data_dir: str, clock: datetime = LAKE_END) -> DataFrame:
-    """Whether the lake counts as fresh at the clock, and whether it still would a day later."""
+    """Whether the lake got a file in the day before the clock, and the same a day later.
+
+    A stalled ingest must stop the refresh, or old numbers would be published as new.
+    """
     return gates.freshness(Dataset(spark, data_dir).bucket_objects(), [clock, clock + timedelta(days=1)])
 
 
 def check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether events are visible, there is enough to train on and recommendations were written."""
+    """The three other gates, each with its count and verdict.
+
+    They show whether a refresh would go through, without running one.
+    """
     data = Dataset(spark, data_dir)
     return gates.table_checks(gates.visible_events(spark, data.path("lake_events")), data.bucket_objects())
 
 
 def check_mart_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five leading rows of each mart."""
+    """A five-row glimpse of each mart.
+
+    A person can tell nonsense here that row counts would hide.
+    """
     fact = staging.fct_listens(Dataset(spark, data_dir).events())
     return gates.mart_samples({name: build(fact) for name, build in marts.MARTS.items()})
 
 
 def lake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, default values, distinct values and the longest text of each lake column."""
+    """Nulls, blanks and zeros, distinct values and the longest text per lake column.
+
+    The event table shows nulls as '' and 0; this tells them from real ones.
+    """
     return lake.column_profile(Dataset(spark, data_dir).events())
 
 
 def event_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event ids that are not unique, and why."""
+    """Event ids that more than one listen has, and the cause.
+
+    It shows what would be lost by treating the id as a key.
+    """
     return lake.shared_event_ids(Dataset(spark, data_dir).events())
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists, titles and locations that are a rarer spelling of another.
+
+    The marts compare text exactly, so each of these takes plays away from its usual spelling.
+    """
+    return lake.spelling_variants(staging.listens(Dataset(spark, data_dir).events()))
+
+
 def lake_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, small files and stalls of ingest, by day."""
+    """Per day, how many lake files were written, how small, and the longest pause.
+
+    Many small files call for compaction, and a long pause means that ingest stalled.
+    """
     return lake.file_health(Dataset(spark, data_dir).bucket_objects())
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lost offsets that ingest passes over."""
+    """Ranges of offsets that are missing from the topic.
+
+    Ingest carries on past them without a word, so this is where the loss shows.
+    """
     return topic.offset_gaps(Dataset(spark, data_dir).messages())
 
 
 def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that producers really send, against the event schema."""
+    """Every JSON field and type on the topic, and whether the schema knows it.
+
+    A renamed or retyped field would otherwise just turn into nulls.
+    """
     return topic.field_drift(Dataset(spark, data_dir).messages())
 
 
 def topic_lake_reconcile(spark: SparkSession, data_dir: str, lake_end: datetime = LAKE_END) -> DataFrame:
-    """The listens that the lake holds more or less often than the topic sent them."""
+    """Listens whose number of copies differs between topic and lake.
+
+    Each row is a message that was lost or landed twice.
+    """
     data = Dataset(spark, data_dir)
     return topic.delivery_differences(data.messages(), data.events(), lake_end)

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,15 @@ def usable(factors: DataFrame, rank: int = RANK) -> DataFrame:
     return factors.where(is_vector("features", rank))
 
 
+def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all ``features`` with themselves. Spark adds it up into a single row."""
+    rows, columns = np.triu_indices(rank)
+    sums = [f"coalesce(sum(double(features[{i}]) * features[{j}]), 0D)" for i, j in zip(rows, columns)]
+    gram = np.empty((rank, rank))
+    gram[rows, columns] = gram[columns, rows] = factors.selectExpr(*sums).first()
+    return gram
+
+
 def taste_directions(user_factors: DataFrame, rank: int = RANK) -> DataFrame:
     """Users with their features scaled to length 1 as ``vector``: taste without volume. Zero vectors have none."""
     measured = usable(user_factors, rank).withColumn("length", norm("features")).where("length > 0")

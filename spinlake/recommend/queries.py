@@ -18,90 +18,135 @@ def _play_counts(data: Dataset) -> DataFrame:
 
 
 def active_users(spark: SparkSession, data_dir: str, min_plays: int = matrix.MIN_PLAYS) -> DataFrame:
-    """The users who have listened enough to be trained on, with their plays."""
+    """Users with enough listens to train on, with their totals.
+
+    It shows whom a higher minimum would leave out.
+    """
     return matrix.active_users(_play_counts(Dataset(spark, data_dir)), min_plays)
 
 
 def active_user_plays(spark: SparkSession, data_dir: str, min_plays: int = matrix.MIN_PLAYS) -> DataFrame:
-    """The recommender's training input: all play counts of active users."""
+    """The rows of the play-count mart that training uses.
+
+    Their number is logged, with a warning if it is too small for a useful model.
+    """
     plays, _ = matrix.training_plays(_play_counts(Dataset(spark, data_dir)), min_plays)
     return plays
 
 
 def song_artist_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's artists among active users' plays, with the main one marked."""
+    """The artists behind each title, the most played one flagged.
+
+    The model knows titles only, so lists get their artists from here.
+    """
     return matrix.song_artist_map(matrix.active_plays(_play_counts(Dataset(spark, data_dir))))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training matrix with dense user and title indices, most frequent first."""
+    """The training rows with a number for each user and title.
+
+    ALS takes numbers only; the dictionaries are stored so that its output can be read back.
+    """
     plays = materialize(matrix.active_plays(_play_counts(Dataset(spark, data_dir))))
     return matrix.encode_matrix(plays, new_folder(spark, "dictionaries"))
 
 
 def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the recommender and publish every active user's ten best titles with their artists."""
+    """A freshly trained and published snapshot: ten titles for each active user.
+
+    The old snapshot is served until the new one is complete.
+    """
     table = snapshot.snapshot_table(spark, new_folder(spark, "recommendations"))
     snapshot.train_and_publish(_play_counts(Dataset(spark, data_dir)), table)
     return table.read()
 
 
 def als_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the recommender and store its user and title factors for later scoring."""
+    """A freshly trained model's vectors, as read back from storage.
+
+    Lists can then be made at any time without paying for training again.
+    """
     plays, _ = matrix.training_plays(_play_counts(Dataset(spark, data_dir)))
     return FactorModel.fit(Ratings.of(plays)).save(new_folder(spark, "model")).drop("idx")
 
 
 def score_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten best titles under the stored model."""
+    """The stored model's ten highest scores for each user.
+
+    The search is exact, whatever the size of the catalogue.
+    """
     data = Dataset(spark, data_dir)
     return FactorModel(data.user_factors(), data.song_factors()).top_songs()
 
 
 def recs_unheard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten best titles among those they have never played."""
+    """The stored model's ten highest scores among titles that are new to the user.
+
+    Plain lists mostly repeat what people already play.
+    """
     data = Dataset(spark, data_dir)
     return FactorModel(data.user_factors(), data.song_factors()).top_songs(heard=staging.listens(data.events()))
 
 
 def recs_with_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the snapshot's titles again under their current artists."""
+    """The snapshot, published again with today's artists for its titles.
+
+    This updates the names on the personal page without retraining.
+    """
     data = Dataset(spark, data_dir)
     table = snapshot.snapshot_table(spark, new_folder(spark, "recommendations"))
     return snapshot.republish_with_artists(data.recommendations(), _play_counts(data), table)
 
 
 def recs_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For listeners without recommendations, the ten most widely heard titles that are new to them."""
+    """Ten popular, unheard titles for each listener who has no list.
+
+    It fills the personal page of users whom the model has not seen yet.
+    """
     data = Dataset(spark, data_dir)
     return cold_start.fallback_lists(_play_counts(data), data.recommendations())
 
 
 def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listener's factors against the stored title factors, one row per factor."""
+    """Each listener's vector against the stored title vectors, one row per element.
+
+    Newcomers get a vector at a fraction of the cost of training.
+    """
     data = Dataset(spark, data_dir)
     factors = FoldIn(data.song_factors()).user_factors(title_plays(staging.listens(data.events())))
     return factors.select("user_id", F.posexplode_outer("features").alias("factor_no", "weight"))
 
 
 def recs_hit_rate(spark: SparkSession, data_dir: str, published: datetime = LAST_WEEK_START) -> DataFrame:
-    """Precision, recall and NDCG of each user's published list against what they played afterwards."""
+    """Per user, how well the snapshot foretold their listening.
+
+    Only listens from the time of publication on count.
+    """
     data = Dataset(spark, data_dir)
     played = evaluation.played_since(staging.timed_listens(data.events()), published)
     return evaluation.ranking_quality(evaluation.title_lists(data.recommendations()), played)
 
 
 def recs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's share of the published recommendations against their share of plays."""
+    """How much each artist is recommended, relative to how much they are played.
+
+    A ratio far from 1 shows whom the recommender favours or buries.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.artist_exposure(data.recommendations(), staging.listens(data.events()))
 
 
 def als_holdout_eval(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEEK_START) -> DataFrame:
-    """Train on listens before the cutoff and mark the recommended titles that were played after it."""
+    """Lists from a model that stops at the cutoff, with the titles played later marked.
+
+    The log compares its precision with simply recommending the biggest hits.
+    """
     return evaluation.Backtest.split(staging.timed_listens(Dataset(spark, data_dir).events()), cutoff).evaluate()
 
 
 def als_tuning(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEEK_START) -> DataFrame:
-    """Backtest a grid of ranks, regularisations and confidence weights, and mark the best."""
+    """Held-out precision, recall and NDCG of eight ALS settings, the best one flagged.
+
+    Run it before changing the rank, the regularisation or the confidence weight.
+    """
     return evaluation.Backtest.split(staging.timed_listens(Dataset(spark, data_dir).events()), cutoff).compare()

@@ -19,27 +19,39 @@ def _locations(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the JSON lines of the producers' output to a folder topic, and read them back."""
+    """The producers' event lines, as read back from the topic they were sent to.
+
+    Producers print their log into the same output, and that must stay off the topic.
+    """
     topic = FolderTopic(new_folder(spark, "topic"))
     topic.publish(feed_messages(Dataset(spark, data_dir).feed_lines()))
     return topic.read(spark).selectExpr("msg_offset AS line_id", "string(msg_value) AS message")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every message in a lake as an event."""
+    """The lake after ingest has worked through the topic.
+
+    Every message gives exactly one row, so nothing is lost before somebody has looked at it.
+    """
     job = Ingest(spark, Dataset(spark, data_dir).topic(), *_locations(spark, "lake"))
     job.run(CATCH_UP)
     return job.landed()
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every message exactly once although ingest is stopped midway and restarted."""
+    """The lake, with offsets, after ingest was interrupted and started again.
+
+    It is a drill that shows a restart to lose and repeat nothing.
+    """
     lake = replay_with_restart(Dataset(spark, data_dir).messages(), new_folder(spark, "restart"))
     return lake.select("msg_offset", "ts", "user_id", "session_id", "page")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the valid messages, set the others aside, and list those with their reason."""
+    """The messages that a validating ingest kept out of the lake, and why.
+
+    Their bytes are kept, so they can be mended and sent again.
+    """
     lake, checkpoint = _locations(spark, "lake")
     job = Ingest(spark, Dataset(spark, data_dir).topic(), lake, checkpoint, None, f"{lake}/quarantine")
     job.run(CATCH_UP)
@@ -47,47 +59,74 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_listens_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each listen once, although producers retry and replay."""
+    """The topic's listens with all repeats removed.
+
+    Producers send again when in doubt, which inflates every count.
+    """
     return activity.UniqueListens(spark, *_locations(spark, "listens")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's listens into sessions that end after 30 idle minutes."""
+    """Each user's stretches of listening with no pause over half an hour.
+
+    They show real sittings, whatever session ids the clients make up.
+    """
     return activity.ListeningSessions(spark, *_locations(spark, "sessions")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every user's current level and location, safe against late events."""
+    """Each user's level, location and page at their newest event.
+
+    Newest is by client time, so a straggler cannot undo an upgrade.
+    """
     return activity.UserState(spark, *_locations(spark, "users")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_thumbs_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which song each thumb was for."""
+    """Thumbs paired with the plays that were running when they were given.
+
+    A thumb names no song, and may arrive before its play does.
+    """
     return activity.ThumbedPlays(spark, *_locations(spark, "thumbs")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the hourly mart current, with exact listener counts."""
+    """The hourly mart, updated batch by batch.
+
+    The trends page then need not wait for the daily refresh.
+    """
     return marts.HourlyTrends(spark, *_locations(spark, "hours")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_play_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the play-count matrix current."""
+    """The play-count mart, updated batch by batch.
+
+    Training can then start without a scan of the lake.
+    """
     return marts.PlayCounts(spark, *_locations(spark, "plays")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the top three artists of every sliding hour, leaving out late listens."""
+    """The three leading artists of the hour from each quarter hour.
+
+    Only promptly reported listens count, so a backlog cannot start a trend.
+    """
     return marts.TrendingArtists(spark, *_locations(spark, "trending")).run(Dataset(spark, data_dir).topic())
 
 
 def stream_recs_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch how much listening goes to titles that were recommended to the listener."""
+    """Per hour, the share of listens that were on the listener's own list.
+
+    A drop is the first sign of a bad snapshot.
+    """
     data = Dataset(spark, data_dir)
     return recommendations.Uptake(spark, *_locations(spark, "uptake"), data.recommendations).run(data.topic())
 
 
 def stream_recs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh each listener's ten recommendations as their plays come in."""
+    """Ten titles per listener, redone whenever they play something.
+
+    Lists follow a change of taste within a batch and not a day.
+    """
     data = Dataset(spark, data_dir)
     return recommendations.FreshLists(spark, *_locations(spark, "lists"), data.song_factors()).run(data.topic())

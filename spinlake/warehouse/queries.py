@@ -12,75 +12,120 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging view of listens with the listener's profile."""
+    """Listens with who was listening, as a view.
+
+    Times are read in any common spelling, for analysts who need registration dates and profiles.
+    """
     return staging.publish_view("stg_events", Dataset(spark, data_dir).events())
 
 
 def fct_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact view of listens."""
+    """One row per listen with an id and a time, as a view.
+
+    Every mart reads this view, so they all agree on what a listen is.
+    """
     return staging.publish_view("fct_listens", Dataset(spark, data_dir).events())
 
 
 def mart_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store plays, listeners and minutes for every artist."""
+    """Every artist's plays, listeners and minutes, stored.
+
+    The artists page reads this small table and not the lake.
+    """
     return marts.rebuild(marts.ARTISTS, _fact(spark, data_dir), new_folder(spark, "marts"))
 
 
 def mart_hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store listens and listeners for every calendar hour."""
+    """Each hour's listens and listeners, stored.
+
+    A full rebuild puts events that came late into the hour in which they happened.
+    """
     return marts.rebuild(marts.HOURS, _fact(spark, data_dir), new_folder(spark, "marts"))
 
 
 def mart_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store plays and users for every location."""
+    """Each location's plays, users and city, stored.
+
+    The areas page reads this small table and not the lake.
+    """
     return marts.rebuild(marts.LOCATIONS, _fact(spark, data_dir), new_folder(spark, "marts"))
 
 
 def mart_user_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the play count of every user, song and artist."""
+    """How often each user played each song, stored.
+
+    This is the recommender's only input.
+    """
     return marts.rebuild(marts.PLAY_COUNTS, _fact(spark, data_dir), new_folder(spark, "marts"))
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total listens and the exact numbers of songs, artists, users and sessions."""
+    """The service's five headline totals, all exact.
+
+    They come from the lake and not from the marts, so they include what has landed since the last refresh.
+    """
     return dashboard.overview(_fact(spark, data_dir))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played artists."""
+    """The ten leading artists by plays.
+
+    A tie goes to the name that sorts first, so the page does not flicker.
+    """
     return dashboard.top_artists(marts.artist_stats(_fact(spark, data_dir)))
 
 
 def top_artists_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played artists, with one row per metric."""
+    """The leading artists with one row per metric.
+
+    Grouped bar charts want their data in this shape.
+    """
     return dashboard.artist_chart(marts.artist_stats(_fact(spark, data_dir)))
 
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listens and listeners in every hour, oldest first."""
+    """Each hour's listens and listeners, oldest first.
+
+    This is the table on the trends page.
+    """
     return dashboard.hourly_series(marts.hourly_trends(_fact(spark, data_dir)))
 
 
 def hourly_trends_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listens and listeners in every hour, with one row per metric."""
+    """The hourly series with one row per metric.
+
+    Line charts want their data in this shape.
+    """
     return dashboard.hourly_chart(marts.hourly_trends(_fact(spark, data_dir)))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten locations with most plays."""
+    """The ten leading locations by plays.
+
+    A tie goes to the name that sorts first, so the page does not flicker.
+    """
     return dashboard.top_locations(marts.location_stats(_fact(spark, data_dir)))
 
 
 def top_locations_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten locations with most plays, with one row per metric."""
+    """The leading locations with one row per metric.
+
+    Grouped bar charts want their data in this shape.
+    """
     return dashboard.location_chart(marts.location_stats(_fact(spark, data_dir)))
 
 
 def recommended_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone who has published recommendations."""
+    """The ids of users who have a list in the snapshot.
+
+    They fill the personal page's picker.
+    """
     return dashboard.recommended_users(Dataset(spark, data_dir).recommendations())
 
 
 def user_recommendations(spark: SparkSession, data_dir: str, user_id: str = "7") -> DataFrame:
-    """One user's published recommendations."""
+    """One user's list from the snapshot, ready for display.
+
+    An unknown id gives no rows and no error.
+    """
     return dashboard.user_recommendations(Dataset(spark, data_dir).recommendations(), user_id)

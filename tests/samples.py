@@ -75,7 +75,7 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
 def awkward_tables(seed: int, size: int = 2500) -> dict[str, list[dict]]:
     """All tables, drawn from so few values that ties and boundaries are common. User 7 has a third of the events."""
     rng = random.Random(seed)
-    users = [str(number) for number in range(1, 31)] + ODD_TEXTS
+    users = [str(number) for number in range(2, 32)] + ODD_TEXTS
     songs = [f"song {number}" for number in range(25)] + ODD_TEXTS
     artists = [f"artist {number}" for number in range(8)] + ODD_TEXTS
     pages = ["NextSong"] * 16 + ["Thumbs Up", "Thumbs Down", "Add to Playlist", "Upgrade", "Submit Upgrade"]

@@ -3,7 +3,9 @@
 import pytest
 
 from spinlake.cli import main
-from tests.samples import message, play
+from spinlake.sources.stored import StoredTable
+from tests.plain import tuples
+from tests.samples import message, play, write_folder
 
 
 @pytest.fixture
@@ -18,9 +20,13 @@ def run(spark, capsys, tmp_path):
     return run_command
 
 
-def test_from_producer_output_to_the_pages(run, tmp_path):
+@pytest.fixture
+def feed(tmp_path):
     events = [message(0, play(user, location="Town, XY"))["msg_value"].decode() for user in "1112"]
     (tmp_path / "feed.txt").write_text("\n".join(["starting up", *events]))
+
+
+def test_from_producer_output_to_the_pages(run, feed):
     run("publish --feed @/feed.txt --topic @/topic")
     run("ingest --topic @/topic --lake @/lake --checkpoint @/checkpoint --catch-up")
 
@@ -28,14 +34,45 @@ def test_from_producer_output_to_the_pages(run, tmp_path):
     assert {row[-1] for row in run(f"daily {places} --retry-seconds 0")} == {"passed"}
     assert run(f"page overview {places}") == [["4", "1", "1", "2", "1"]]
     assert run(f"page artists {places}") == [["Artist", "4", "2", "4.0"]]
+    assert [row[1:] for row in run(f"page trends {places}")] == [["4", "2"]]
     assert run(f"page areas {places}") == [["Town, XY", "4", "2", "Town"]]
     assert run(f"page for-you {places}") == [["1"]]
     assert [row[:3] for row in run(f"page for-you --user 1 {places}")] == [["1", "Song", "Artist"]]
 
-    counts = run("live play-counts --topic @/topic --output @/live --checkpoint @/live-checkpoint --catch-up")
+    counts = run("live play-counts --topic @/topic --output @/counts --checkpoint @/counts-checkpoint --catch-up")
     assert sorted((row[0], row[3]) for row in counts) == [("1", "3"), ("2", "1")]
 
 
+def test_the_recommender_commands_work_from_a_backfill(run, feed):
+    assert run("backfill --feed @/feed.txt --output @") == [["Artist", "4", "2", "4.0"]]
+    play_counts = "@/marts/mart_user_play_counts"
+    run(f"train --play-counts {play_counts} --snapshot @/snapshot --iterations 1")
+    run(f"export --play-counts {play_counts} --model @/model --iterations 1 --rank 2")
+    assert [row[:3] for row in run("score --model @/model --output @/lists")] == [["1", "1", "Song"]]
+    assert run(f"score --model @/model --output @/lists --unheard-in {play_counts}") == []
+
+    uptake = run("live-uptake --topic @/topic --snapshot @/snapshot --output @/a --checkpoint @/b --catch-up")
+    assert [row[1:] for row in uptake] == [["4", "3", "3", "1.0"]]
+    lists = run("live-lists --topic @/topic --model @/model --output @/c --checkpoint @/d --catch-up")
+    assert sorted(row[:3] for row in lists) == [["1", "1", "Song"], ["2", "1", "Song"]]
+
+
+def test_the_maintenance_commands(spark, run, feed, tmp_path):
+    write_folder(tmp_path, lake_events=[play("1"), play("3")])
+    run("publish --feed @/feed.txt --topic @/topic")
+    events = "--events @/lake_events.parquet"
+    run(f"declare {events} --snapshot-files @/rec_snapshot.parquet --namespace from_cli")
+    assert spark.table("from_cli.events").count() == 2
+    assert {row[-1] for row in run(f"refresh {events} --output @/marts")} == {"2"}
+    assert [row[:3] for row in run(f"compact {events} --output @/copy")] == [["2025-04-06", "2", "2"]]
+
+    run(f"merge {events} --topic @/topic --output @/listens")
+    merged = StoredTable(spark, str(tmp_path / "listens")).read()
+    assert dict(tuples(merged.select("user_id", "origin"))) == {"1": "both", "2": "topic", "3": "lake"}
+    run(f"repair {events} --topic @/topic --output @/hours --lake-end 2000-01-01")
+    assert tuples(StoredTable(spark, str(tmp_path / "hours")).read().drop("hour_timestamp")) == [(6, 3, 4)]
+
+
 def test_a_failed_check_gives_exit_code_one(run):
     report = run("daily --events @/missing --output @/output --retry-seconds 0", exit_code=1)
     assert report[0] == ["1", "check_freshness", "0", "failed"]

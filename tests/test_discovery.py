@@ -14,6 +14,7 @@ from spinlake.functions.clock import millis_of, parse_millis
 from spinlake.sources.dataset import LAST_WEEK_START, Dataset
 from tests import plain
 from tests.plain import grouped, tuples
+from tests.samples import play, write_folder
 
 
 def test_pagerank_equals_twenty_plain_iterations(spark, data_dir):
@@ -101,3 +102,17 @@ def test_embeddings_put_held_out_successors_closer_than_other_played_titles(spar
     decoys = random.Random(0).sample([b for _, b in moves], len(moves))
     wins = [vectors[a] @ vectors[b] > vectors[a] @ vectors[decoy] for (a, b), decoy in zip(moves, decoys)]
     assert len(wins) > 1000 and np.mean(wins) > 0.7
+
+
+def test_song_radio_stays_within_a_planted_genre_even_for_titles_played_once(spark, tmp_path):
+    rng = random.Random(2)
+    events = [
+        play(str(session), step, session_id=session, artist=f"{genre}{rng.randrange(3)}", song=f"{genre}{title}")
+        for session, genre in enumerate("xy" * 40)
+        for step, title in enumerate([*rng.sample(range(15), 6), f" rare {session}"])
+    ]
+    odd_rows = [{}, play(song=None), play(song=""), play(session_id=None, song="no session"), *events[:5]]
+    rows = tuples(queries.song_radio(spark, write_folder(tmp_path, lake_events=events + odd_rows)))
+    titles = sorted({event["song"] for event in events})
+    assert sorted(row[:2] for row in rows) == [(title, rank) for title in titles for rank in range(1, 11)]
+    assert all(song != other and song[0] == other[0] for song, _, other, _ in rows)

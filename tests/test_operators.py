@@ -17,7 +17,7 @@ from spinlake.operators.cooccurrence import SharedGroups
 from spinlake.operators.joins import TILE, lookup, tile, tiled_join
 from spinlake.operators.ranking import number_rows, number_within, top_per_group
 from spinlake.operators.sequences import credit_to_latest, runs, with_next
-from spinlake.operators.set_similarity import band_layout, signatures, similar_sets
+from spinlake.operators.set_similarity import band_layout, propose_pairs, signatures, similar_sets
 from spinlake.operators.vector_search import best_items, nearest_neighbours
 from spinlake.operators.walks import pagerank, walk_with_restart
 from tests.plain import bag, grouped, modularity, tuples
@@ -192,11 +192,19 @@ def test_similar_sets_reports_all_twins_and_only_true_pairs(spark, rng):
     eligible = [(owner, items) for owner, items in enumerate(sets) if len(items) >= 10]
     overlaps = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(eligible, 2)]
     expected = {pair for pair in overlaps if pair[2] >= 0.5}
-    found = tuples(similar_sets(rows, 0.5, min_size=10, tile_rows=4))
+    found, found_in_crowds = (sorted(tuples(similar_sets(rows, 0.5, min_size=10, crowd=crowd))) for crowd in (1000, 2))
+    assert found == found_in_crowds
     assert len(set(found)) == len(found) >= 0.99 * len(expected)
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
 
 
+def test_sets_that_share_only_hits_are_not_paired_up(spark):
+    sets = [[*range(10), *range(100 * owner, 100 * owner + 15)] for owner in range(1, 2001)]
+    rows = members(spark, sets, "owner int, item int").withColumn("size", F.lit(25))
+    all_pairs = 2000 * 1999 / 2
+    assert propose_pairs(rows, 0.5, hashes=3, bands=40, crowd=20).count() < 0.002 * all_pairs
+
+
 def test_signatures_agree_as_often_as_sets_overlap_whether_signed_whole_or_in_parts(spark):
     rows = members(spark, [range(300), range(100, 400)], "owner int, item int").withColumn("size", F.lit(300))
     whole, in_parts = (sorted(tuples(signatures(rows, 2000, part_items))) for part_items in (300, 40))
