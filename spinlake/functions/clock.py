@@ -35,12 +35,9 @@ def parse_millis(text: Column) -> Column:
 
 def parse_any_time(text: Column) -> Column:
     """Epoch milliseconds, epoch seconds or ISO 8601 text as a timestamp in whole seconds, else null."""
-    seconds = (
-        F.when(text.rlike(r"^\d{13}\z"), F.substring(text, 1, 10).try_cast("bigint"))
-        .when(text.rlike(r"^\d{9,10}\z"), text.try_cast("bigint"))
-        .when(text.rlike(_ISO_TIME), _iso_seconds(text))
-    )
-    return F.timestamp_seconds(seconds)
+    is_epoch = F.octet_length(text).isin(9, 10, 13) & parse_millis(text).isNotNull()
+    epoch_seconds = F.substring(text, 1, 10).try_cast("bigint")
+    return F.timestamp_seconds(F.when(is_epoch, epoch_seconds).when(text.rlike(_ISO_TIME), _iso_seconds(text)))
 
 
 def _iso_seconds(text: Column) -> Column:

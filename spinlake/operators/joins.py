@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlake.workspace import materialize
+
 TILE = ["_tile_row", "_tile_column"]
 
 
@@ -29,7 +31,7 @@ def tile(left: DataFrame, right: DataFrame, key: str, size: int) -> tuple[DataFr
     Only big keys are replicated. Both inputs are read twice, so they should be cheap to compute.
     """
     sides = left.select(key, F.lit(True).alias("_left")).unionByName(right.select(key, F.lit(False).alias("_left")))
-    grid = (
+    grid = materialize(
         sides.groupBy(key)
         .agg(
             F.expr(f"int(ceil(count_if(_left) / {size})) AS _rows"),

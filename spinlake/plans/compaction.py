@@ -36,7 +36,8 @@ def compact_lake(spark: SparkSession, lake: str, target: str, file_rows: int = F
         if copied != total:
             raise RuntimeError(f"The copy in {target} has {copied} rows, but {lake} has {total}.")
 
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / (_FILL * file_rows)))
+    # Several tasks per core even out the files that happen to hash to the same one.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(total / (_FILL * file_rows)))
     file_no = F.pmod("place", F.ceil(F.col("count") / (_FILL * file_rows)))
     # Thirteen digits of milliseconds span fewer than 116,000 dates, which bounds the broadcast.
     dealt = events.join(F.broadcast(dates), F.expr("event_date <=> date")).repartition(tasks, "event_date", file_no)

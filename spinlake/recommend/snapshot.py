@@ -1,14 +1,20 @@
 """The recommendation snapshot that the dashboard serves, and the jobs that publish it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinlake.operators.joins import lookup
+from spinlake.operators.joins import tiled_join
 from spinlake.operators.ranking import number_within
 from spinlake.recommend import matrix
 from spinlake.recommend.model import LIST_LENGTH, AlsSettings, FactorModel, Ratings
 from spinlake.schemas import RECOMMENDATIONS
 from spinlake.sources.stored import StoredTable
+from spinlake.workspace import concurrently, materialize
+
+# The most titles of one user that are ranked in a single task.
+WINDOW_TITLES = 1000
 
 
 def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
@@ -16,10 +22,6 @@ def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, RECOMMENDATIONS)
 
 
-def _list_order() -> list[Column]:
-    return [F.desc("score"), F.asc("song"), F.asc("artist")]
-
-
 def train_and_publish(
     play_counts: DataFrame,
     snapshot: StoredTable,
@@ -35,10 +37,7 @@ def train_and_publish(
     plays, rows = matrix.training_plays(play_counts)
     best = FactorModel.fit(Ratings.of(plays), settings).top_songs(titles)
     artists = matrix.song_artists(plays) if all_artists else matrix.main_artists(plays)
-    listed = lookup(best.withColumn("score", F.col("score").cast("float")), artists, "song")
-    # Every user has the same few titles, so no user's window is much larger than the others.
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*_list_order()))
-    snapshot.replace(listed.withColumn("rec_rank", rank).select(*RECOMMENDATIONS.names))
+    _publish(best.withColumn("score", F.col("score").cast("float")), artists, snapshot, titles)
     return rows
 
 
@@ -48,7 +47,21 @@ def republish_with_artists(scored: DataFrame, play_counts: DataFrame, snapshot:
     A title that nobody plays any more stays, without an artist. Lists can be of any length.
     """
     titles = scored.groupBy("user_id", "song").agg(F.max("score").alias("score"))
-    artists = matrix.song_artists(matrix.active_plays(play_counts)).drop("plays")
-    ranked = number_within(lookup(titles, artists, "song", "left"), ["user_id"], _list_order(), "rec_rank")
-    snapshot.replace(ranked.select(*RECOMMENDATIONS.names))
+    current = matrix.song_artists(matrix.active_plays(play_counts))
+    artists = scored.select("song").distinct().join(current, "song", "left")
+    (longest,) = scored.groupBy("user_id").count().agg(F.max("count")).first()
+    _publish(titles, artists, snapshot, longest or 0)
     return snapshot.read()
+
+
+def _publish(titles: DataFrame, artists: DataFrame, snapshot: StoredTable, longest_list: int) -> None:
+    """Replace the snapshot with each user's scored ``titles`` under all their ``artists``, ranked."""
+    sides = [titles.select("user_id", "song", "score"), artists.select("song", "artist")]
+    # A title can have both very many listeners and very many artists.
+    listed = tiled_join(*concurrently(snapshot.spark, [partial(materialize, side) for side in sides]), "song")
+    order = [F.desc("score"), "song", "artist"]
+    if longest_list <= WINDOW_TITLES:
+        ranked = listed.withColumn("rec_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+    else:
+        ranked = number_within(listed, ["user_id"], order, "rec_rank")
+    snapshot.replace(ranked.select(*RECOMMENDATIONS.names))

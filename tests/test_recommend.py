@@ -14,7 +14,7 @@ from spinlake.functions.clock import millis_of
 from spinlake.recommend import matrix, queries
 from spinlake.recommend.evaluation import Backtest
 from spinlake.recommend.model import AlsSettings, FactorModel, Ratings
-from spinlake.recommend.snapshot import snapshot_table, train_and_publish
+from spinlake.recommend.snapshot import WINDOW_TITLES, republish_with_artists, snapshot_table, train_and_publish
 from spinlake.sources.dataset import LAST_WEEK_START, Dataset
 from spinlake.warehouse import staging
 from tests import plain
@@ -64,6 +64,20 @@ def test_a_failure_in_training_leaves_the_old_snapshot(spark, tmp_path, awkward)
     assert bag(snapshot.read()) == bag(old)
 
 
+def test_a_very_long_list_is_ranked_like_a_short_one(spark, tmp_path):
+    scored = [("7", f"song {n}", float(n % 5)) for n in range(WINDOW_TITLES + 1)] + [("8", "song 0", 1.0)]
+    play_counts = spark.createDataFrame([("1", "song 0", f"band {n}", 1) for n in range(2500)], PLAY_COUNTS)
+    artists = grouped(tuples(play_counts.select("song", "artist")))
+    widened = [(user, -score, song, artist) for user, song, score in scored for artist in artists.get(song, [None])]
+    lists = grouped((user, (song, artist, -score)) for user, score, song, artist in sorted(widened))
+    published = republish_with_artists(
+        spark.createDataFrame(scored, "user_id string, song string, score float"),
+        play_counts,
+        snapshot_table(spark, str(tmp_path)),
+    )
+    assert bag(published) == Counter((user, rank, *row) for user in lists for rank, row in enumerate(lists[user], 1))
+
+
 def test_indices_agree_with_mllib_and_decode_to_their_labels(spark, awkward, tmp_path):
     plays = queries.active_user_plays(spark, awkward).where("user_id RLIKE '^[0-9]+$'")
     encoded = matrix.encode_matrix(plays, str(tmp_path))
