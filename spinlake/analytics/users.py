@@ -14,6 +14,8 @@ from spinlake.workspace import materialize
 
 PROFILE_FIELDS = ["first_name", "last_name", "gender", "level", "location"]
 ACTIVE_SPANS = (1, 7, 28)
+UPGRADE_PAGE = "Upgrade"
+SUBMIT_PAGE = "Submit Upgrade"
 
 
 def profiles(events: DataFrame) -> DataFrame:
@@ -100,25 +102,27 @@ def retention(listens: DataFrame) -> DataFrame:
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
     """By day of first free listen: the users who then saw the upgrade page, submitted it and listened as payers."""
-    known = staging.timed(events.where(staging.has_user()))
-    entered = materialize(
-        known.where(staging.is_play())
-        .groupBy("user_id")
+    # One scan leaves a row per user for all their plays, and a row per visit to one of the two pages.
+    relevant = events.where(staging.has_user() & F.col("page").isin(staging.PLAY_PAGE, UPGRADE_PAGE, SUBMIT_PAGE))
+    milestones = materialize(
+        staging.timed(relevant)
+        .groupBy("user_id", "page", F.when(~staging.is_play(), F.col("time_ms")).alias("visit_ms"))
         .agg(
             F.expr("min(if(level = 'free', time_ms, NULL)) AS reached_ms"),
             F.expr("max(if(level = 'paid', time_ms, NULL)) AS last_paid_ms"),
         )
-        .where("reached_ms IS NOT NULL")
-        .withColumn("entry_date", utc_date("reached_ms"))
+    )
+    entered = milestones.where(staging.is_play() & F.col("reached_ms").isNotNull()).select(
+        "user_id", utc_date("reached_ms").alias("entry_date"), "last_paid_ms", "reached_ms"
     )
 
     def advance(users: DataFrame, page: str) -> DataFrame:
-        visits = lookup(known.where(F.col("page") == page).select("user_id", "time_ms"), users, "user_id")
-        later = visits.where("time_ms > reached_ms").groupBy("user_id", "entry_date", "last_paid_ms")
-        return later.agg(F.min("time_ms").alias("reached_ms"))
+        visits = lookup(milestones.where(F.col("page") == page).select("user_id", "visit_ms"), users, "user_id")
+        later = visits.where("visit_ms > reached_ms").groupBy("user_id", "entry_date", "last_paid_ms")
+        return later.agg(F.min("visit_ms").alias("reached_ms"))
 
-    viewed = advance(entered, "Upgrade")
-    submitted = advance(viewed, "Submit Upgrade")
+    viewed = advance(entered, UPGRADE_PAGE)
+    submitted = advance(viewed, SUBMIT_PAGE)
     stages = {"entered": entered, "viewed": viewed, "submitted": submitted}
     progress = reduce(DataFrame.unionByName, [users.withColumn("stage", F.lit(name)) for name, users in stages.items()])
     return progress.groupBy("entry_date").agg(

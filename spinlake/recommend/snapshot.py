@@ -11,7 +11,7 @@ from spinlake.recommend import matrix
 from spinlake.recommend.model import LIST_LENGTH, AlsSettings, FactorModel, Ratings
 from spinlake.schemas import RECOMMENDATIONS
 from spinlake.sources.stored import StoredTable
-from spinlake.workspace import concurrently, materialize
+from spinlake.workspace import concurrently, materialize, working_tables
 
 # The most titles of one user that are ranked in a single task.
 WINDOW_TITLES = 1000
@@ -22,6 +22,7 @@ def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, RECOMMENDATIONS)
 
 
+@working_tables()
 def train_and_publish(
     play_counts: DataFrame,
     snapshot: StoredTable,
@@ -41,6 +42,7 @@ def train_and_publish(
     return rows
 
 
+@working_tables()
 def republish_with_artists(scored: DataFrame, play_counts: DataFrame, snapshot: StoredTable) -> DataFrame:
     """Publish scored titles under the artists that active users play them by today, and return the new snapshot.
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_dispose_of: ContextVar[Callable[[Folder], None]] = ContextVar("dispose_of", default=Folder.remove_on_exit)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -39,17 +43,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer true sizes.
-    The table is this application's own and goes away when the application ends.
+    The table goes away at the end of the enclosing ``working_tables`` block, or else of the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    Folder(spark, path).remove_on_exit()
+    _dispose_of.get()(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends, for work that stores its result."""
+    made: list[Folder] = []
+    token = _dispose_of.set(made.append)
+    try:
+        yield
+    finally:
+        _dispose_of.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], threads: int = 4) -> list[Result]:
     """Run Spark actions side by side, so that one job's last tasks leave no cores idle, and return their results."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -12,10 +12,11 @@ from spinlake.schemas import MESSAGES
 from spinlake.session import object_store_settings
 from spinlake.sources import catalog
 from spinlake.sources.dataset import Dataset
+from spinlake.sources.folders import Folder
 from spinlake.sources.listing import list_objects
 from spinlake.sources.stored import FOLD_EVERY, StoredTable
 from spinlake.sources.topics import FolderTopic, KafkaTopic
-from spinlake.workspace import shared_folder
+from spinlake.workspace import concurrently, materialize, shared_folder, working_tables
 from tests.plain import bag, tuples
 from tests.samples import moment
 
@@ -141,6 +142,17 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, awkward):
     assert spark.table("owned.events_files").count() == 3
 
 
+def test_working_tables_last_as_long_as_their_block(spark):
+    def exists(rows) -> bool:
+        return Folder(spark, rows.inputFiles()[0]).holds(".")
+
+    outside = materialize(spark.range(1))
+    with working_tables():
+        inside = [materialize(outside), *concurrently(spark, [lambda: materialize(outside)])]
+        assert all(map(exists, inside))
+    assert exists(outside) and not any(map(exists, inside))
+
+
 def session_on(master: str, configured: str | None) -> Mock:
     session = Mock(**{"conf.get.return_value": configured, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
