@@ -16,33 +16,37 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": FAULTY,
 }
 
-# Text that may be a JSON number which the parser has printed its own way: 1.5 for 1.50, or 0 for -0.
-_MAYBE_RESPELLED = r'^(-?\d++\.\d++(E-?\d++)?|0|"?-?Infinity"?)\z'
-
 
 def message_text() -> Column:
     """``msg_value`` as text, or null if it is not UTF-8."""
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def _parse(columns: Sequence[str], flag_faults: bool) -> Column:
+def _parse(text: Column, columns: Sequence[str]) -> Column:
     fields = [StructField(json_name(column), EVENTS[column].dataType) for column in columns]
-    if flag_faults:
-        fields.append(StructField(FAULTY, StringType()))
-    return F.from_json(message_text(), StructType(fields), _STRICT_JSON)
+    return F.from_json(text, StructType([*fields, StructField(FAULTY, StringType())]), _STRICT_JSON)
+
+
+def _maybe_respelled(text: Column) -> Column:
+    """Whether the text may be a number that the parser has printed its own way: 1.5 for 1.50, or 0 for -0."""
+    # Most text starts with a letter, and the comparison spares it the much slower pattern.
+    return (text < ":") & text.rlike(r'^(-?\d++\.\d++(E-?\d++)?|0|"?-?Infinity"?)\z')
 
 
-def _as_written(column: str) -> Column:
-    """A parsed text column with numbers spelled as in the message. Only the rare suspects are parsed again."""
-    field = json_name(column)
-    quoted = F.regexp_replace(message_text(), rf'("{field}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
-    parsed = F.col(column)
-    return F.when(parsed.rlike(_MAYBE_RESPELLED), F.get_json_object(quoted, f"$.{field}")).otherwise(parsed)
+def _with_numbers_as_written(parsed: str, columns: Sequence[str]) -> Column:
+    """The struct ``parsed``, but with numbers in text fields spelled as in the message.
+
+    Only the rare suspect message is parsed again, with those numbers put in quotes.
+    """
+    names = [json_name(column) for column in columns if EVENTS[column].dataType == StringType()]
+    suspect = F.exists(F.array(*[f"{parsed}.{name}" for name in names]), _maybe_respelled)
+    quoted = F.regexp_replace(message_text(), rf'("(?:{"|".join(names)})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    return F.when(suspect, _parse(quoted, columns)).otherwise(F.col(parsed))
 
 
 def is_json_object() -> Column:
     """Whether ``msg_value`` is a UTF-8 JSON object, whatever its fields."""
-    parsed = _parse([], flag_faults=True)
+    parsed = _parse(message_text(), [])
     return parsed.isNotNull() & parsed[FAULTY].isNull()
 
 
@@ -55,9 +59,9 @@ def decode_events(
     ``flag_faults`` a last column, ``FAULTY``, is not null for messages that are broken or have a mistyped field.
     """
     columns = columns or EVENTS.names
-    flag = [FAULTY] if flag_faults else []
-    # Unpacking with a generator parses each message once. Filters on a plain projection would be pushed
-    # below it, and each would parse the message again.
-    parsed = messages.select("*", F.inline(F.array(_parse(columns, flag_faults))).alias(*columns, *flag))
-    values = [_as_written(name).alias(name) if EVENTS[name].dataType == StringType() else name for name in columns]
-    return parsed.select(*keep, *values, *flag)
+    # Unpacking with generators parses each message once. Filters on a plain projection would be pushed below it,
+    # and each would parse the message again.
+    parsed = messages.withColumn("_parsed", F.explode(F.array(_parse(message_text(), columns))))
+    events = parsed.select(*keep, F.inline(F.array(_with_numbers_as_written("_parsed", columns))))
+    events = events.toDF(*keep, *columns, FAULTY)
+    return events if flag_faults else events.drop(FAULTY)
