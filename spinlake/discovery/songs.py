@@ -30,7 +30,8 @@ def similar_audiences(listens: DataFrame, k: int = 10, min_shared: int = 3) -> D
     """For each title, the ``k`` whose listeners overlap most by cosine, among those sharing ``min_shared``."""
     audiences = materialize(listens.where("song != ''").selectExpr("user_id AS group", "song AS label").distinct())
     shared = SharedGroups.of(audiences, min_shared)
-    pairs = shared.pairs().selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared")
+    # With equally many shared listeners, the smaller audience and then the smaller title wins: the higher index.
+    pairs = shared.pairs(best=k).selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared")
     others = shared.items.selectExpr("item AS other", "label AS similar_song", "size AS other_size")
     # For one title this orders as the cosine does. It is a single division of whole numbers, so equal cosines tie.
     closest_first = F.expr("shared * double(shared) / other_size").desc()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, spread
-from spinlake.operators.kernels import tile_counts
+from spinlake.operators.kernels import among_last, tile_counts
 from spinlake.operators.ranking import number_rows
 from spinlake.workspace import concurrently
 
@@ -24,7 +24,7 @@ class SharedGroups:
     """The sets of items that at least ``minimum`` groups have in common.
 
     ``memberships`` has distinct rows of ``group`` and ``label``. ``items`` has the labels that are in enough
-    groups, with that number as ``size`` and a dense index ``item``, most frequent first.
+    groups, with that number as ``size`` and a dense index ``item`` in descending order of size and label.
     """
 
     memberships: DataFrame
@@ -40,15 +40,20 @@ class SharedGroups:
         items, largest = concurrently(
             memberships.sparkSession,
             [
-                lambda: number_rows(sizes, [F.desc("size"), "label"], "item"),
+                lambda: number_rows(sizes, [F.desc("size"), F.desc("label")], "item"),
                 lambda: by_size.take(min(minimum - 1, _MARK_BITS)),
             ],
         )
         return cls(memberships, items, minimum, [row.group for row in largest])
 
-    def pairs(self, block_items: int = BLOCK_ITEMS, tile_memberships: int = TILE_MEMBERSHIPS) -> DataFrame:
+    def pairs(
+        self, best: int | None = None, block_items: int = BLOCK_ITEMS, tile_memberships: int = TILE_MEMBERSHIPS
+    ) -> DataFrame:
         """The items ``a`` below ``b`` with their number of ``shared`` groups.
 
+        A caller that wants only each item's ``best`` partners, and prefers the higher index among those with the
+        same count, can say so. Tasks then leave out pairs that provably lose for both of their items.
+
         This is a sparse matrix product in tiles of one block of items by another. A group sends each tile only its
         items in those two blocks, and a task returns only totals, so a group's pairs never become rows. A tile of
         very frequent items is split by group until its parts have about ``tile_memberships``.
@@ -69,8 +74,15 @@ class SharedGroups:
         def count_tile(tile: pa.Table) -> pa.Table:
             left, right, counts = tile_counts(tile["left_codes"], tile["codes"])
             in_largest = np.bitwise_count(left & right & ((1 << _MARK_BITS) - 1)).astype(np.int64)
-            is_whole = tile["parts"][0].as_py() == 1
-            keep = (left < right) & (counts + in_largest >= (minimum if is_whole else 1))
+            keep = np.flatnonzero(left != right)
+            # The counts in one part of a split tile are not final, so nothing can be ruled out there.
+            if tile["parts"][0].as_py() == 1:
+                shared = counts + in_largest
+                keep = keep[shared[keep] >= minimum]
+                if best:
+                    for_left, for_right = (among_last(side[keep], shared[keep], best) for side in (left, right))
+                    keep = keep[for_left | for_right]
+            keep = keep[left[keep] < right[keep]]
             columns = {"a": left >> _MARK_BITS, "b": right >> _MARK_BITS, "count": counts, "in_largest": in_largest}
             return pa.table({name: values[keep] for name, values in columns.items()})
 

@@ -178,13 +178,19 @@ def test_shared_groups_are_exact_however_the_product_is_tiled(spark, rng, minimu
     rows = members(spark, groups, "group int, label int")
     shared = SharedGroups.of(rows, minimum)
     label_of = dict(tuples(shared.items.select("item", "label")))
-    pairs = shared.pairs(block_items, tile_memberships)
+    pairs = shared.pairs(None, block_items, tile_memberships)
     for size, found in [(2, pairs), (3, shared.triples(pairs))]:
         counts = Counter(subset for labels in groups for subset in combinations(sorted(labels), size))
         named = [(tuple(sorted(label_of[item] for item in items)), count) for *items, count in tuples(found)]
         assert sorted(named) == sorted(entry for entry in counts.items() if entry[1] >= minimum)
 
 
+def test_a_few_groups_with_every_item_do_not_flood_the_best_pairs(spark):
+    shared = SharedGroups.of(members(spark, [range(1000)] * 4, "group int, label int"), minimum=3)
+    pairs = tuples(shared.pairs(best=2))
+    assert sorted(pairs) == [(a, b, 4) for a in range(999) for b in (998, 999) if a < b]
+
+
 def test_similar_sets_reports_all_twins_and_only_true_pairs(spark, rng):
     bases = [set(rng.sample(range(400), 24)) for _ in range(15)]
     sets = [set(rng.sample(sorted(rng.choice(bases)), rng.randrange(8, 24))) for _ in range(120)] + [bases[0]] * 60
