@@ -12,23 +12,31 @@ from spinlake.workspace import materialize
 # If all settled nodes moved at once, neighbours would keep swapping places.
 _MOVING_SHARE = 0.7
 
+# Changes of modularity below this are floating-point error.
+_NOISE = 1e-12
 
-def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.02) -> DataFrame:
+
+def find_communities(edges: DataFrame, min_gain: float = 0.08) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``community``, which is named after its smallest node.
 
-    ``edges`` has ``a``, ``b`` and ``weight``; their direction does not matter. Nodes move to the neighbouring
-    community that raises modularity most for some ``sweeps``, and then each community becomes a node of a smaller
-    graph. This goes on while a level gains ``min_gain``. The modularity of the result is never negative.
+    ``edges`` has ``a``, ``b`` and ``weight``; their direction does not matter. In sweeps, nodes move to the
+    neighbouring community that raises modularity most; then each community becomes a node of a smaller graph. Sweeps
+    and levels go on while they bring more than the share ``min_gain`` of the modularity, which never ends negative.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
     graph = materialize(both_ways.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
     members = nodes = _alone(graph)
     total, modularity = _modularity(nodes)
 
-    for level in count():
-        assignment = nodes
-        for sweep in range(sweeps):
-            assignment = materialize(_move(graph, assignment, total, seed=level * sweeps + sweep))
+    seeds = count()
+    while True:
+        assignment, promise = nodes, modularity
+        for seed in seeds:
+            assignment = materialize(_move(graph, assignment, total, seed))
+            # The nodes' gains add up to an estimate of the new modularity, without another pass over the edges.
+            previous, promise = promise, modularity + (assignment.agg(F.sum("gain")).first()[0] or 0) / total
+            if promise - previous <= min_gain * abs(promise) + _NOISE:
+                break
         groups = assignment.select("node", "community")
         ends = lookup(lookup(graph, groups, "node"), groups.toDF("other", "other_community"), "other")
         graph = materialize(ends.groupBy("community", "other_community").sum("weight").toDF(*graph.columns))
@@ -39,7 +47,7 @@ def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.02)
             members = lookup(members, groups.toDF("community", "parent"), "community").selectExpr(
                 "node", "degree", "parent AS community"
             )
-        if gain < min_gain:
+        if gain <= min_gain * abs(modularity) + _NOISE:
             break
 
     if modularity < 0:
@@ -83,4 +91,4 @@ def _move(graph: DataFrame, assignment: DataFrame, total: float, seed: int) -> D
     gain = f"weight - degree / {total!r}D * (volume - if(option = community, degree, 0))"
     allowed = options.where(f"option = community OR {may_move}").withColumn("gain", F.expr(gain))
     best = top_per_group(allowed, ["node"], [F.desc("gain"), "option"], 1, "choice")
-    return best.selectExpr("node", "degree", "option AS community")
+    return best.selectExpr("node", "degree", "option AS community", "gain")

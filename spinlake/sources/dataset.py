@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spinlake import schemas
+from spinlake.sources.folders import Folder
 from spinlake.sources.topics import FolderTopic
 
 # The clock of queries that are not given one: the end of the lake, and the start of its last week, which is when
@@ -41,6 +42,8 @@ class Dataset:
 
     def topic(self) -> FolderTopic:
         """The same messages as a topic to stream from."""
+        if not Folder(self.spark, self.path("topic_messages")).exists():
+            raise FileNotFoundError(self.path("topic_messages"))
         # A streaming path must be a folder or a pattern; the pattern covers a single file as well.
         return FolderTopic(self.path("{topic_messages}"))
 

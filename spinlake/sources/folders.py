@@ -15,9 +15,13 @@ class Folder:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 

@@ -13,7 +13,7 @@ def list_objects(spark: SparkSession, folder: str, key_prefix: str) -> DataFrame
     No file is opened. A missing folder has no objects.
     """
     root = Folder(spark, folder)
-    if not root.holds("."):
+    if not root.exists():
         return spark.createDataFrame([], BUCKET_OBJECTS)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(

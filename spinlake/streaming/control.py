@@ -51,6 +51,9 @@ def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQue
 def append_parquet(rows: DataFrame, folder: str, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once. The folder's commit log hides unfinished batches."""
     spark = rows.sparkSession
+    names = Folder(spark, folder).names()
+    if "_spark_metadata" not in names and any(name.endswith(".parquet") for name in names):
+        raise CheckpointMismatch(f"{folder} has files that no stream wrote, and a commit log would hide them.")
     log_entries = Folder(spark, f"{folder}/_spark_metadata").names()
     require_matching_checkpoint(spark, checkpoint, folder, any(name[0].isdigit() for name in log_entries))
     return start(rows.writeStream.format("parquet").option("path", folder), checkpoint, pace)

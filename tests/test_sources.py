@@ -144,7 +144,7 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, awkward):
 
 def test_working_tables_last_as_long_as_their_block(spark):
     def exists(rows) -> bool:
-        return Folder(spark, rows.inputFiles()[0]).holds(".")
+        return Folder(spark, rows.inputFiles()[0]).exists()
 
     outside = materialize(spark.range(1))
     with working_tables():
