@@ -45,7 +45,7 @@ def session_rules(events: DataFrame, min_baskets: int = 3, one_in: int = 500) ->
         "label AS consequent",
         "shared AS baskets",
         "shared / given_baskets AS confidence",
-        f"shared / given_baskets * {total} / size AS lift",
+        f"shared / given_baskets / (size / {total}) AS lift",
     )
 
 

@@ -28,7 +28,7 @@ def tile(left: DataFrame, right: DataFrame, key: str, size: int) -> tuple[DataFr
     """Salt both sides of a many-to-many match, so that a big key becomes tiles of about ``size`` rows a side.
 
     Every left row meets every right row of its key in exactly one tile, named by ``key`` and the ``TILE`` columns.
-    Only big keys are replicated. Both inputs are read twice, so they should be cheap to compute.
+    Only big keys are replicated. Both inputs have distinct rows and are read twice, so they should be cheap.
     """
     sides = left.select(key, F.lit(True).alias("_left")).unionByName(right.select(key, F.lit(False).alias("_left")))
     grid = materialize(

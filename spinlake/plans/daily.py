@@ -15,7 +15,7 @@ from spinlake.sources.catalog import NAMESPACE, declare_recommendations
 from spinlake.sources.listing import list_objects
 from spinlake.sources.stored import StoredTable
 from spinlake.warehouse import marts
-from spinlake.workspace import concurrently
+from spinlake.workspace import concurrently, small_table
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class DailyRefresh:
                 observed, status = None, "skipped"
             log.info("Step %d, %s: %s (observed %s)", number, step.__name__, status, observed)
             report.append((number, step.__name__, observed, status))
-        return self.spark.createDataFrame(report, REPORT)
+        return small_table(self.spark, report, REPORT)
 
     def check_freshness(self) -> int:
         """The lake files written in the last 24 hours."""

@@ -1,5 +1,5 @@
 SELECT msg_offset + 1 AS first_missing, following - 1 AS last_missing, following - msg_offset - 1 AS lost,
-    msg_time AS time_before, time_after
+    msg_time AT TIME ZONE 'UTC' AS time_before, time_after AT TIME ZONE 'UTC' AS time_after
 FROM (
     SELECT msg_offset, msg_time, lead(msg_offset) OVER offsets AS following, lead(msg_time) OVER offsets AS time_after
     FROM topic_messages

@@ -13,7 +13,7 @@ from spinlake.operators.joins import lookup
 from spinlake.operators.vector_search import best_items
 from spinlake.recommend.matrix import Dictionaries
 from spinlake.sources.stored import StoredTable
-from spinlake.workspace import materialize
+from spinlake.workspace import materialize, small_table
 
 RANK = 10
 LIST_LENGTH = 10
@@ -42,7 +42,7 @@ def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, Dat
     spark = ratings.sparkSession
     cells = ratings.count()
     if not cells:
-        nothing = spark.createDataFrame([], "id int, features array<float>")
+        nothing = small_table(spark, [], "id int, features array<float>")
         return nothing, nothing
     blocks = min(spark.sparkContext.defaultParallelism, math.ceil(cells / _SMALLEST_BLOCK))
     als = ALS(

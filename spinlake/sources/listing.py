@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spinlake.schemas import BUCKET_OBJECTS
 from spinlake.sources.folders import Folder
+from spinlake.workspace import small_table
 
 
 def list_objects(spark: SparkSession, folder: str, key_prefix: str) -> DataFrame:
@@ -14,7 +15,7 @@ def list_objects(spark: SparkSession, folder: str, key_prefix: str) -> DataFrame
     """
     root = Folder(spark, folder)
     if not root.exists():
-        return spark.createDataFrame([], BUCKET_OBJECTS)
+        return small_table(spark, [], BUCKET_OBJECTS)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(
         F.concat(F.lit(key_prefix), F.substr("path", F.lit(len(root.uri()) + 1))).alias("object_key"),
