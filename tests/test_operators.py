@@ -1,6 +1,8 @@
 """The general operators against brute force, with sizes so small that every splitting path runs."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations, groupby, pairwise
 
@@ -8,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from spinlake.operators import kernels
@@ -91,6 +94,13 @@ def test_with_next_sees_across_slices(spark, rng, widths):
     assert bag(with_next(table, ["key"], ["t", "n"], ["t", "v"], widths)) == Counter(expected)
 
 
+def test_with_next_spreads_a_single_key_over_all_tasks(spark):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("id div 1000000 AS key", "id AS t")
+    per_task = with_next(rows, ["key"], ["t"], ["t"], [100]).groupBy(F.spark_partition_id()).agg(F.count("next_t"))
+    sizes = [size for _, size in tuples(per_task)]
+    assert sum(sizes) == 99_999 and max(sizes) < 30_000
+
+
 @pytest.mark.parametrize("width", [1, 10, 10_000])
 def test_amounts_go_to_the_label_in_force_however_many_slices_back(spark, rng, width):
     labels = [(rng.choice("ab"), rng.randrange(20, 200, 20), rng.choice("xyz"), 0) for _ in range(12)]
@@ -116,6 +126,13 @@ def test_runs_continue_across_slices(spark, rng, width):
     assert bag(runs(table, ["key"], "t", "state", "amount", width)) == Counter(expected)
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array([[1]]), 2).to_pylist())"
+    task = cloudpickle.dumps(kernels.min_hashes)
+    printed = subprocess.run([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path, capture_output=True).stdout
+    assert printed.decode().strip() == str(kernels.min_hashes(pa.array([[1]]), 2).to_pylist())
+
+
 def vector_table(spark, name: str, vectors: np.ndarray):
     return spark.createDataFrame(pd.DataFrame({name: range(len(vectors)), "vector": vectors.tolist()}))
 

@@ -163,3 +163,10 @@ def test_a_cluster_works_in_the_folder_it_names_and_never_in_a_temporary_one():
     assert shared_folder(session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError):
         shared_folder(session_on("yarn", None))
+
+
+def test_a_single_machine_gets_a_temporary_folder_if_it_names_none(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]", None)
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(next(tmp_path.iterdir())))
