@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ from spinlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
 
 _dispose_of: ContextVar[Callable[[Folder], None]] = ContextVar("dispose_of", default=Folder.remove_on_exit)
@@ -42,7 +44,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/spinlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer true sizes.
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path, compression=compression)
     _dispose_of.get()(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -75,6 +77,25 @@ def working_tables() -> Iterator[None]:
             folder.remove()
 
 
+def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``job`` materialize its result, and then remove the working tables and shuffle files that led to it."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with working_tables():
+            result = outside.run(materialize, job(*args, **kwargs))
+        release_shuffles(result.sparkSession)
+        return result
+
+    return run
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished jobs now. Left alone, it looks for them every half hour."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], threads: int = 4) -> list[Result]:
     """Run Spark actions side by side, so that one job's last tasks leave no cores idle, and return their results."""
     with ThreadPoolExecutor(threads) as pool:
