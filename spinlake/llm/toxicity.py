@@ -24,6 +24,9 @@ THRESHOLD = 0.3
 
 _HASH_BITS = 22
 
+# One text adds at most this much to an n-gram's count, so that a word repeated all over a page cannot make a feature.
+_MAX_COUNT_PER_TEXT = 6
+
 # Counts are given per this many characters. Texts count as somewhat longer, so that one word is not a whole page.
 _TYPICAL_LENGTH = 1500
 _LENGTH_PADDING = 300
@@ -39,7 +42,7 @@ class ToxicitySettings:
     lengths: tuple[int, ...] = (3, 4, 5, 6)
     max_examples: int = 20_000
     max_features: int = 2048
-    penalty: float = 30.0
+    penalty: float = 10.0
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> TextScorer:
@@ -83,7 +86,7 @@ def drop_toxic(docs: DataFrame, model: TextScorer, threshold: float = THRESHOLD)
 def log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the n-grams with the highest G statistic, and the ratio of each."""
     per_task = examples.repartition(TRAINING_TASKS).mapInArrow(
-        partial(_count_holders, settings.lengths), "gram long, clean int, toxic int"
+        partial(_count_by_label, settings.lengths), "gram long, clean int, toxic int"
     )
     counts = materialize(per_task.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     clean, toxic = counts.agg(F.sum("clean"), F.sum("toxic")).fillna(0).first()
@@ -97,14 +100,15 @@ def log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> tuple[n
     return table[0].to_numpy(), table[1].to_numpy()
 
 
-def _count_holders(lengths: tuple[int, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts each n-gram occurs."""
-    holders = np.zeros((1 << _HASH_BITS, 2), np.int32)
+def _count_by_label(lengths: tuple[int, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in clean and in toxic texts."""
+    totals = np.zeros((1 << _HASH_BITS, 2), np.int32)
     for batch in chunked(batches):
-        rows, grams, _ = _gram_counts(batch["text"].to_pylist(), lengths)
-        np.add.at(holders.ravel(), 2 * grams + batch["label"].to_numpy()[rows], np.int32(1))
-    seen = np.flatnonzero(holders[:, 0] | holders[:, 1])
-    yield pa.record_batch({"gram": seen, "clean": holders[seen, 0], "toxic": holders[seen, 1]})
+        rows, grams, counts = _gram_counts(batch["text"].to_pylist(), lengths)
+        cells = 2 * grams + batch["label"].to_numpy()[rows]
+        np.add.at(totals.ravel(), cells, counts.clip(max=_MAX_COUNT_PER_TEXT).astype(np.int32))
+    seen = np.flatnonzero(totals[:, 0] | totals[:, 1])
+    yield pa.record_batch({"gram": seen, "clean": totals[seen, 0], "toxic": totals[seen, 1]})
 
 
 def _scaled_grams(lengths: tuple[int, ...], grams: np.ndarray, ratios: np.ndarray, texts: list[str]) -> Features:
