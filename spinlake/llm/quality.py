@@ -24,6 +24,9 @@ from spinlake.workspace import materialize, working_tables
 
 THRESHOLD = 0.5
 
+# Texts count as this many words longer, so that the scorer stays near its prior on those that give it little to go by.
+_WORD_PADDING = 10
+
 
 class Labeller(NamedTuple):
     """Votes on a ``measure`` that rises with junk. It abstains between its bounds, and on texts of too few words."""
@@ -189,4 +192,4 @@ def _hashed_features(bits: int, texts: list[str]) -> Features:
     kinds = (words.hashes.view(np.int64), shapes, shapes << 8 | words.earlier(shapes, 1), repeats)
     hashes = mix(np.concatenate([values * len(kinds) + kind for kind, values in enumerate(kinds)]))
     rows, columns, counts = count_cells(np.tile(words.rows, len(kinds)), (hashes >> (64 - bits)).view(np.int64))
-    return Features(rows, columns, np.sqrt(counts / words.counts[rows]))
+    return Features(rows, columns, np.sqrt(counts / (words.counts[rows] + _WORD_PADDING)))
