@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.analytics import charts, sessions, sketches, traffic, users
 from spinlake.sources.dataset import Dataset
-from spinlake.sources.stored import StoredTable
+from spinlake.sources.served import ServedTable
 from spinlake.warehouse import staging
 from spinlake.workspace import new_folder
 
@@ -158,7 +158,7 @@ def artist_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketches merge over any other period too, without another look at the lake.
     """
-    summaries = StoredTable(spark, new_folder(spark, "reach"))
+    summaries = ServedTable(spark, new_folder(spark, "reach"))
     summaries.replace(sketches.daily_reach(staging.timed_listens(Dataset(spark, data_dir).events())))
     return sketches.weekly_reach(summaries.read())
 

@@ -33,6 +33,16 @@ class Folder:
         """Create an empty file inside, unless it is there."""
         self._system.createNewFile(self._new_path(self._path, name))
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to an unused path on the same file system."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri()} to {target.uri()}.")
+
+    def date_files(self, millis: int) -> None:
+        """Set the time of the last change of the files directly inside, where the file system allows that."""
+        for status in self._system.listStatus(self._path):
+            self._system.setTimes(status.getPath(), millis, -1)
+
     def remove(self) -> None:
         """Delete the folder. Only for folders that the running application created."""
         self._system.delete(self._path, True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinlake.functions.clock import hour_start
 from spinlake.functions.values import city_of, two_places
-from spinlake.sources.stored import StoredTable
+from spinlake.sources.served import ServedTable
 
 
 def artist_stats(fact: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ MARTS = {ARTISTS: artist_stats, HOURS: hourly_trends, LOCATIONS: location_stats,
 LISTEN_COUNTS = {ARTISTS: "play_count", HOURS: "total_listens", LOCATIONS: "total_plays", PLAY_COUNTS: "play_count"}
 
 
-def stored_mart(spark: SparkSession, output: str, name: str) -> StoredTable:
+def stored_mart(spark: SparkSession, output: str, name: str) -> ServedTable:
     """Where a mart is kept in an output folder."""
-    return StoredTable(spark, f"{output}/{name}")
+    return ServedTable(spark, f"{output}/{name}")
 
 
 def rebuild(name: str, fact: DataFrame, output: str) -> DataFrame:

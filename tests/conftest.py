@@ -41,16 +41,28 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
             spark.conf.set(key, value)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+@pytest.fixture(scope="session")
+def tiny() -> str:
+    """The smallest data folder, for comparisons with slow brute force."""
+    return data_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def typical() -> str:
     """A few hundred users over five weeks."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
     """A few thousand users, for tests of accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
