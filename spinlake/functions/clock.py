@@ -25,29 +25,34 @@ def millis_of(moment: datetime) -> int:
     return (zoned - _EPOCH) // timedelta(milliseconds=1)
 
 
-def parse_millis(text: Column) -> Column:
+def parse_millis(column: str) -> Column:
     """The number that 1 to 13 ASCII digits spell, and null for any other text."""
-    # A cast is several times cheaper than a pattern. It lets signs and blanks pass at the ends, but not between digits.
-    plausible = text.between("0", "9" * 13) & (F.octet_length(text) <= 13)
-    all_digits = F.concat(text, F.lit("0")).try_cast("bigint").isNotNull()
-    return F.when(plausible & all_digits, text.try_cast("bigint"))
-
-
-def parse_any_time(text: Column) -> Column:
-    """Epoch milliseconds, epoch seconds or ISO 8601 text as a timestamp in whole seconds, else null."""
-    is_epoch = F.octet_length(text).isin(9, 10, 13) & parse_millis(text).isNotNull()
-    epoch_seconds = F.substring(text, 1, 10).try_cast("bigint")
-    return F.timestamp_seconds(F.when(is_epoch, epoch_seconds).when(text.rlike(_ISO_TIME), _iso_seconds(text)))
+    return F.expr(millis_sql(column))
 
 
-def _iso_seconds(text: Column) -> Column:
-    def two_digits(position: int) -> Column:
-        return F.coalesce(F.substring(text, position, 2).try_cast("bigint"), F.lit(0))
-
-    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint") * 86_400
-    wall_clock = two_digits(12) * 3600 + two_digits(15) * 60 + two_digits(18)
-    sign = F.when(text.like("%+__:__"), 1).when(text.like("%-__:__"), -1).otherwise(0)
-    return midnight + wall_clock - sign * (two_digits(-5) * 3600 + two_digits(-2) * 60)
+def millis_sql(text: str) -> str:
+    """``parse_millis`` as SQL, for views in the catalog."""
+    # A cast is several times cheaper than a pattern. It lets signs and blanks pass at the ends, but not between digits.
+    plausible = f"{text} >= '0' AND {text} <= '{'9' * 13}' AND octet_length({text}) <= 13"
+    all_digits = f"try_cast(concat({text}, '0') AS bigint) IS NOT NULL"
+    return f"CASE WHEN {plausible} AND {all_digits} THEN try_cast({text} AS bigint) END"
+
+
+def any_time_sql(text: str) -> str:
+    """SQL for epoch milliseconds, epoch seconds or ISO 8601 text as a timestamp in whole seconds, else null."""
+
+    def two_digits(position: int) -> str:
+        return f"coalesce(try_cast(substring({text}, {position}, 2) AS bigint), 0)"
+
+    midnight = f"bigint(unix_date(try_cast(substring({text}, 1, 10) AS date))) * 86400"
+    wall_clock = f"{two_digits(12)} * 3600 + {two_digits(15)} * 60 + {two_digits(18)}"
+    sign = f"CASE WHEN {text} LIKE '%+__:__' THEN 1 WHEN {text} LIKE '%-__:__' THEN -1 ELSE 0 END"
+    return f"""timestamp_seconds(CASE
+        WHEN octet_length({text}) IN (9, 10, 13) AND {millis_sql(text)} IS NOT NULL
+            THEN try_cast(substring({text}, 1, 10) AS bigint)
+        WHEN {text} RLIKE r'{_ISO_TIME}'
+            THEN {midnight} + {wall_clock} - {sign} * ({two_digits(-5)} * 3600 + {two_digits(-2)} * 60)
+    END)"""
 
 
 def floor_to(value: Column | str, width: int) -> Column:

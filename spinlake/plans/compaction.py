@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinlake.functions.clock import parse_millis, utc_date
 from spinlake.schemas import EVENTS
 from spinlake.sources.dataset import read_events
-from spinlake.sources.stored import StoredTable
+from spinlake.sources.served import ServedTable, same_count
 from spinlake.warehouse import staging
 from spinlake.workspace import materialize
 
@@ -27,23 +27,18 @@ def compact_lake(spark: SparkSession, lake: str, target: str, file_rows: int = F
     """
     # A row's place in its file spreads even identical rows, and is the same when a lost task is run again.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    events = read_events(spark, lake).withColumns({"event_date": utc_date(parse_millis(F.col("ts"))), "place": place})
+    events = read_events(spark, lake).withColumns({"event_date": utc_date(parse_millis("ts")), "place": place})
     dates = materialize(events.groupBy(F.col("event_date").alias("date")).count())
     total = dates.agg(F.sum("count")).first()[0] or 0
 
-    def verify(copy: DataFrame) -> None:
-        copied = copy.count()
-        if copied != total:
-            raise RuntimeError(f"The copy in {target} has {copied} rows, but {lake} has {total}.")
-
     # Several tasks per core even out the files that happen to hash to the same one.
     tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(total / (_FILL * file_rows)))
     file_no = F.pmod("place", F.ceil(F.col("count") / (_FILL * file_rows)))
     # Thirteen digits of milliseconds span fewer than 116,000 dates, which bounds the broadcast.
     dealt = events.join(F.broadcast(dates), F.expr("event_date <=> date")).repartition(tasks, "event_date", file_no)
-    table = StoredTable(spark, target)
+    table = ServedTable(spark, target)
     rows = dealt.select(*EVENTS.names, "event_date")
-    table.replace(rows, verify, partitionBy="event_date", maxRecordsPerFile=file_rows)
+    table.replace(rows, same_count(total), partitionBy="event_date", maxRecordsPerFile=file_rows)
     return table.read()
 
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlake.plans.refresh import refresh_models
 from spinlake.quality import gates
 from spinlake.recommend.snapshot import snapshot_table, train_and_publish
 from spinlake.sources.catalog import NAMESPACE, declare_recommendations
 from spinlake.sources.listing import list_objects
-from spinlake.sources.stored import StoredTable
+from spinlake.sources.served import ServedTable
 from spinlake.warehouse import marts
 from spinlake.workspace import concurrently, small_table
 
@@ -41,7 +42,7 @@ class DailyRefresh:
     _relations: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @property
-    def snapshot(self) -> StoredTable:
+    def snapshot(self) -> ServedTable:
         """Where the recommendations are published."""
         return snapshot_table(self.spark, f"{self.output}/{gates.SNAPSHOT_PREFIX}")
 
@@ -80,8 +81,8 @@ class DailyRefresh:
 
     def build_models(self) -> int:
         """Publish the views and replace the marts; observes the listens."""
-        self._relations = refresh_models(self.spark, self.lake, self.output)
-        return self._relations["fct_listens"].count()
+        self._relations = refresh_models(self.spark, self.lake, self.output, namespace=self.namespace)
+        return self._relations[marts.HOURS].agg(F.sum(marts.LISTEN_COUNTS[marts.HOURS])).first()[0] or 0
 
     def check_models(self) -> int:
         """Log every model's row count and every mart's leading rows; observes the play-count mart's rows."""
@@ -96,8 +97,8 @@ class DailyRefresh:
         return train_and_publish(self._relations[marts.PLAY_COUNTS], self.snapshot)
 
     def check_recommendations(self) -> int:
-        """Point the declared table at the new snapshot, if that has a Parquet file; observes its users."""
-        (folder,) = self.snapshot.folders()
+        """Declare the table over the snapshot, if that has a Parquet file; observes its users."""
+        folder = self.snapshot.path
         files = list_objects(self.spark, folder, gates.SNAPSHOT_PREFIX)
         if files.where(gates.is_parquet_under(gates.SNAPSHOT_PREFIX)).isEmpty():
             return 0

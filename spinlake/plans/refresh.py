@@ -4,18 +4,36 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinlake.schemas import EVENTS
+from spinlake.sources.catalog import DECLARING, NAMESPACE, declare_files
 from spinlake.sources.dataset import read_events
 from spinlake.warehouse import marts, staging
 from spinlake.workspace import concurrently
 
 
-def refresh_models(spark: SparkSession, lake: str, output: str, keep_anonymous: bool = False) -> dict[str, DataFrame]:
+def refresh_models(
+    spark: SparkSession, lake: str, output: str, keep_anonymous: bool = False, namespace: str = NAMESPACE
+) -> dict[str, DataFrame]:
     """Publish the views over the events in ``lake``, replace the marts in ``output``, and return all six by name.
 
-    The lake is listed once, so the six agree even while ingest appends to it. Each mart scans just its own few
-    columns, which costs less than storing the fact for them to share.
+    All six are declared in the catalog's ``namespace``, where other sessions find them. For the rows returned the lake
+    is listed once, so they agree even while ingest appends to it. Each mart scans just its own few columns, which
+    costs less than storing the fact for them to share.
     """
     events = read_events(spark, lake)
     views = {name: staging.publish_view(name, events, keep_anonymous) for name in staging.VIEWS}
-    stored = concurrently(spark, [partial(marts.rebuild, name, views["fct_listens"], output) for name in marts.MARTS])
+
+    def declare_views() -> None:
+        with DECLARING:
+            files = declare_files(spark, "events_files", lake, EVENTS, namespace)
+            for name in staging.VIEWS:
+                statement = staging.view_sql(name, files, keep_anonymous)
+                spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {statement}")
+
+    def publish_mart(name: str) -> DataFrame:
+        stored = marts.rebuild(name, views["fct_listens"], output)
+        declare_files(spark, name, marts.stored_mart(spark, output, name).path, stored.schema, namespace)
+        return stored
+
+    *stored, _ = concurrently(spark, [*(partial(publish_mart, name) for name in marts.MARTS), declare_views], threads=5)
     return views | dict(zip(marts.MARTS, stored))

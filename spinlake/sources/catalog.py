@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,30 +17,46 @@ log = logging.getLogger(__name__)
 NAMESPACE = "listening"
 
 # Declaring takes several statements, which jobs in other threads must not interleave.
-_DECLARING = threading.Lock()
+DECLARING = threading.RLock()
 
 
-def declare_table(spark: SparkSession, name: str, path: str, schema: StructType, namespace: str) -> DataFrame:
-    """Declare ``namespace.name`` anew over Parquet files in place, and return what it shows.
+def new_namespace(purpose: str) -> str:
+    """An unused name, for drills that must not touch the tables that people read."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
 
-    ``name_files`` is the external table, and ``name`` the view of it in which no column is null.
-    """
+def declare_files(spark: SparkSession, name: str, path: str, schema: StructType, namespace: str) -> str:
+    """Declare the external table ``namespace.name`` anew over Parquet files in place, and return its full name."""
     if not (namespace.isidentifier() and name.isidentifier()):
         raise ValueError(f"{namespace}.{name} is not a plain table name.")
-    view, files = f"{namespace}.{name}", f"{namespace}.{name}_files"
-    with _DECLARING:
+    table = f"{namespace}.{name}"
+    with DECLARING:
         if not spark.catalog.databaseExists(namespace):
             home = Folder(spark, new_folder(spark, "namespace")).uri().replace("'", r"\'")
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{home}'")
-        if spark.catalog.tableExists(files):
-            if spark.catalog.getTable(files).tableType != "EXTERNAL":
-                raise ValueError(f"{files} is not an external table; dropping it would delete its data.")
-            spark.sql(f"DROP TABLE {files}")
-        spark.catalog.createTable(files, path=Folder(spark, path).uri(), source="parquet", schema=schema)
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table; dropping it would delete its data.")
+            spark.sql(f"DROP TABLE {table}")
+        spark.catalog.createTable(table, path=Folder(spark, path).uri(), source="parquet", schema=schema)
+    return table
+
+
+def declare_table(spark: SparkSession, name: str, path: str, schema: StructType, namespace: str) -> DataFrame:
+    """Declare ``name_files`` as an external table and ``name`` as the view of it without nulls; return the view."""
+    view = f"{namespace}.{name}"
+    with DECLARING:
+        files = declare_files(spark, f"{name}_files", path, schema, namespace)
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(default_sql, schema))} FROM {files}")
         return spark.table(view)
 
 
+def read_afresh(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view as its files are now. Left alone, a session keeps the list of files that it first saw."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def declare_events(spark: SparkSession, lake: str, namespace: str = NAMESPACE) -> DataFrame:
     """Declare the ``events`` table over a lake's data folder."""
     return declare_table(spark, "events", lake, EVENTS, namespace)

@@ -6,12 +6,32 @@ The functions take batch or streaming events and need only the columns that they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.functions.clock import SECOND_MS, floor_to, parse_any_time, parse_millis
-from spinlake.functions.values import with_defaults
+from spinlake.functions.clock import any_time_sql, millis_sql, parse_millis
+from spinlake.functions.values import default_sql, with_defaults
+from spinlake.schemas import EVENTS
 
 PLAY_PAGE = "NextSong"
 SESSION = ["user_id", "session_id"]
 
+# The hash of a listen's user, raw time and session. Replays share it, and so can different listens. hex gives capitals
+# without the Unicode case tables that upper would go through.
+EVENT_ID = "hex(unhex(md5(concat(user_id, ts, string(session_id)))))"
+
+# The select list of each view over the listens.
+VIEWS = {
+    "stg_events": [
+        f"{any_time_sql('ts')} AS event_time",
+        f"{any_time_sql('registration')} AS registered_at",
+        *"user_id session_id page auth level artist song length".split(),
+        *"first_name last_name gender location user_agent".split(),
+    ],
+    "fct_listens": [
+        f"{EVENT_ID} AS event_id",
+        f"timestamp_seconds({millis_sql('ts')} div 1000) AS event_time",
+        *"user_id session_id artist song length page location".split(),
+    ],
+}
+
 
 def has_user() -> Column:
     """Whether somebody is logged in."""
@@ -25,7 +45,7 @@ def is_play() -> Column:
 
 def with_time(events: DataFrame) -> DataFrame:
     """Add ``time_ms``, the client time in epoch milliseconds, which is null where ``ts`` is anything else."""
-    return events.withColumn("time_ms", parse_millis(F.col("ts")))
+    return events.withColumn("time_ms", parse_millis("ts"))
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -53,50 +73,22 @@ def session_events(events: DataFrame) -> DataFrame:
 
 def stg_events(events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     """Listens with the listener's profile, and with event and registration times in any common spelling parsed."""
-    return listens(events, keep_anonymous).select(
-        parse_any_time(F.col("ts")).alias("event_time"),
-        parse_any_time(F.col("registration")).alias("registered_at"),
-        "user_id",
-        "session_id",
-        "page",
-        "auth",
-        "level",
-        "artist",
-        "song",
-        "length",
-        "first_name",
-        "last_name",
-        "gender",
-        "location",
-        "user_agent",
-    )
-
-
-def event_id() -> Column:
-    """The hash of a listen's user, raw time and session. Replays share it, and so can different listens."""
-    # hex gives capitals without the Unicode case tables that upper would go through.
-    return F.hex(F.unhex(F.md5(F.concat("user_id", "ts", F.col("session_id").cast("string")))))
+    return listens(events, keep_anonymous).selectExpr(*VIEWS["stg_events"])
 
 
 def fct_listens(events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     """The fact on which the marts rest: one row per listen, with its id and its time in whole seconds."""
-    return with_time(listens(events, keep_anonymous)).select(
-        event_id().alias("event_id"),
-        F.timestamp_millis(floor_to("time_ms", SECOND_MS)).alias("event_time"),
-        "user_id",
-        "session_id",
-        "artist",
-        "song",
-        "length",
-        "page",
-        "location",
-    )
-
-
-VIEWS = {"stg_events": stg_events, "fct_listens": fct_listens}
+    return listens(events, keep_anonymous).selectExpr(*VIEWS["fct_listens"])
 
 
 def publish_view(name: str, events: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     """Publish one of ``VIEWS`` in the session, storing no rows, and return what it shows."""
-    VIEWS[name](events, keep_anonymous).createOrReplaceTempView(name)
+    listens(events, keep_anonymous).selectExpr(*VIEWS[name]).createOrReplaceTempView(name)
     return events.sparkSession.table(name)
+
+
+def view_sql(name: str, event_table: str, keep_anonymous: bool = False) -> str:
+    """One of ``VIEWS`` as a statement over a table of raw events, for the catalog to keep."""
+    condition = f"page = '{PLAY_PAGE}'" + ("" if keep_anonymous else " AND user_id != ''")
+    cleaned = f"SELECT {', '.join(map(default_sql, EVENTS))} FROM {event_table} WHERE {condition}"
+    return f"SELECT {', '.join(VIEWS[name])} FROM ({cleaned})"

@@ -34,6 +34,7 @@ def test_rebuilding_a_mart_leaves_no_earlier_rows(spark, tmp_path):
     expected = [("new", 1, 1, 0.12)]
     assert tuples(marts.stored_mart(spark, str(tmp_path), marts.ARTISTS).read()) == expected
     assert tuples(spark.table(marts.ARTISTS)) == expected
+    assert tuples(spark.read.parquet(f"{tmp_path}/{marts.ARTISTS}", recursiveFileLookup=True)) == expected
 
 
 @pytest.mark.parametrize(
