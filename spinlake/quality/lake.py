@@ -1,19 +1,14 @@
 """Audits of the lake: what its columns hold, how names are spelled, whether ids are unique, how files were written."""
 
-import unicodedata
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spinlake.functions.clock import DAY_MS, utc_date
-from spinlake.operators.joins import lookup
-from spinlake.operators.ranking import top_per_group
 from spinlake.operators.sequences import with_next
 from spinlake.warehouse import staging
-from spinlake.workspace import materialize
 
 SMALL_FILE_BYTES = 1 << 20
 
@@ -54,7 +49,7 @@ def shared_event_ids(events: DataFrame) -> DataFrame:
     finding = "CASE variants WHEN 1 THEN 'replay' WHEN listens THEN 'collision' ELSE 'both' END"
     return (
         variants.count()
-        .groupBy(staging.event_id().alias("event_id"))
+        .groupBy(F.expr(staging.EVENT_ID).alias("event_id"))
         .agg(F.sum("count").alias("listens"), F.count("*").alias("variants"))
         .where("listens > 1")
         .withColumn("finding", F.expr(finding))
@@ -64,20 +59,13 @@ def shared_event_ids(events: DataFrame) -> DataFrame:
 def spelling_variants(listens: DataFrame, columns: Sequence[str] = ("artist", "song", "location")) -> DataFrame:
     """Each ``spelling`` that differs from a more played one only in case, white space or Unicode form.
 
-    Spellings are counted first, so only distinct ones are folded to the form in which they are compared.
+    Spellings are counted first, so only distinct ones are compared, under Unicode's case-insensitive collation.
     """
-
-    @F.arrow_udf("string")
-    def folded(spellings: pa.Array) -> pa.Array:
-        composed = (unicodedata.normalize("NFC", spelling) for spelling in spellings.to_pylist())
-        return pa.array([" ".join(spelling.lower().split()) for spelling in composed], pa.string())
-
     counted = listens.unpivot([], list(columns), "field", "spelling").groupBy("field", "spelling")
-    spellings = materialize(counted.agg(F.count("*").alias("plays")).withColumn("form", folded("spelling")))
-    usual = top_per_group(spellings, ["field", "form"], [F.desc("plays"), "spelling"], 1, "place").selectExpr(
-        "field", "form", "spelling AS usual_spelling", "plays AS usual_plays"
-    )
-    return lookup(spellings, usual, ["field", "form"]).where("spelling != usual_spelling").drop("form")
+    form = F.collate(F.trim(F.regexp_replace("spelling", r"(?U)\s+", " ")), "UNICODE_CI")
+    alike = Window.partitionBy("field", form).orderBy(F.desc("plays"), "spelling")
+    usual = {f"usual_{name}": F.first(name).over(alike) for name in ("spelling", "plays")}
+    return counted.agg(F.count("*").alias("plays")).withColumns(usual).where("spelling != usual_spelling")
 
 
 def file_health(objects: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
