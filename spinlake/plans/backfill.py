@@ -3,9 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spinlake.plans.refresh import refresh_models
-from spinlake.sources.folders import Folder
 from spinlake.sources.topics import FolderTopic, feed_messages
 from spinlake.streaming.control import CATCH_UP
 from spinlake.streaming.ingest import Ingest
@@ -15,14 +15,14 @@ log = logging.getLogger(__name__)
 
 
 def backfill(lines: DataFrame, folder: str) -> DataFrame:
-    """Build a topic, a lake and marts in ``folder`` from one capture of producer output; return the top artists.
+    """Build a topic, a lake and marts in ``folder`` from a capture of producer output; return the top artists.
 
-    Run again with the same folder, it carries on where it stopped and lands nothing twice.
+    Run again with the same capture, it carries on where it stopped and lands nothing twice. Another capture is added.
     """
     spark = lines.sparkSession
     topic = FolderTopic(f"{folder}/topic")
-    if not Folder(spark, topic.path).holds("_SUCCESS"):
-        topic.publish(feed_messages(lines))
+    count, checksum = lines.agg(F.count("*"), F.sum(F.xxhash64("line_text").cast("decimal(38)"))).first()
+    topic.publish(feed_messages(lines), once_as=f"capture-{count}-{int(checksum or 0) % 2**64:016x}")
 
     ingest = Ingest(spark, topic, f"{folder}/lake", f"{folder}/checkpoint", preview=None)
     ingest.run(CATCH_UP)

@@ -1,22 +1,30 @@
 """Message topics. Both kinds stream rows of ``schemas.MESSAGES``, so no job knows which one it reads."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from spinlake.operators.ranking import number_rows
 from spinlake.schemas import MESSAGES
+from spinlake.sources.folders import Folder
+from spinlake.workspace import working_tables
 
 # Even without a cap a long backlog is taken in several batches, so that a failure repeats only one of them.
 UNCAPPED_BATCH_BYTES = 64 << 30
 
+# Kafka counts offsets per partition, so a message's offset here has its partition above this many bits.
+PARTITION_SHIFT = 48
+
 
 class Topic(Protocol):
     """Somewhere that messages are appended to and streamed from."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages."""
+        """Append the messages. The topic gives them offsets that follow on from its own."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the topic holds now."""
@@ -46,8 +54,9 @@ class KafkaTopic:
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
-        """Kafka records under this library's column names."""
-        return records.select("offset", "timestamp", "value").toDF(*MESSAGES.names)
+        """Kafka records under this library's column names, with offsets that are unique across partitions."""
+        offset = F.shiftleft(F.col("partition").cast("long"), PARTITION_SHIFT) + F.col("offset")
+        return records.select(offset, "timestamp", "value").toDF(*MESSAGES.names)
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select(F.col("msg_value").alias("value")).write.format("kafka")
@@ -67,28 +76,47 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet segments that stands in for a broker, for backfills and replays.
+    """A folder of Parquet files that stands in for a broker, for backfills and replays.
 
-    A segment holds at most ``segment_messages`` messages, and a batch is a whole number of segments.
+    It has one publisher at a time, which writes at most ``segment_messages`` to a file.
     """
 
     path: str
     segment_messages: int = 1_000_000
 
-    def publish(self, messages: DataFrame) -> None:
-        writer = messages.select(*MESSAGES.names).write.option("maxRecordsPerFile", self.segment_messages)
-        writer.mode("append").parquet(self.path)
+    @working_tables()
+    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
+        """Messages keep their order. Those published ``once_as`` a name are not published under it again."""
+        spark = messages.sparkSession
+        folder = Folder(spark, self.path)
+        if once_as and folder.holds(once_as):
+            return
+        highest = self.read(spark).agg(F.max("msg_offset")).first()[0] if folder.exists() else None
+        offset = F.col("number") + (0 if highest is None else highest + 1)
+        self.restore(number_rows(messages, ["msg_offset"], "number").withColumn("msg_offset", offset), once_as)
+
+    def restore(self, messages: DataFrame, name: str | None = None) -> None:
+        """Add messages under the offsets that they have, all of them or none."""
+        spark, unique = messages.sparkSession, uuid.uuid4().hex
+        staged = Folder(spark, f"{self.path}/_{unique}")
+        messages.select(*MESSAGES.names).write.option("maxRecordsPerFile", self.segment_messages).parquet(staged.uri())
+        staged.move_to(Folder(spark, f"{self.path}/{name or unique}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGES).parquet(self.path)
+        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, batch_cap: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGES).option("ignoreMissingFiles", "true")
-        if not batch_cap:
-            return reader.option("maxBytesPerTrigger", UNCAPPED_BATCH_BYTES).parquet(self.path)
-        if batch_cap < self.segment_messages:
-            raise ValueError(f"A batch cap of {batch_cap} is below one segment of {self.segment_messages}.")
-        return reader.option("maxFilesPerTrigger", batch_cap // self.segment_messages).parquet(self.path)
+        if batch_cap:
+            raise ValueError("A folder is streamed in whole files; streaming.segments.subscribe can keep a cap.")
+        return self._reader(spark).option("maxBytesPerTrigger", UNCAPPED_BATCH_BYTES).parquet(self.path)
+
+    def stream_file_by_file(self, spark: SparkSession) -> DataFrame:
+        """All messages, those of one file in each batch."""
+        return self._reader(spark).option("maxFilesPerTrigger", 1).parquet(self.path)
+
+    @staticmethod
+    def _reader(spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.schema(MESSAGES).options(ignoreMissingFiles=True, recursiveFileLookup=True)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Starting, guarding and ending streaming queries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,17 @@ def append_parquet(rows: DataFrame, folder: str, checkpoint: str, pace: Pace) ->
     return start(rows.writeStream.format("parquet").option("path", folder), checkpoint, pace)
 
 
+@contextmanager
+def all_or_none(queries: list[StreamingQuery]) -> Iterator[None]:
+    """Stop whatever is in the list by then, if the block that starts a job's further queries fails."""
+    try:
+        yield
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+
+
 def supervise(queries: Sequence[StreamingQuery], pace: Pace) -> None:
     """Wait for a job's queries, stop them all as soon as one fails, and raise its error.
 
@@ -77,11 +89,12 @@ def supervise(queries: Sequence[StreamingQuery], pace: Pace) -> None:
                 query.stop()
 
 
-def stop_after_first_batch(query: StreamingQuery) -> None:
-    """Stop a query once it has committed a batch or found nothing to do."""
+def stop_after_first_batch(query: StreamingQuery, *beside: StreamingQuery) -> None:
+    """Stop a query, and those beside it, once it has committed a batch or found nothing to do."""
     try:
         while query.lastProgress is None and not query.awaitTermination(POLL_SECONDS):
             if query.status["message"].startswith("Waiting"):
                 break
     finally:
-        query.stop()
+        for running in (query, *beside):
+            running.stop()

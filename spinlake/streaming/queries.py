@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spinlake.sources.dataset import Dataset
 from spinlake.sources.topics import FolderTopic, feed_messages
 from spinlake.streaming import activity, marts, recommendations
-from spinlake.streaming.control import CATCH_UP
-from spinlake.streaming.ingest import Ingest, replay_with_restart
+from spinlake.streaming.control import CATCH_UP, LIVE, Pace
+from spinlake.streaming.ingest import Ingest, batch_progress, replay_with_restart
 from spinlake.workspace import new_folder
 
 
@@ -24,7 +24,7 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Producers print their log into the same output, and that must stay off the topic.
     """
     topic = FolderTopic(new_folder(spark, "topic"))
-    topic.publish(feed_messages(Dataset(spark, data_dir).feed_lines()))
+    topic.restore(feed_messages(Dataset(spark, data_dir).feed_lines()))
     return topic.read(spark).selectExpr("msg_offset AS line_id", "string(msg_value) AS message")
 
 
@@ -47,6 +47,16 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.select("msg_offset", "ts", "user_id", "session_id", "page")
 
 
+def stream_backlog_drain(spark: SparkSession, data_dir: str, batch_cap: int = LIVE.batch_cap) -> DataFrame:
+    """The batches in which ingest works off a backlog under its cap, with what still waits after each.
+
+    It tells how long catching up after an outage takes, and how stale the lake is meanwhile.
+    """
+    job = Ingest(spark, Dataset(spark, data_dir).topic(), *_locations(spark, "lake"), None, keep_offsets=True)
+    job.run(Pace(batch_cap))
+    return batch_progress(job.landed())
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a validating ingest kept out of the lake, and why.
 
