@@ -22,6 +22,21 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*rows.toArrow().to_pydict().values()))
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the Parquet readers produced when ``result`` was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def bag(rows: DataFrame) -> Counter:
     """A result's rows in any order."""
     return Counter(tuples(rows))

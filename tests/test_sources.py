@@ -1,5 +1,6 @@
 """Stored tables, topics, listings, the catalog and the shared working folder."""
 
+import logging
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 
 from spinlake.schemas import MESSAGES
 from spinlake.session import object_store_settings
-from spinlake.sources import catalog
+from spinlake.sources import catalog, served
 from spinlake.sources.dataset import Dataset
 from spinlake.sources.folders import Folder
 from spinlake.sources.listing import list_objects
+from spinlake.sources.pruning import MAX_PUSHED_VALUES
+from spinlake.sources.served import ForeignFolder, ServedTable, same_count
 from spinlake.sources.stored import FOLD_EVERY, StoredTable
 from spinlake.sources.topics import FolderTopic, KafkaTopic
-from spinlake.workspace import concurrently, materialize, shared_folder, working_tables
-from tests.plain import bag, tuples
-from tests.samples import moment
+from spinlake.workspace import concurrently, keeps_only_result, materialize, shared_folder, working_tables
+from tests.plain import bag, rows_scanned, tuples
+from tests.samples import frame, message, moment
 
 PAIRS = "key string, value int"
 
@@ -57,14 +60,12 @@ def test_a_table_keeps_its_key(spark, table):
         StoredTable(spark, table.path, key=["value"])
 
 
-def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(pairs(spark, ("a", 1)))
     failing = pairs(spark, ("a", 2)).withColumn("value", F.raise_error(F.lit("lost")).cast("int"))
     for write in (table.replace, table.upsert):
         with pytest.raises(PySparkException):
             write(failing)
-    with pytest.raises(ValueError):
-        table.replace(pairs(spark, ("a", 3)), verify=Mock(side_effect=ValueError))
     assert tuples(table.read()) == [("a", 1)]
     table.upsert(pairs(spark, ("a", 4)))
     assert tuples(table.read()) == [("a", 4)]
@@ -86,6 +87,59 @@ def test_many_upserts_fold_and_a_writer_clears_only_its_own_folders(spark, table
     assert table.superseded() == [earlier_run] and Path(earlier_run).exists()
 
 
+def test_deleted_keys_stay_deleted_through_a_fold(spark, table):
+    table.replace(pairs(spark, ("a", 1), ("b", 2), ("c", 3)))
+    table.upsert(pairs(spark, ("b", 4)), delete=pairs(spark, ("a", 0), ("b", 0)).select("key"))
+    assert dict(tuples(StoredTable(spark, table.path).read())) == {"b": 4, "c": 3}
+    for value in range(FOLD_EVERY - 2):
+        table.upsert(pairs(spark, ("c", value)))
+    assert len(table.folders()) == 2 and dict(tuples(table.read())) == {"b": 4, "c": FOLD_EVERY - 3}
+
+
+def test_a_lookup_of_few_keys_reads_a_small_share_of_a_large_table(spark, table):
+    everything = spark.range(0, 1_000_000, 1, 2).selectExpr("string(id % 200000) AS key", "int(id) AS value")
+    table.upsert(everything)
+    for keys, most_read in [(["77"], 50_000), (["1", "99999", None], 100_000), (range(MAX_PUSHED_VALUES), 1_000_000)]:
+        found = table.read_matching(pairs(spark, *[(None if key is None else str(key), 0) for key in keys]))
+        assert len(found.collect()) == 5 * sum(key is not None for key in keys)
+        assert rows_scanned(found) <= most_read
+
+
+def test_every_run_leaves_a_served_folder_with_its_own_rows_only(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "served")
+    for run in range(3):
+        monkeypatch.setattr(served, "_RUN", f"run{run}")
+        table = ServedTable(spark, path)
+        for attempt in range(2):
+            table.replace(pairs(spark, (f"run {run}", attempt)))
+    for recursive in (False, True):
+        assert tuples(spark.read.parquet(path, recursiveFileLookup=recursive)) == [("run 2", 1)]
+    assert tuples(spark.read.parquet(*table.expired()).orderBy("key")) == [("run 0", 1), ("run 1", 1)]
+
+
+def test_a_failed_or_rejected_replacement_changes_nothing_and_a_rollback_works_once(spark, tmp_path, monkeypatch):
+    table = ServedTable(spark, str(tmp_path / "served"), undoable=True)
+    for version in range(3):
+        monkeypatch.setattr(served, "_RUN", f"run{version}")
+        table.replace(pairs(spark, ("a", version)))
+    with pytest.raises(PySparkException):
+        table.replace(pairs(spark, ("a", 3)).withColumn("value", F.raise_error(F.lit("lost")).cast("int")))
+    with pytest.raises(RuntimeError, match="has 1 rows"):
+        table.replace(pairs(spark, ("a", 4)), same_count(2))
+    assert tuples(table.read()) == [("a", 2)]
+    table.roll_back()
+    assert tuples(table.read()) == [("a", 1)]
+    with pytest.raises(FileNotFoundError):
+        table.roll_back()
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ForeignFolder):
+        ServedTable(spark, str(tmp_path)).replace(pairs(spark, ("a", 1)))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_kafka_is_read_from_the_start_past_lost_offsets_under_a_cap():
     assert KafkaTopic("broker:9092", "events").source_options(5000) == {
         "kafka.bootstrap.servers": "broker:9092",
@@ -98,9 +152,9 @@ def test_kafka_is_read_from_the_start_past_lost_offsets_under_a_cap():
 
 def test_kafka_records_become_messages(spark):
     columns = "value binary, partition int, offset long, timestamp timestamp"
-    records = spark.createDataFrame([(b"{}", 0, 9, moment(5))], columns)
+    records = spark.createDataFrame([(b"{}", partition, 9, moment(5)) for partition in (0, 1)], columns)
     messages = KafkaTopic.to_messages(records)
-    assert messages.schema == MESSAGES and tuples(messages) == [(9, moment(5), b"{}")]
+    assert messages.schema == MESSAGES and tuples(messages) == [(9, moment(5), b"{}"), (2**48 + 9, moment(5), b"{}")]
 
 
 def test_a_folder_topic_refuses_a_cap_that_it_cannot_keep(spark, tmp_path):
@@ -108,6 +162,13 @@ def test_a_folder_topic_refuses_a_cap_that_it_cannot_keep(spark, tmp_path):
         FolderTopic(str(tmp_path), segment_messages=100).stream(spark, batch_cap=99)
 
 
+def test_each_publication_numbers_its_messages_on_from_the_last(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for values in ([b"a", b"b"], [b"c", b"d"]):
+        topic.publish(frame(spark, [message(2**33, values[1]), message(0, values[0])], MESSAGES))
+    assert sorted(tuples(topic.read(spark).drop("msg_time"))) == [(0, b"a"), (1, b"b"), (2, b"c"), (3, b"d")]
+
+
 def test_an_object_store_uses_tls_unless_its_endpoint_is_plain_http():
     setting = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     assert object_store_settings("http://store.example")[setting] == "false"
@@ -124,12 +185,16 @@ def test_a_listing_has_keys_relative_to_its_folder(spark, tmp_path):
     assert list_objects(spark, str(tmp_path / "missing"), "data").isEmpty()
 
 
-def test_declaring_tables_twice_shows_the_same_rows_and_leaves_the_files(spark, awkward):
+def test_declaring_tables_twice_shows_the_same_rows_and_leaves_the_files(spark, awkward, caplog):
+    caplog.set_level(logging.INFO, "spinlake")
     data = Dataset(spark, awkward)
     paths = [data.path("lake_events"), data.path("rec_snapshot")]
     before = [Path(path).read_bytes() for path in paths]
     counts = [catalog.set_up_tables(spark, *paths, namespace="twice").count() for _ in range(2)]
     assert counts == [data.events().count()] * 2
+    _, reported, sample = caplog.records[-1].args
+    assert reported == counts[0]
+    assert [list(row.asDict()) for row in sample] == [["ts", "artist", "song", "first_name"]] * 5
     assert spark.table("twice.recommendations").where("artist IS NOT NULL").count() == data.recommendations().count()
     assert [Path(path).read_bytes() for path in paths] == before
 
@@ -153,6 +218,17 @@ def test_working_tables_last_as_long_as_their_block(spark):
     assert exists(outside) and not any(map(exists, inside))
 
 
+def test_a_job_can_keep_its_result_and_drop_its_steps(spark):
+    steps = []
+
+    @keeps_only_result
+    def job():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert job().count() == 2 and not Folder(spark, steps[0].inputFiles()[0]).exists()
+
+
 def session_on(master: str, configured: str | None) -> Mock:
     session = Mock(**{"conf.get.return_value": configured, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
