@@ -18,7 +18,12 @@ LAST_WEEK_START = LAKE_END - timedelta(days=7)
 
 def read_events(spark: SparkSession, lake: str) -> DataFrame:
     """The events in a lake's data folder. If a stream writes the folder, only committed files are read."""
-    return spark.read.schema(schemas.EVENTS).parquet(lake).select(*schemas.EVENTS.names)
+    return read_dated_events(spark, lake).select(*schemas.EVENTS.names)
+
+
+def read_dated_events(spark: SparkSession, lake: str) -> DataFrame:
+    """The same, with the ``event_date`` of a compacted lake, by which a reader can skip whole days."""
+    return spark.read.schema(schemas.EVENTS).parquet(lake)
 
 
 @dataclass(frozen=True)
@@ -59,6 +64,10 @@ class Dataset:
         """The published recommendation snapshot."""
         return self._read("rec_snapshot", schemas.RECOMMENDATIONS)
 
+    def previous_recommendations(self) -> DataFrame:
+        """The snapshot that the published one replaced."""
+        return self._read("rec_snapshot_prev", schemas.RECOMMENDATIONS)
+
     def user_factors(self) -> DataFrame:
         """The stored model's user vectors."""
         return self._read("user_factors", schemas.USER_FACTORS)
