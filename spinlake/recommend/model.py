@@ -1,6 +1,6 @@
 """The factor model: implicit-feedback ALS (Hu, Koren and Volinsky, ICDM 2008), its storage and its scoring."""
 
-import math
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,25 +12,30 @@ from spinlake.functions.vectors import is_vector, norm, scaled
 from spinlake.operators.joins import lookup
 from spinlake.operators.vector_search import best_items
 from spinlake.recommend.matrix import Dictionaries
-from spinlake.sources.stored import StoredTable
+from spinlake.sources.served import ServedTable
 from spinlake.workspace import materialize, small_table
 
+log = logging.getLogger(__name__)
+
 RANK = 10
 LIST_LENGTH = 10
 
-# ALS gets a block per core as long as its blocks stay between these numbers of ratings.
-_SMALLEST_BLOCK = 30_000
 _LARGEST_BLOCK = 5_000_000
 
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """``alpha`` is the confidence that each play adds."""
+    """``alpha`` is the confidence that each play adds.
+
+    Users and titles are each divided into ``blocks``, which are solved side by side; allow one for every few million
+    ratings. Like the ``seed`` it decides the starting vectors, so equal settings give equal models on any cluster.
+    """
 
     rank: int = RANK
     iterations: int = 10
     regularisation: float = 0.1
     alpha: float = 1.0
+    blocks: int = 4
     seed: int = 17
 
 
@@ -44,7 +49,9 @@ def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, Dat
     if not cells:
         nothing = small_table(spark, [], "id int, features array<float>")
         return nothing, nothing
-    blocks = min(spark.sparkContext.defaultParallelism, math.ceil(cells / _SMALLEST_BLOCK))
+    log.info("Fitting %d ratings with %s", cells, settings)
+    if cells > settings.blocks * _LARGEST_BLOCK:
+        log.warning("%d ratings need about %d blocks, not %d.", cells, cells // _LARGEST_BLOCK + 1, settings.blocks)
     als = ALS(
         implicitPrefs=True,
         rank=settings.rank,
@@ -54,7 +61,7 @@ def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, Dat
         seed=settings.seed,
         checkpointInterval=5,
     )
-    fitted = als.setNumBlocks(max(blocks, math.ceil(cells / _LARGEST_BLOCK))).fit(ratings)
+    fitted = als.setNumBlocks(settings.blocks).fit(ratings)
     return fitted.userFactors, fitted.itemFactors
 
 
@@ -110,14 +117,14 @@ class FactorModel:
         """Store a fitted model, replacing both its halves at once, and return the stored rows."""
         users = self.users.selectExpr("'user' AS kind", "user_id AS label", "plays", "features", "user_idx AS idx")
         songs = self.songs.selectExpr("'song' AS kind", "song AS label", "plays", "features", "song_idx AS idx")
-        table = StoredTable(users.sparkSession, path)
+        table = ServedTable(users.sparkSession, path)
         table.replace(users.unionByName(songs))
         return table.read()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         """The model that ``save`` stored."""
-        stored = StoredTable(spark, path).read()
+        stored = ServedTable(spark, path).read()
         sample = stored.select(F.size("features")).first()
         return cls(
             stored.where("kind = 'user'").selectExpr("idx AS user_idx", "label AS user_id", "plays", "features"),

@@ -1,31 +1,32 @@
 """The recommendation snapshot that the dashboard serves, and the jobs that publish it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinlake.operators.joins import tiled_join
+from spinlake.operators.joins import lookup
 from spinlake.operators.ranking import number_within
 from spinlake.recommend import matrix
 from spinlake.recommend.model import LIST_LENGTH, AlsSettings, FactorModel, Ratings
 from spinlake.schemas import RECOMMENDATIONS
-from spinlake.sources.stored import StoredTable
-from spinlake.workspace import concurrently, materialize, working_tables
+from spinlake.sources.served import ServedTable
+from spinlake.workspace import materialize, working_tables
 
 # The most titles of one user that are ranked in a single task.
 WINDOW_TITLES = 1000
 
+# A title's listeners are divided among one task for every so many of its artists.
+_ARTISTS_PER_SALT = 16
+
 
-def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
+def snapshot_table(spark: SparkSession, path: str) -> ServedTable:
     """The snapshot in the folder ``path``. Readers see the old lists until the new ones are complete."""
-    return StoredTable(spark, path, RECOMMENDATIONS)
+    return ServedTable(spark, path, RECOMMENDATIONS, undoable=True)
 
 
 @working_tables()
 def train_and_publish(
     play_counts: DataFrame,
-    snapshot: StoredTable,
+    snapshot: ServedTable,
     settings: AlsSettings = AlsSettings(),
     titles: int = LIST_LENGTH,
     all_artists: bool = True,
@@ -43,7 +44,7 @@ def train_and_publish(
 
 
 @working_tables()
-def republish_with_artists(scored: DataFrame, play_counts: DataFrame, snapshot: StoredTable) -> DataFrame:
+def republish_with_artists(scored: DataFrame, play_counts: DataFrame, snapshot: ServedTable) -> DataFrame:
     """Publish scored titles under the artists that active users play them by today, and return the new snapshot.
 
     A title that nobody plays any more stays, without an artist. Lists can be of any length.
@@ -56,14 +57,24 @@ def republish_with_artists(scored: DataFrame, play_counts: DataFrame, snapshot:
     return snapshot.read()
 
 
-def _publish(titles: DataFrame, artists: DataFrame, snapshot: StoredTable, longest_list: int) -> None:
+def _publish(titles: DataFrame, artists: DataFrame, snapshot: ServedTable, longest_list: int) -> None:
     """Replace the snapshot with each user's scored ``titles`` under all their ``artists``, ranked."""
-    sides = [titles.select("user_id", "song", "score"), artists.select("song", "artist")]
-    # A title can have both very many listeners and very many artists.
-    listed = tiled_join(*concurrently(snapshot.spark, [partial(materialize, side) for side in sides]), "song")
+    listed = _under_artists(titles.select("user_id", "song", "score"), materialize(artists.select("song", "artist")))
     order = [F.desc("score"), "song", "artist"]
     if longest_list <= WINDOW_TITLES:
         ranked = listed.withColumn("rec_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     else:
         ranked = number_within(listed, ["user_id"], order, "rec_rank")
     snapshot.replace(ranked.select(*RECOMMENDATIONS.names))
+
+
+def _under_artists(titles: DataFrame, artists: DataFrame) -> DataFrame:
+    """Adaptive execution splits a title with very many listeners, and the salt one that has many artists as well."""
+    tasks = titles.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salts = artists.groupBy("song").agg(F.expr(f"least(ceil(count(*) / {_ARTISTS_PER_SALT}), {tasks}) AS salts"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return lookup(side, salts.where("salts > 1"), "song", "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    listeners = salted(titles, "pmod(xxhash64(user_id), coalesce(salts, 1))")
+    return lookup(listeners, salted(artists, "explode(sequence(0, coalesce(salts, 1) - 1))"), ["song", "salt"])

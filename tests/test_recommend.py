@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from spinlake import workspace
 from spinlake.functions.clock import millis_of
 from spinlake.recommend import matrix, queries
 from spinlake.recommend.evaluation import Backtest
@@ -19,6 +21,7 @@ from spinlake.sources.dataset import LAST_WEEK_START, Dataset
 from spinlake.warehouse import staging
 from tests import plain
 from tests.plain import bag, grouped, tuples
+from tests.samples import frame, play
 
 CUTOFF_MS = millis_of(LAST_WEEK_START)
 PLAY_COUNTS = "user_id string, song string, artist string, play_count long"
@@ -55,6 +58,20 @@ def test_a_small_training_set_warns_and_two_tastes_are_told_apart(spark, tmp_pat
     assert bag(snapshot.read().select("user_id", "song", "artist")) == Counter(row[:3] for row in rows[:48])
 
 
+def test_training_stores_five_steps_and_its_lists_do_not_depend_on_the_cluster(spark, typical, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "new_folder", Mock(wraps=workspace.new_folder))
+    lists = []
+    for cores in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        snapshot = snapshot_table(session, str(tmp_path / "snapshot"))
+        train_and_publish(queries.active_user_plays(session, typical), snapshot, QUICK)
+        lists.append(bag(session.read.parquet(snapshot.path, recursiveFileLookup=True).drop("score")))
+    assert lists[0] == lists[1] and workspace.new_folder.call_count == 2 * 5
+
+
 def test_a_failure_in_training_leaves_the_old_snapshot(spark, tmp_path, awkward):
     snapshot, old = snapshot_table(spark, str(tmp_path)), Dataset(spark, awkward).recommendations()
     snapshot.replace(old)
@@ -139,6 +156,20 @@ def test_the_backtest_marks_hits_and_beats_the_most_heard_titles(spark, typical,
     assert f"model {hits / len(rows):.4f}, most listeners {baseline / len(rows):.4f}" in caplog.text
 
 
+def test_later_listens_do_not_reach_the_backtests_training(spark):
+    earlier = [play("1", CUTOFF_MS - 1, song="old")] * 3 + [play("2", CUTOFF_MS - 1, song="old")] * 2
+    later = [play(user, CUTOFF_MS, song=song) for user in "12" for song in ("old", "new")]
+    ratings = Backtest.split(staging.timed_listens(frame(spark, earlier + later)), LAST_WEEK_START).ratings
+    assert tuples(ratings.dictionaries.decode(ratings.cells).select("user_id", "song", "rating")) == [("1", "old", 3)]
+    assert ratings.dictionaries.songs.count() == 1
+
+
+def test_the_whole_tuning_grid_is_judged(spark, tiny):
+    trials = queries.als_tuning(spark, tiny).collect()
+    assert len({trial[:3] for trial in trials}) == 8 and max(trial.rank for trial in trials) == 50
+    assert [trial.ndcg_at_10 for trial in trials if trial.is_best] == [max(trial.ndcg_at_10 for trial in trials)] != [0]
+
+
 def test_tuning_prefers_a_sound_setting_to_a_crippled_one(spark, typical):
     backtest = Backtest.split(staging.timed_listens(Dataset(spark, typical).events()), LAST_WEEK_START)
     grid = [AlsSettings(rank=1, iterations=1), AlsSettings(rank=10, iterations=4)]
