@@ -5,35 +5,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlake.functions.clock import HOUR_MS, WEEK_MS, floor_to, millis_of, utc_date
+from spinlake.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, floor_to, millis_of, utc_date
 from spinlake.functions.values import share
 
-HISTORY_WEEKS = 4
+HALF_LIFE_WEEKS = 4
 
 
-def hourly_forecast(listens: DataFrame, cutoff: datetime, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def hourly_forecast(listens: DataFrame, cutoff: datetime, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """The forecast and the actual number of timed listens in each of the 168 hours from ``cutoff``.
 
-    An hour's forecast is its weekday's usual volume times the hour's usual share of a day. The volume is a median
-    over ``weeks``, so one outage or surge does not move it. Shares are pooled over working days and over weekends,
-    because a single weekday has too few samples. Days without any listen count as missing.
+    An hour's forecast is its weekday's usual volume times the hour's usual share of a day. Both are learnt from all
+    earlier days, each weighing half as much for every ``half_life_weeks`` of its age, so stray dates from wrong clocks
+    weigh nothing. The volume is a median, which one outage or surge does not move. Shares are pooled over working days
+    and over weekends, because a single weekday has too few samples. Days without any listen count as missing.
     """
     start = millis_of(cutoff)
     if start % HOUR_MS:
         raise ValueError("The cutoff must be on the hour.")
-    first, end = start - weeks * WEEK_MS, start + WEEK_MS
-    counted = listens.where(F.col("time_ms").between(first, end - 1)).groupBy(floor_to("time_ms", HOUR_MS).alias("id"))
+    counted = listens.where(F.col("time_ms") < start + WEEK_MS).groupBy(floor_to("time_ms", HOUR_MS).alias("id"))
     hours = (
-        listens.sparkSession.range(first, end, HOUR_MS, 1)
-        .join(counted.count(), "id", "left")
+        listens.sparkSession.range(start, start + WEEK_MS, HOUR_MS, 1)
+        .join(counted.count(), "id", "full")
         .fillna(0)
         .withColumns({"date": utc_date("id"), "hour": F.pmod(F.col("id") / HOUR_MS, F.lit(24))})
+        .withColumn("weight", F.pow(0.5, F.abs(start - floor_to("id", DAY_MS)) / (half_life_weeks * WEEK_MS)))
         .withColumn("past", F.when(F.col("id") < start, F.col("count")).otherwise(0))
         .withColumn("volume", F.nullif(F.sum("past").over(Window.partitionBy("date")), F.lit(0)))
     )
-    usual_volume = F.percentile("volume", 0.5).over(Window.partitionBy(F.weekday("date")))
+    votes = (F.col("weight") * 1e9).cast("long")
+    usual_volume = F.percentile("volume", 0.5, votes).over(Window.partitionBy(F.weekday("date")))
     like_hours = Window.partitionBy(F.weekday("date") >= 5, "hour")
-    usual_share = share(F.sum("past").over(like_hours), F.sum("volume").over(like_hours))
+    # Sums of decimals do not depend on the order of their terms.
+    sums = [F.sum(F.col(name) * votes.cast("decimal")).over(like_hours).cast("double") for name in ("past", "volume")]
+    usual_share = share(*sums)
     return (
         hours.withColumn("forecast_listens", F.coalesce(usual_volume, F.lit(0.0)) * usual_share)
         .where(F.col("id") >= start)
