@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinlake.operators.components import connected_components
 from spinlake.operators.joins import lookup
 from spinlake.operators.ranking import top_per_group
-from spinlake.operators.set_similarity import similar_sets
+from spinlake.operators.set_similarity import BandLayout, similar_sets
 from spinlake.operators.vector_search import nearest_neighbours
 from spinlake.recommend.model import taste_directions
 from spinlake.warehouse import staging
@@ -33,10 +33,12 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     )
 
 
-def similar_libraries(listens: DataFrame, threshold: float = 0.5, min_titles: int = 10) -> DataFrame:
-    """Pairs of users whose sets of titles overlap by ``threshold`` or more. About one pair in 200 can be missed."""
+def similar_libraries(
+    listens: DataFrame, threshold: float = 0.5, min_titles: int = 10, layout: BandLayout = BandLayout()
+) -> DataFrame:
+    """Pairs of users whose sets of titles overlap by ``threshold`` or more, but for a few that ``layout`` misses."""
     libraries = listens.where("song != ''").selectExpr("user_id AS owner", "song AS item")
-    return similar_sets(libraries, threshold, min_titles).toDF("user_a", "user_b", "jaccard")
+    return similar_sets(libraries, threshold, min_titles, layout).toDF("user_a", "user_b", "jaccard")
 
 
 def taste_neighbours(user_factors: DataFrame, k: int = 10) -> DataFrame:

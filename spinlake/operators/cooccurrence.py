@@ -4,19 +4,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, spread
 from spinlake.operators.kernels import among_last, tile_counts
-from spinlake.operators.ranking import number_rows
-from spinlake.workspace import concurrently
+from spinlake.operators.ranking import number_rows, top_per_group
+from spinlake.workspace import concurrently, materialize, small_table
 
 BLOCK_ITEMS = 1024
 TILE_MEMBERSHIPS = 500_000
 
+# A group with this many items has over two million pairs.
+HEAVY_ITEMS = 2048
+
 # An item travels as its index followed by this many bits, one for each of the largest groups.
-_MARK_BITS = 8
+_MARK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -25,12 +28,13 @@ class SharedGroups:
 
     ``memberships`` has distinct rows of ``group`` and ``label``. ``items`` has the labels that are in enough
     groups, with that number as ``size`` and a dense index ``item`` in descending order of size and label.
+    ``largest_groups`` has the first few groups by their number of labels, with that number.
     """
 
     memberships: DataFrame
     items: DataFrame
     minimum: int
-    largest_groups: list
+    largest_groups: list[tuple]
 
     @classmethod
     def of(cls, memberships: DataFrame, minimum: int) -> "SharedGroups":
@@ -41,35 +45,39 @@ class SharedGroups:
             memberships.sparkSession,
             [
                 lambda: number_rows(sizes, [F.desc("size"), F.desc("label")], "item"),
-                lambda: by_size.take(min(minimum - 1, _MARK_BITS)),
+                lambda: by_size.take(_MARK_BITS),
             ],
         )
-        return cls(memberships, items, minimum, [row.group for row in largest])
+        return cls(memberships, items, minimum, list(map(tuple, largest)))
 
     def pairs(
-        self, best: int | None = None, block_items: int = BLOCK_ITEMS, tile_memberships: int = TILE_MEMBERSHIPS
+        self,
+        best: int | None = None,
+        block_items: int = BLOCK_ITEMS,
+        tile_memberships: int = TILE_MEMBERSHIPS,
+        heavy_items: int = HEAVY_ITEMS,
     ) -> DataFrame:
         """The items ``a`` below ``b`` with their number of ``shared`` groups.
 
-        A caller that wants only each item's ``best`` partners, and prefers the higher index among those with the
-        same count, can say so. Tasks then leave out pairs that provably lose for both of their items.
+        A caller that wants only each item's ``best`` partners, and prefers the higher count and then the higher
+        index, can say so. Pairs that provably lose for both of their items may then be missing or counted short.
 
         This is a sparse matrix product in tiles of one block of items by another. A group sends each tile only its
         items in those two blocks, and a task returns only totals, so a group's pairs never become rows. A tile of
         very frequent items is split by group until its parts have about ``tile_memberships``.
 
-        The largest groups would cost the most and are left out of the product. There are fewer than ``minimum`` of
-        them, so each qualifying pair is still found through another group, and their share of its count is added
-        from a bit mask on the items.
+        The largest groups would cost the most and are left out of the product; their share of a count is added from a
+        bit mask on the items. While they are fewer than ``minimum``, each qualifying pair is still found through
+        another group. With ``best``, up to twelve groups of ``heavy_items`` are left out, and the pairs that only they
+        hold come from the masks.
         """
         minimum = self.minimum
-        segments = self._segments(block_items, tile_memberships)
-        tiles = (
-            segments.selectExpr("group", "block AS left_block", "codes AS left_codes")
-            .join(segments, "group")
-            .where("left_block < block OR left_block = block AND size(codes) > 1")
-            .selectExpr("left_block", "block", "parts", "pmod(xxhash64(group), parts) AS part", "left_codes", "codes")
-        )
+        set_aside = [
+            group
+            for place, (group, labels) in enumerate(self.largest_groups, start=1)
+            if place < minimum or (best and labels >= heavy_items)
+        ]
+        coded = self._coded_items(set_aside)
 
         def count_tile(tile: pa.Table) -> pa.Table:
             left, right, counts = tile_counts(tile["left_codes"], tile["codes"])
@@ -86,13 +94,38 @@ class SharedGroups:
             columns = {"a": left >> _MARK_BITS, "b": right >> _MARK_BITS, "count": counts, "in_largest": in_largest}
             return pa.table({name: values[keep] for name, values in columns.items()})
 
+        tiles = spread(self.tiles(set_aside, block_items, tile_memberships), "left_block", "block", "part")
+        counted = tiles.groupBy("left_block", "block", "part").applyInArrow(
+            count_tile, "a bigint, b bigint, count bigint, in_largest bigint"
+        )
+        if len(set_aside) >= minimum:
+            counted = counted.unionByName(self._best_by_mask(coded, best))
+        totals = counted.groupBy("a", "b").agg((F.sum("count") + F.max("in_largest")).alias("shared"))
+        return totals.where(F.col("shared") >= minimum)
+
+    def tiles(self, set_aside: list, block_items: int, tile_memberships: int) -> DataFrame:
+        """For each other group and each two of its blocks, the ``left_codes`` and ``codes`` of its items in them.
+
+        The rows of a ``left_block`` and a ``block`` are divided into ``parts`` by the measured size of both sides.
+        """
+        others = self.memberships.where(~F.col("group").isin(set_aside))
+        members = lookup(others, self._coded_items(set_aside), "label")
+        by_block = members.groupBy("group", F.expr(f"item div {block_items} AS block"))
+        segments = materialize(by_block.agg(F.collect_list("code").alias("codes"), F.count("*").alias("n")))
+
+        # A group's blocks meet by way of a list of their numbers, so no task ever pairs up a whole group.
+        blocks = segments.groupBy("group").agg(F.expr("collect_list((block AS left_block, n AS left_n)) AS blocks"))
+        halves = (
+            spread(lookup(segments, blocks, "group"), "group", "block")
+            .selectExpr("group", "block", "codes", "n", "inline(blocks)")
+            .where("left_block < block OR left_block = block AND n > 1")
+        )
+        sizes = halves.groupBy("left_block", "block").agg(F.expr(f"ceil(sum(n + left_n) / {tile_memberships}) parts"))
+        lefts = segments.selectExpr("group", "block AS left_block", "codes AS left_codes")
         return (
-            spread(tiles, "left_block", "block", "part")
-            .groupBy("left_block", "block", "part")
-            .applyInArrow(count_tile, "a bigint, b bigint, count bigint, in_largest bigint")
-            .groupBy("a", "b")
-            .agg((F.sum("count") + F.max("in_largest")).alias("shared"))
-            .where(F.col("shared") >= minimum)
+            lookup(lookup(halves, lefts, ["group", "left_block"]), sizes.where("parts > 1"), sizes.columns[:2], "left")
+            .fillna(1, "parts")
+            .selectExpr("left_block", "block", "parts", "pmod(xxhash64(group), parts) AS part", "left_codes", "codes")
         )
 
     def triples(self, pairs: DataFrame) -> DataFrame:
@@ -116,16 +149,30 @@ class SharedGroups:
             .where(F.col("shared") >= self.minimum)
         )
 
-    def _segments(self, block_items: int, tile_memberships: int) -> DataFrame:
-        """The ``codes`` of each ordinary group's items in each ``block``, and the ``parts`` of that block's tiles."""
-        bits = [F.when(F.col("group") == group, 1 << bit) for bit, group in enumerate(self.largest_groups)]
-        marked = self.memberships.withColumn("mark", F.coalesce(*bits, F.lit(0)))
-        marks = marked.where("mark > 0").groupBy("label").agg(F.sum("mark").alias("marks"))
-        coded = (
-            self.items.join(marks, "label", "left")
-            .withColumn("block", F.expr(f"item div {block_items}"))
-            .withColumn("parts", F.ceil(F.sum("size").over(Window.partitionBy("block")) / tile_memberships))
-            .selectExpr("label", "block", "parts", f"shiftleft(item, {_MARK_BITS}) + coalesce(marks, 0) AS code")
+    def _coded_items(self, set_aside: list) -> DataFrame:
+        """The items with the ``mask`` of the groups set aside that have them, and the ``code`` of index and mask."""
+        bits = [F.when(F.col("group") == group, 1 << bit) for bit, group in enumerate(set_aside)]
+        marked = self.memberships.where(F.col("group").isin(set_aside))
+        masks = marked.groupBy("label").agg(F.sum(F.coalesce(*bits, F.lit(0))).alias("mask"))
+        coded = self.items.join(masks, "label", "left").fillna(0, "mask")
+        return coded.selectExpr("label", "item", "mask", f"shiftleft(item, {_MARK_BITS}) + mask AS code")
+
+    def _best_by_mask(self, coded: DataFrame, best: int) -> DataFrame:
+        """The pairs that can win on the groups set aside alone.
+
+        Of the items that share the same number of those groups with a given one, only the last few by index can. They
+        are among the last few of their own masks, of which there are at most 4,096.
+        """
+        eligible = coded.where(F.bit_count("mask") >= self.minimum)
+        leaders = top_per_group(eligible, ["mask"], [F.desc("item")], best + 1, "place").select("item", "mask")
+        items, masks = (column.to_numpy() for column in leaders.toArrow().sort_by("item"))
+        contenders = []
+        for mask in np.unique(masks).tolist():
+            overlaps = np.bitwise_count(masks & mask)
+            for overlap in range(self.minimum, mask.bit_count() + 1):
+                contenders.append((mask, overlap, items[overlaps == overlap][-best - 1 :].tolist()))
+        by_mask = small_table(coded.sparkSession, contenders, "mask bigint, in_largest bigint, others array<bigint>")
+        paired = eligible.join(F.broadcast(by_mask), "mask").withColumn("other", F.explode("others"))
+        return paired.where("item != other").selectExpr(
+            "least(item, other) AS a", "greatest(item, other) AS b", "0L AS count", "in_largest"
         )
-        members = lookup(marked.where("mark = 0"), coded, "label")
-        return members.groupBy("group", "block", "parts").agg(F.collect_list("code").alias("codes"))

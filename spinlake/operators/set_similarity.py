@@ -1,6 +1,7 @@
 """Pairs of similar sets: MinHash bands propose them, and each proposal is then measured exactly."""
 
 import math
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,17 +19,23 @@ CROWD = 100
 _PART_ITEMS = 50_000
 
 
-def band_layout(sets: int, threshold: float, miss_chance: float) -> tuple[int, int]:
-    """The hashes per band and the bands with which a pair right at ``threshold`` is missed with ``miss_chance``.
+@dataclass(frozen=True)
+class BandLayout:
+    """Bands of ``hashes`` each, and enough of them that a pair right at the threshold is missed with ``miss_chance``.
 
-    More sets get longer bands, which keeps chance collisions from growing with the square of their number.
+    Longer bands propose fewer unlike pairs, but each further hash about doubles the bands at a threshold of one half.
     """
-    hashes = max(3, round(math.log10(max(sets, 1))))
-    return hashes, math.ceil(math.log(miss_chance) / math.log1p(-min(threshold**hashes, 0.999)))
+
+    hashes: int = 3
+    miss_chance: float = 0.05
+
+    def bands(self, threshold: float) -> int:
+        """How many bands that takes."""
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-min(threshold**self.hashes, 0.999)))
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int, miss_chance: float = 0.005, crowd: int = CROWD
+    members: DataFrame, threshold: float, min_size: int, layout: BandLayout = BandLayout(), crowd: int = CROWD
 ) -> DataFrame:
     """The owners ``a`` below ``b`` whose sets have a ``jaccard`` of at least ``threshold``.
 
@@ -38,8 +45,8 @@ def similar_sets(
     members = materialize(members.select("owner", "item").distinct())
     owners = materialize(_with_delegates(members, min_size))
     distinct_sets = owners.where("owner = delegate").select("owner", "size")
-    layout = band_layout(distinct_sets.count(), threshold, miss_chance)
-    proposals = propose_pairs(lookup(members, distinct_sets, "owner"), threshold, *layout, crowd)
+    searched = lookup(members, distinct_sets, "owner")
+    proposals = propose_pairs(searched, threshold, layout.hashes, layout.bands(threshold), crowd)
     measured = (
         lookup(proposals, members.toDF("a", "item"), "a")
         .join(members.toDF("b", "item"), ["b", "item"], "left_semi")
@@ -58,8 +65,8 @@ def propose_pairs(members: DataFrame, threshold: float, hashes: int, bands: int,
     divided by its sets' rarest items, which loses no similar pair.
     """
     keys = f"transform(sequence(0, {bands - 1}), n -> xxhash64(n, slice(signature, n * {hashes} + 1, {hashes})))"
-    signed = signatures(members, hashes * bands)
-    banded = materialize(signed.selectExpr(f"explode_outer({keys}) AS bucket", "owner", "size"))
+    signed = materialize(signatures(members, hashes * bands).selectExpr(f"{keys} AS buckets", "owner", "size"))
+    banded = signed.selectExpr("explode(buckets) AS bucket", "owner", "size")
     shared = materialize(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket"))
     buckets, crowded = shared.where(F.col("count") <= crowd).drop("count"), shared.where(F.col("count") > crowd)
     if not crowded.isEmpty():

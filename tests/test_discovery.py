@@ -7,16 +7,33 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from spinlake.discovery import queries, songs
 from spinlake.functions.clock import millis_of, parse_millis
+from spinlake.operators.cooccurrence import HEAVY_ITEMS
 from spinlake.sources.dataset import LAST_WEEK_START, Dataset
 from tests import plain
 from tests.plain import grouped, tuples
 from tests.samples import play, write_folder
 
 
+def test_similar_songs_are_exact_with_listeners_who_heard_nearly_everything(spark, tmp_path):
+    chance, titles = random.Random(3), range(HEAVY_ITEMS + 150)
+    libraries = [titles] * 5 + [chance.sample(titles, HEAVY_ITEMS) for _ in range(2)]
+    libraries += [chance.sample(range(60), 6) + chance.sample(titles, 3) for _ in range(80)]
+    heard = np.array([np.isin(titles, library) for library in libraries], float)
+    shared = heard.T @ heard
+    closeness = np.where(np.eye(len(titles)), -1, shared**2 / shared.diagonal())
+    expected = [
+        (f"{title:04}", rank, f"{other:04}", shared[title, other])
+        for title in titles
+        for rank, other in enumerate(np.argsort(-closeness[title], stable=True)[:10], start=1)
+    ]
+    events = [play(str(user), song=f"{title:04}") for user, library in enumerate(libraries) for title in library]
+    found = queries.similar_songs(spark, write_folder(tmp_path, lake_events=events))
+    assert sorted(tuples(found.drop("cosine"))) == expected
+
+
 def test_pagerank_equals_twenty_plain_iterations(spark, data_dir):
     sequences = plain.sequences(plain.listens(data_dir), "song")
     edges = Counter((a, b) for titles in sequences for a, b in pairwise(titles) if a != b)
@@ -95,7 +112,7 @@ def test_every_title_in_a_session_gets_a_unit_vector(spark, awkward):
 
 def test_embeddings_put_held_out_successors_closer_than_other_played_titles(spark, typical):
     cutoff = millis_of(LAST_WEEK_START)
-    learned = songs.embeddings(Dataset(spark, typical).events().where(parse_millis(F.col("ts")) < cutoff))
+    learned = songs.embeddings(Dataset(spark, typical).events().where(parse_millis("ts") < cutoff))
     vectors = {song: np.array(embedding) for song, _, embedding in tuples(learned)}
     later = plain.sequences([row for row in plain.listens(typical) if (row["time"] or 0) >= cutoff], "song")
     moves = [(a, b) for titles in later for a, b in pairwise(titles) if a != b and a in vectors and b in vectors]

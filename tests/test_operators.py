@@ -20,7 +20,7 @@ from spinlake.operators.cooccurrence import SharedGroups
 from spinlake.operators.joins import TILE, lookup, tile, tiled_join
 from spinlake.operators.ranking import number_rows, number_within, top_per_group
 from spinlake.operators.sequences import credit_to_latest, runs, with_next
-from spinlake.operators.set_similarity import band_layout, propose_pairs, signatures, similar_sets
+from spinlake.operators.set_similarity import BandLayout, propose_pairs, signatures, similar_sets
 from spinlake.operators.vector_search import best_items, nearest_neighbours
 from spinlake.operators.walks import pagerank, walk_with_restart
 from tests.plain import bag, grouped, modularity, tuples
@@ -208,6 +208,21 @@ def test_a_few_groups_with_every_item_do_not_flood_the_best_pairs(spark):
     assert sorted(pairs) == [(a, b, 4) for a in range(999) for b in (998, 999) if a < b]
 
 
+def test_heavy_groups_stay_out_of_the_product_so_pairs_grow_with_the_items(spark, monkeypatch):
+    product, tiles = SharedGroups.tiles, []
+    monkeypatch.setattr(SharedGroups, "tiles", lambda *arguments: tiles.append(product(*arguments)) or tiles[-1])
+    everything = spark.range(5 * 20_000).selectExpr("id % 5 AS group", "id div 5 AS label")
+    assert SharedGroups.of(everything, minimum=3).pairs(best=2).count() <= 3 * 20_000
+    assert tiles[0].isEmpty()
+
+
+def test_both_sides_of_every_tile_are_bounded(spark):
+    groups = [[*range(16), 16 + number % 160] for number in range(480)]
+    tiles = SharedGroups.of(members(spark, groups, "group int, label int"), 3).tiles([], 16, 200)
+    sizes = tiles.groupBy("left_block", "block", "part").agg(F.sum(F.size("left_codes") + F.size("codes")))
+    assert max(size for *_, size in tuples(sizes)) <= 3 * 200
+
+
 def test_similar_sets_reports_all_twins_and_only_true_pairs(spark, rng):
     bases = [set(rng.sample(range(400), 24)) for _ in range(15)]
     sets = [set(rng.sample(sorted(rng.choice(bases)), rng.randrange(8, 24))) for _ in range(120)] + [bases[0]] * 60
@@ -215,7 +230,8 @@ def test_similar_sets_reports_all_twins_and_only_true_pairs(spark, rng):
     eligible = [(owner, items) for owner, items in enumerate(sets) if len(items) >= 10]
     overlaps = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(eligible, 2)]
     expected = {pair for pair in overlaps if pair[2] >= 0.5}
-    found, found_in_crowds = (sorted(tuples(similar_sets(rows, 0.5, min_size=10, crowd=crowd))) for crowd in (1000, 2))
+    thorough = BandLayout(miss_chance=0.005)
+    found, found_in_crowds = (sorted(tuples(similar_sets(rows, 0.5, 10, thorough, crowd))) for crowd in (1000, 2))
     assert found == found_in_crowds
     assert len(set(found)) == len(found) >= 0.99 * len(expected)
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
@@ -234,10 +250,10 @@ def test_signatures_agree_as_often_as_sets_overlap_whether_signed_whole_or_in_pa
     assert whole == in_parts and np.mean(np.equal(whole[0][2], whole[1][2])) == pytest.approx(0.5, abs=0.04)
 
 
-@pytest.mark.parametrize("sets", [0, 3000, 10**5, 10**9])
-def test_band_layouts_keep_the_miss_chance(sets):
-    hashes, bands = band_layout(sets, 0.5, 0.005)
-    assert (1 - 0.5**hashes) ** bands <= 0.005
+@pytest.mark.parametrize("hashes", [3, 5, 9])
+def test_band_layouts_have_just_enough_bands_for_their_miss_chance(hashes):
+    bands = BandLayout(hashes, 0.05).bands(0.5)
+    assert (1 - 0.5**hashes) ** bands <= 0.05 < (1 - 0.5**hashes) ** (bands - 1)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
