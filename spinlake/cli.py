@@ -8,22 +8,23 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.functions.messages import decode_events
 from spinlake.plans.backfill import backfill
 from spinlake.plans.compaction import FILE_ROWS, compact_lake, partition_report
 from spinlake.plans.daily import RETRY_DELAY, DailyRefresh
+from spinlake.plans.queries import account_erasure
 from spinlake.plans.refresh import refresh_models
 from spinlake.plans.repair import MergedListens, RepairableHours
 from spinlake.quality.gates import SNAPSHOT_PREFIX, relation_counts
-from spinlake.quality.topic import sent_before
 from spinlake.recommend.matrix import training_plays
 from spinlake.recommend.model import AlsSettings, FactorModel, Ratings
+from spinlake.recommend.release import MAX_TURNOVER, release, roll_back, turnover
 from spinlake.recommend.snapshot import snapshot_table, train_and_publish
 from spinlake.registry import all_queries
+from spinlake.schemas import RECOMMENDATIONS
 from spinlake.session import build_session, local_settings, object_store_settings
-from spinlake.sources.catalog import NAMESPACE, set_up_tables
-from spinlake.sources.dataset import read_events
-from spinlake.sources.stored import StoredTable
+from spinlake.sources.catalog import NAMESPACE, declare_recommendations, set_up_tables
+from spinlake.sources.dataset import read_dated_events, read_events
+from spinlake.sources.served import ServedTable
 from spinlake.sources.topics import FolderTopic, KafkaTopic, Topic, feed_messages, read_feed
 from spinlake.streaming import activity, recommendations
 from spinlake.streaming import marts as live_marts
@@ -49,7 +50,7 @@ def _show(rows: DataFrame, options: Namespace) -> None:
 def _topic(options: Namespace) -> Topic:
     if options.kafka:
         return KafkaTopic(options.kafka, options.topic)
-    return FolderTopic(options.topic, options.segment_messages)
+    return FolderTopic(options.topic)
 
 
 def _pace(options: Namespace) -> Pace:
@@ -59,7 +60,7 @@ def _pace(options: Namespace) -> Pace:
 
 
 def _als_settings(options: Namespace) -> AlsSettings:
-    return AlsSettings(options.rank, options.iterations, options.regularisation, options.alpha)
+    return AlsSettings(options.rank, options.iterations, options.regularisation, options.alpha, options.blocks)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -99,26 +100,50 @@ def _declare(spark: SparkSession, options: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the four marts."""
-    _show(relation_counts(refresh_models(spark, options.events, options.output, options.keep_anonymous)), options)
+    """Rebuild the four marts, and declare them and both views in the catalog."""
+    relations = refresh_models(spark, options.events, options.output, options.keep_anonymous, options.namespace)
+    _show(relation_counts(relations), options)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the recommender on the play-count mart and publish its lists."""
-    play_counts, snapshot = StoredTable(spark, options.play_counts).read(), snapshot_table(spark, options.snapshot)
+    play_counts, snapshot = ServedTable(spark, options.play_counts).read(), snapshot_table(spark, options.snapshot)
     train_and_publish(play_counts, snapshot, _als_settings(options), all_artists=not options.main_artist_only)
+    declare_recommendations(spark, snapshot.path, options.namespace)
+
+
+def _release(spark: SparkSession, options: Namespace) -> int:
+    """Serve new recommendations. Exits with 1, and changes nothing, if they differ too much from those served."""
+    served = snapshot_table(spark, options.snapshot).read()
+    new = spark.read.schema(RECOMMENDATIONS).parquet(options.snapshot_files)
+    failed = turnover(served, new, options.max_turnover).where("NOT gate_passed")
+    if not failed.isEmpty():
+        _show(failed.orderBy("turnover", ascending=False), options)
+        return 1
+    release(new, options.snapshot)
+    return 0
+
+
+def _roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Serve again the recommendations that the last release or training replaced."""
+    roll_back(spark, options.snapshot)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Copy the tables that name users without the accounts that have cancelled."""
+    _show(account_erasure(spark, options.data, options.output), options)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Train the recommender on the play-count mart and store its factors."""
-    plays, _ = training_plays(StoredTable(spark, options.play_counts).read())
+    plays, _ = training_plays(ServedTable(spark, options.play_counts).read())
     FactorModel.fit(Ratings.of(plays), _als_settings(options)).save(options.model)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Store every user's best titles under an exported model."""
-    heard = StoredTable(spark, options.unheard_in).read() if options.unheard_in else None
-    lists = StoredTable(spark, options.output)
+    heard = ServedTable(spark, options.unheard_in).read() if options.unheard_in else None
+    lists = ServedTable(spark, options.output)
     lists.replace(FactorModel.load(spark, options.model).top_songs(heard=heard))
     _show(lists.read(), options)
 
@@ -152,10 +177,10 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Take messages that the lake lacks into an hourly mart, which the first run builds from the lake."""
-    hours, events = RepairableHours(spark, options.output), read_events(spark, options.events)
+    hours, events = RepairableHours(spark, options.output), read_dated_events(spark, options.events)
     if not hours.table.folders():
         hours.rebuild(events)
-    hours.repair(events, decode_events(_topic(options).read(spark).where(~sent_before(options.lake_end))))
+    hours.repair(events, _topic(options).read(spark), options.lake_end)
 
 
 def _page(spark: SparkSession, options: Namespace) -> None:
@@ -219,14 +244,14 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "topic" in locations:
             sub.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-            sub.add_argument("--segment-messages", type=int, default=LIVE.batch_cap, help="a topic folder's file size")
         if "checkpoint" in locations:
             sub.add_argument("--catch-up", action="store_true", help="end once the topic is worked through")
             sub.add_argument("--batch-cap", type=int, help=f"most messages per batch (live: {LIVE.batch_cap})")
             sub.add_argument("--interval", default=LIVE.interval, help="time between live batches")
         if "play-counts" in locations:
-            for setting, kind in {"rank": int, "iterations": int, "regularisation": float, "alpha": float}.items():
-                sub.add_argument(f"--{setting}", type=kind, default=getattr(AlsSettings, setting))
+            for setting in ("rank", "iterations", "regularisation", "alpha", "blocks"):
+                default = getattr(AlsSettings, setting)
+                sub.add_argument(f"--{setting}", type=type(default), default=default)
         return sub
 
     command("publish", _publish, "feed", "topic")
@@ -236,8 +261,14 @@ def _parser() -> argparse.ArgumentParser:
     command("declare", _declare, "events", "snapshot-files").add_argument("--namespace", default=NAMESPACE)
     refresh = command("refresh", _refresh, "events", "output")
     refresh.add_argument("--keep-anonymous", action="store_true", help="count plays without a user as one user")
+    refresh.add_argument("--namespace", default=NAMESPACE)
     train = command("train", _train, "play-counts", "snapshot")
+    train.add_argument("--namespace", default=NAMESPACE)
     train.add_argument("--main-artist-only", action="store_true", help="list each title once")
+    gated = command("release", _release, "snapshot-files", "snapshot")
+    gated.add_argument("--max-turnover", type=float, default=MAX_TURNOVER, help="the share of titles that may change")
+    command("roll-back", _roll_back, "snapshot")
+    command("erase", _erase, "data", "output")
     command("export", _export, "play-counts", "model")
     score = command("score", _score, "model", "output")
     score.add_argument("--unheard-in", metavar="PLAY_COUNTS", help="leave out the titles heard according to this mart")

@@ -4,16 +4,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.functions.messages import decode_events
 from spinlake.plans.backfill import backfill
 from spinlake.plans.compaction import compact_lake, partition_report
+from spinlake.plans.cycle import run_cycle
 from spinlake.plans.daily import DailyRefresh
+from spinlake.plans.erasure import cancelled_accounts, erase_accounts
 from spinlake.plans.refresh import refresh_models
 from spinlake.plans.repair import MergedListens, RepairableHours
 from spinlake.quality.gates import relation_counts
 from spinlake.quality.topic import sent_before
-from spinlake.sources.catalog import set_up_tables
-from spinlake.sources.dataset import LAKE_END, Dataset
+from spinlake.sources.catalog import new_namespace, set_up_tables
+from spinlake.sources.dataset import LAKE_END, Dataset, read_dated_events
 from spinlake.workspace import new_folder
 
 
@@ -81,7 +82,32 @@ def hourly_trends_repair(spark: SparkSession, data_dir: str, lake_end: datetime
     """
     data = Dataset(spark, data_dir)
     hours = RepairableHours(spark, new_folder(spark, "hours"))
-    events = data.events()
+    events = read_dated_events(spark, data.path("lake_events"))
     hours.rebuild(events)
-    hours.repair(events, decode_events(data.messages().where(~sent_before(lake_end))))
+    hours.repair(events, data.messages(), lake_end)
     return hours.table.read()
+
+
+def warehouse_cycle(spark: SparkSession, data_dir: str, lake_end: datetime = LAKE_END) -> DataFrame:
+    """What another session finds in the views and marts after new events land, and again after the rebuild.
+
+    It shows how far the marts lag behind the lake between two refreshes.
+    """
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "cycle")
+    new = data.messages().where(~sent_before(lake_end))
+    return run_cycle(data.events(), new, f"{folder}/lake", f"{folder}/marts", new_namespace("cycle"))
+
+
+def account_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What went and what is left when the tables that name users are copied without the cancelled accounts.
+
+    Every row is accounted for, as proof that nothing else was lost.
+    """
+    data = Dataset(spark, data_dir)
+    tables = {
+        "lake_events": data.events(),
+        "rec_snapshot": data.recommendations(),
+        "rec_snapshot_prev": data.previous_recommendations(),
+        "user_factors": data.user_factors(),
+    }
+    return erase_accounts(cancelled_accounts(tables["lake_events"]), tables, output or new_folder(spark, "erased"))

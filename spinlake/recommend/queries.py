@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlake.recommend import cold_start, evaluation, matrix, snapshot
+from spinlake.recommend import cold_start, evaluation, matrix, release, snapshot
+from spinlake.recommend.explain import because_you_played
 from spinlake.recommend.fold_in import FoldIn, title_plays
 from spinlake.recommend.model import FactorModel, Ratings
+from spinlake.sources.catalog import new_namespace
 from spinlake.sources.dataset import LAST_WEEK_START, Dataset
 from spinlake.warehouse import marts, staging
 from spinlake.workspace import materialize, new_folder
@@ -150,3 +152,31 @@ def als_tuning(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEEK_
     Run it before changing the rank, the regularisation or the confidence weight.
     """
     return evaluation.Backtest.split(staging.timed_listens(Dataset(spark, data_dir).events()), cutoff).compare()
+
+
+def recs_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommended title, the closest one that the user has played.
+
+    A list is easier to trust when each entry comes with its reason.
+    """
+    data = Dataset(spark, data_dir)
+    return because_you_played(data.recommendations(), title_plays(staging.listens(data.events())), data.song_factors())
+
+
+def recs_turnover(spark: SparkSession, data_dir: str, limit: float = release.MAX_TURNOVER) -> DataFrame:
+    """How much each user's list changed since the snapshot before, and whether that is acceptable overall.
+
+    Lists that change wholesale from one day to the next point to broken training.
+    """
+    data = Dataset(spark, data_dir)
+    return release.turnover(data.previous_recommendations(), data.recommendations(), limit)
+
+
+def recs_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's served list after a first release, a second one and a rollback.
+
+    It is a drill that shows readers to get exactly one snapshot at every stage.
+    """
+    data = Dataset(spark, data_dir)
+    places = new_folder(spark, "serving"), new_namespace("release")
+    return release.rehearse(data.previous_recommendations(), data.recommendations(), *places)

@@ -24,6 +24,7 @@ TABLES = {
     "feed_lines": schemas.FEED_LINES,
     "bucket_objects": schemas.BUCKET_OBJECTS,
     "rec_snapshot": schemas.RECOMMENDATIONS,
+    "rec_snapshot_prev": schemas.RECOMMENDATIONS,
     "user_factors": schemas.USER_FACTORS,
     "song_factors": schemas.SONG_FACTORS,
 }
@@ -163,6 +164,11 @@ def awkward_tables(seed: int, size: int = 2500) -> dict[str, list[dict]]:
         "feed_lines": [{"line_id": number, "line_text": text} for number, text in enumerate(lines)],
         "bucket_objects": objects,
         "rec_snapshot": snapshot,
+        "rec_snapshot_prev": [
+            row | {"user_id": row["user_id"].replace("stranger", "gone"), "song": snapshot[n - n % 3]["song"]}
+            for n, row in enumerate(snapshot)
+            if n % 7
+        ],
         "user_factors": factors("user", "user_id", users),
         "song_factors": factors("song", "song", songs),
     }

@@ -43,10 +43,11 @@ def test_from_producer_output_to_the_pages(run, feed):
     assert sorted((row[0], row[3]) for row in counts) == [("1", "3"), ("2", "1")]
 
 
-def test_the_recommender_commands_work_from_a_backfill(run, feed):
+def test_the_recommender_commands_work_from_a_backfill(spark, run, feed):
     assert run("backfill --feed @/feed.txt --output @") == [["Artist", "4", "2", "4.0"]]
     play_counts = "@/marts/mart_user_play_counts"
-    run(f"train --play-counts {play_counts} --snapshot @/snapshot --iterations 1")
+    run(f"train --play-counts {play_counts} --snapshot @/snapshot --iterations 1 --blocks 1 --namespace trained")
+    assert tuples(spark.newSession().table("trained.recommendations").select("user_id", "song")) == [("1", "Song")]
     run(f"export --play-counts {play_counts} --model @/model --iterations 1 --rank 2")
     assert [row[:3] for row in run("score --model @/model --output @/lists")] == [["1", "1", "Song"]]
     assert run(f"score --model @/model --output @/lists --unheard-in {play_counts}") == []
@@ -73,6 +74,19 @@ def test_the_maintenance_commands(spark, run, feed, tmp_path):
     assert tuples(StoredTable(spark, str(tmp_path / "hours")).read().drop("hour_timestamp")) == [(6, 3, 4)]
 
 
+def test_a_release_is_gated_and_can_be_taken_back(spark, run, tmp_path):
+    old, new = ([{"user_id": "1", "rec_rank": 1, "song": song, "score": 1.0}] for song in ("old", "new"))
+    write_folder(tmp_path, rec_snapshot_prev=old, rec_snapshot=new)
+    for command, exit_code, served in [
+        ("release --snapshot-files @/rec_snapshot_prev.parquet", 0, "old"),
+        ("release --snapshot-files @/rec_snapshot.parquet", 1, "old"),
+        ("release --snapshot-files @/rec_snapshot.parquet --max-turnover 1", 0, "new"),
+        ("roll-back", 0, "old"),
+    ]:
+        run(f"{command} --snapshot @/served", exit_code)
+        assert tuples(spark.read.parquet(str(tmp_path / "served")).select("song")) == [(served,)]
+
+
 def test_a_failed_check_gives_exit_code_one(run):
     report = run("daily --events @/missing --output @/output --retry-seconds 0", exit_code=1)
     assert report[0] == ["1", "check_freshness", "0", "failed"]

@@ -1,5 +1,6 @@
 """The multi-step jobs: gates, retries, reruns and what they leave on storage."""
 
+import logging
 import os
 from datetime import timedelta
 from pathlib import Path
@@ -12,16 +13,18 @@ from spinlake.functions.clock import DAY_MS, HOUR_MS
 from spinlake.plans import daily
 from spinlake.plans.backfill import backfill
 from spinlake.plans.compaction import compact_lake
+from spinlake.plans.cycle import run_cycle
 from spinlake.plans.daily import DailyRefresh
+from spinlake.plans.erasure import cancelled_accounts, erase_accounts
 from spinlake.plans.refresh import refresh_models
-from spinlake.plans.repair import MergedListens, RepairableHours
+from spinlake.plans.repair import MergedListens, RepairableHours, listens_in
 from spinlake.quality.gates import relation_counts
-from spinlake.schemas import EVENTS, FEED_LINES
-from spinlake.sources.dataset import LAKE_END, Dataset
+from spinlake.schemas import EVENTS, FEED_LINES, MESSAGES
+from spinlake.sources.dataset import LAKE_END, Dataset, read_dated_events, read_events
 from spinlake.warehouse import marts
 from tests.compare import differences
-from tests.plain import bag, tuples
-from tests.samples import frame, moment, play, write_table
+from tests.plain import bag, rows_scanned, tuples
+from tests.samples import END_MS, frame, message, moment, play, write_table
 
 
 def daily_job(spark, folder: Path, events: list[dict], age=timedelta(hours=24), **options) -> DailyRefresh:
@@ -45,9 +48,12 @@ def test_a_stale_or_empty_lake_stops_the_daily_job_before_any_write(spark, tmp_p
     assert not (tmp_path / "output").exists()
 
 
-def test_without_active_users_the_last_gate_fails(spark, tmp_path):
+def test_without_active_users_the_last_gate_fails_and_every_count_is_reported(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "spinlake")
     report = tuples(daily_job(spark, tmp_path, [play()] * 2).run().select("observed", "status"))
     assert report == [(1, "passed"), (2, "passed"), (2, "passed"), (1, "passed"), (0, "passed"), (0, "failed")]
+    assert "2 events straight from the files" in caplog.text
+    assert (caplog.text.count("Row(relation="), caplog.text.count("Row(sample_name=")) == (6, 4)
 
 
 def test_a_failed_step_alone_is_retried_after_five_minutes(spark, tmp_path, monkeypatch):
@@ -75,10 +81,25 @@ def test_a_second_refresh_changes_nothing(spark, awkward, tmp_path):
     assert first == second and len({listens for _, _, listens in second}) == 1
 
 
+def test_another_session_reads_all_six_relations_by_name(spark, awkward, tmp_path):
+    published = refresh_models(spark, Dataset(spark, awkward).path("lake_events"), str(tmp_path), namespace="shared")
+    reader = spark.newSession()
+    assert len(published) == 6
+    for name, rows in published.items():
+        assert not differences(reader.table(f"shared.{name}").toArrow(), rows.toArrow())
+
+
 def test_a_repeated_backfill_lands_nothing_twice(spark, awkward, tmp_path):
     first, second = (tuples(backfill(Dataset(spark, awkward).feed_lines(), str(tmp_path))) for _ in range(2))
     assert first == second and len(first) == 10
-    assert {path.name for path in (tmp_path / "marts").iterdir()} == set(marts.MARTS)
+    assert {path.name for path in (tmp_path / "marts").glob("[!_]*")} == set(marts.MARTS)
+
+
+def test_a_second_capture_is_added_to_a_backfill(spark, tmp_path):
+    for artist in ("first", "second"):
+        line = {"line_id": 0, "line_text": message(0, play(artist=artist))["msg_value"].decode()}
+        page = backfill(frame(spark, [line], FEED_LINES), str(tmp_path))
+    assert tuples(page.select("artist", "play_count")) == [("first", 1), ("second", 1)]
 
 
 def test_a_backfill_without_events_builds_no_marts(spark, tmp_path):
@@ -90,7 +111,8 @@ def test_compaction_copies_every_row_and_a_rerun_adds_none(spark, awkward, tmp_p
     data = Dataset(spark, awkward)
     for _ in range(2):
         copy = compact_lake(spark, data.path("lake_events"), str(tmp_path))
-    assert not differences(copy.drop("event_date").toArrow(), data.events().toArrow())
+    for rows in (copy, read_events(spark, str(tmp_path)), spark.read.parquet(str(tmp_path), recursiveFileLookup=True)):
+        assert not differences(rows.drop("event_date").toArrow(), data.events().toArrow())
 
 
 def test_compaction_writes_few_files_of_bounded_size_even_for_identical_rows(spark, tmp_path):
@@ -99,7 +121,7 @@ def test_compaction_writes_few_files_of_bounded_size_even_for_identical_rows(spa
     compact_lake(spark, str(tmp_path / "lake"), str(tmp_path / "copy"), file_rows=800)
     sizes = {
         folder.name.partition("=")[2]: [pq.read_metadata(file).num_rows for file in folder.glob("*.parquet")]
-        for folder in (tmp_path / "copy").glob("*/event_date=*")
+        for folder in (tmp_path / "copy").glob("event_date=*")
     }
     busy_date = sizes.pop("1970-01-01")
     assert sum(busy_date) == 2000 and len(busy_date) == 3 and max(busy_date) <= 800
@@ -124,11 +146,49 @@ def test_merging_in_parts_or_again_equals_one_merge(spark, awkward, tmp_path):
 def test_a_repair_writes_only_touched_hours_and_can_be_repeated(spark, tmp_path, compacted):
     write_table(tmp_path / "lake.parquet", [play("1", 0), play("2", 5), play("1", DAY_MS), play("1", ts="?")], EVENTS)
     lake = str(tmp_path / "lake.parquet")
-    old = compact_lake(spark, lake, str(tmp_path / "copy")) if compacted else spark.read.parquet(lake)
+    if compacted:
+        compact_lake(spark, lake, str(tmp_path / "copy"))
+    old = read_dated_events(spark, str(tmp_path / "copy") if compacted else lake)
     hours = RepairableHours(spark, str(tmp_path / "hours"))
     hours.rebuild(old)
+    late = [message(n, event, END_MS) for n, event in enumerate([play("1", 9), play("3", HOUR_MS), play("1", ts="")])]
     for _ in range(2):
-        hours.repair(old, frame(spark, [play("1", 9), play("3", HOUR_MS), play("1", ts="")]))
+        hours.repair(old, frame(spark, late, MESSAGES), LAKE_END)
     touched = {(moment(0), 3, 2, 1), (moment(HOUR_MS), 1, 1, 1), (None, 2, 1, 1)}
     assert set(tuples(spark.read.parquet(hours.table.folders()[-1]))) == touched
     assert bag(hours.table.read()) == dict.fromkeys(touched | {(moment(DAY_MS), 1, 1, 0)}, 1)
+
+    first_hour = listens_in(old, spark.sql("SELECT timestamp_millis(0) AS hour_timestamp"))
+    assert len(first_hour.collect()) == 2 and rows_scanned(first_hour) == (2 if compacted else 4)
+
+
+def test_repairs_add_up_until_their_messages_have_landed(spark, tmp_path):
+    lake = [play("1", 0)]
+    RepairableHours(spark, str(tmp_path)).rebuild(frame(spark, lake))
+
+    def repair(offset: int, lake_end_ms: int) -> list[tuple]:
+        hours = RepairableHours(spark, str(tmp_path))
+        late = frame(spark, [message(offset, play(str(offset), 0), sent=offset)], MESSAGES)
+        hours.repair(frame(spark, lake), late, moment(lake_end_ms))
+        return tuples(hours.table.read().drop("hour_timestamp"))
+
+    assert (repair(2, 0), repair(3, 0)) == ([(2, 2, 1)], [(3, 3, 2)])
+    lake.append(play("2", 0))
+    assert repair(4, 3) == [(4, 4, 2)]
+
+
+def test_a_repeated_cycle_lands_nothing_twice(spark, tmp_path):
+    events, messages = frame(spark, [play()]), frame(spark, [message(5, play("2", artist="Other"))], MESSAGES)
+    first, second = (run_cycle(events, messages, f"{tmp_path}/lake", f"{tmp_path}/marts", "cycle") for _ in range(2))
+    assert {("landed", "fct_listens", 2, 2, 0), ("landed", marts.ARTISTS, 1, 1, 1)} <= set(tuples(first))
+    assert {row[3:] for row in tuples(second)} == {(2, 0)}
+    assert spark.read.parquet(f"{tmp_path}/marts/{marts.ARTISTS}", recursiveFileLookup=True).count() == 2
+
+
+def test_erasure_removes_whole_accounts_and_a_rerun_leaves_no_earlier_copy(spark, tmp_path):
+    rows = [play("1"), play("2"), play("2"), play("2", page="cancel"), play(None), play("", page="Cancel")]
+    for cancellations in ([], [play("1", page="Cancel")] * 2):
+        events = frame(spark, rows + cancellations)
+        report = erase_accounts(cancelled_accounts(events), {"events": events}, str(tmp_path))
+    assert tuples(report) == [("events", 8, 3, 1, 5, 1)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 5
