@@ -34,10 +34,10 @@ def hourly_forecast(listens: DataFrame, cutoff: datetime, half_life_weeks: float
     )
     votes = (F.col("weight") * 1e9).cast("long")
     usual_volume = F.percentile("volume", 0.5, votes).over(Window.partitionBy(F.weekday("date")))
-    like_hours = Window.partitionBy(F.weekday("date") >= 5, "hour")
     # Sums of decimals do not depend on the order of their terms.
-    sums = [F.sum(F.col(name) * votes.cast("decimal")).over(like_hours).cast("double") for name in ("past", "volume")]
-    usual_share = share(*sums)
+    weighted, weekend = F.sum(F.col("past") * votes.cast("decimal")), F.weekday("date") >= 5
+    like_hours, like_days = Window.partitionBy(weekend, "hour"), Window.partitionBy(weekend)
+    usual_share = share(weighted.over(like_hours).cast("double"), weighted.over(like_days))
     return (
         hours.withColumn("forecast_listens", F.coalesce(usual_volume, F.lit(0.0)) * usual_share)
         .where(F.col("id") >= start)
