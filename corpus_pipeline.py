@@ -5,6 +5,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 as empty where null, null ids sort last, a repeated row survives deduplication once, and no documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.llm import recipe
@@ -13,6 +15,7 @@ from spinlake.llm.exact_copies import drop_exact_copies
 from spinlake.llm.near_copies import drop_near_copies
 from spinlake.llm.packing import pack
 from spinlake.llm.toxicity import drop_toxic
+from spinlake.session import build_session
 from spinlake.workspace import keeps_only_result
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
