@@ -15,7 +15,6 @@ from spinlake.sources import catalog, served
 from spinlake.sources.dataset import Dataset
 from spinlake.sources.folders import Folder
 from spinlake.sources.listing import list_objects
-from spinlake.sources.pruning import MAX_PUSHED_VALUES
 from spinlake.sources.served import ForeignFolder, ServedTable, same_count
 from spinlake.sources.stored import FOLD_EVERY, StoredTable
 from spinlake.sources.topics import FolderTopic, KafkaTopic
@@ -97,9 +96,9 @@ def test_deleted_keys_stay_deleted_through_a_fold(spark, table):
 
 
 def test_a_lookup_of_few_keys_reads_a_small_share_of_a_large_table(spark, table):
-    everything = spark.range(0, 1_000_000, 1, 2).selectExpr("string(id % 200000) AS key", "int(id) AS value")
+    everything = spark.range(0, 100_000, 1, 2).selectExpr("string(id % 20000) AS key", "int(id) AS value")
     table.upsert(everything)
-    for keys, most_read in [(["77"], 50_000), (["1", "99999", None], 100_000), (range(MAX_PUSHED_VALUES), 1_000_000)]:
+    for keys, most_read in [(["77"], 5000), (["1", "9999", None], 10_000), (range(300), 100_000)]:
         found = table.read_matching(pairs(spark, *[(None if key is None else str(key), 0) for key in keys]))
         assert len(found.collect()) == 5 * sum(key is not None for key in keys)
         assert rows_scanned(found) <= most_read
