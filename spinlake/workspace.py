@@ -28,14 +28,17 @@ _dispose_of: ContextVar[Callable[[Folder], None]] = ContextVar("dispose_of", def
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; that one gets a temporary folder.
+    Only a single-machine session may leave it unset; that one gets a temporary folder until the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spinlake-"))
+        folder = configured or tempfile.mkdtemp(prefix="spinlake-")
+        context.setCheckpointDir(folder)
+        if not configured:
+            Folder(spark, folder).remove_on_exit()
     return configured or context.getCheckpointDir()
 
 

@@ -18,7 +18,7 @@ from spinlake.recommend.evaluation import Backtest
 from spinlake.recommend.model import AlsSettings, FactorModel, Ratings
 from spinlake.recommend.snapshot import WINDOW_TITLES, republish_with_artists, snapshot_table, train_and_publish
 from spinlake.sources.dataset import LAST_WEEK_START, Dataset
-from spinlake.warehouse import staging
+from spinlake.warehouse import marts, staging
 from tests import plain
 from tests.plain import bag, grouped, tuples
 from tests.samples import frame, play
@@ -67,7 +67,7 @@ def test_training_stores_five_steps_and_its_lists_do_not_depend_on_the_cluster(s
         session.conf.set("spark.sql.shuffle.partitions", cores)
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
         snapshot = snapshot_table(session, str(tmp_path / "snapshot"))
-        train_and_publish(queries.active_user_plays(session, typical), snapshot, QUICK)
+        train_and_publish(marts.user_play_counts(staging.listens(Dataset(session, typical).events())), snapshot, QUICK)
         lists.append(bag(session.read.parquet(snapshot.path, recursiveFileLookup=True).drop("score")))
     assert lists[0] == lists[1] and workspace.new_folder.call_count == 2 * 5
 
@@ -160,7 +160,8 @@ def test_later_listens_do_not_reach_the_backtests_training(spark):
     earlier = [play("1", CUTOFF_MS - 1, song="old")] * 3 + [play("2", CUTOFF_MS - 1, song="old")] * 2
     later = [play(user, CUTOFF_MS, song=song) for user in "12" for song in ("old", "new")]
     ratings = Backtest.split(staging.timed_listens(frame(spark, earlier + later)), LAST_WEEK_START).ratings
-    assert tuples(ratings.dictionaries.decode(ratings.cells).select("user_id", "song", "rating")) == [("1", "old", 3)]
+    cells = ratings.dictionaries.decode(ratings.cells.toDF("user_idx", "song_idx", "rating"))
+    assert tuples(cells.select("user_id", "song", "rating")) == [("1", "old", 3)]
     assert ratings.dictionaries.songs.count() == 1
 
 
