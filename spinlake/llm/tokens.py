@@ -1,7 +1,11 @@
-"""Documents as pieces of token ids."""
+"""Documents as pieces of token ids.
+
+A tokenizer that works word by word in lower case gives a word the same ids wherever it stands. With such a one, each
+distinct word of a batch is tokenized only once, which is many times faster. Any other gets the whole texts.
+"""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -23,11 +27,12 @@ ID_TYPE = np.dtype("<u4")
 _VOCABULARY_BYTES = 48 << 20
 _PIECES_BYTES = 1 << 20
 
-# Many words go through the tokenizer in one call, with a word between them that texts hardly have.
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
+# Small Latin letters, which normalisation leaves alone, and words of them with any capitals and closing punctuation.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = f'^([A-ZÀ-ÖØ-Þ{_LETTERS}]+)([!"#$%&()*,.:;?]*)$'
+_WORDS_AT_ONCE = 4096
 
-_PROBE = "It's  two\nlines,\t1.5 Words . ünï 字"
+_PROBE = f"It's  two\nlines,\t1.5 (Words)?! . CamelCase#$%&* \"ÜNÏ\": 字 {_LETTERS};"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +60,7 @@ def _pieces(
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_words if _ignores_spacing(tokenizer) else _encode_whole
+    encode = _encode_by_words if _works_by_words(tokenizer) else _encode_whole
     for batch in chunked(batches, _VOCABULARY_BYTES):
         parts = list(chunks(batch["text"], _PIECES_BYTES))
         for rows, ids in zip(parts, encode(tokenizer, [batch["text"][rows] for rows in parts])):
@@ -75,26 +80,38 @@ def _pieces(
             )
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, so that a text's ids are those of its words."""
-    return np.array_equal(_encode(tokenizer, [_PROBE]).values, _encode(tokenizer, _PROBE.split()).values)
+def _works_by_words(tokenizer: Tokenizer) -> bool:
+    if not tokenizer.pre_tokenizer:
+        return False
+    probe = [pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])]
+    return all(map(np.array_equal, *_encode_by_words(tokenizer, probe), *_encode_whole(tokenizer, probe)))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ragged(ids: list[list[int]]) -> Ragged:
     return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64)))
 
 
 def _encode_whole(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[Ragged]:
-    return (_encode(tokenizer, texts.to_pylist()) for texts in parts)
+    for texts in parts:
+        yield _ragged([each.ids for each in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
 
 
 def _encode_by_words(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[Ragged]:
-    """Tokenizing each distinct word once is several times faster."""
+    def encode_words(words: pa.Array) -> Ragged:
+        # "Word", "word," and "word" have one stem.
+        parted = pc.replace_substring_regex(pc.utf8_lower(words), _PLAIN_WORD, r"\1 \2")
+        stems = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+        return next(_once_per_word([stems], partial(_encode_stems, tokenizer)))
+
+    return _once_per_word(parts, encode_words)
+
+
+def _once_per_word(parts: list[pa.Array], encode: Callable[[pa.Array], Ragged]) -> Iterator[Ragged]:
+    """The ids of each part's texts, from one call of ``encode`` on their distinct words."""
     words = pa.chunked_array([pc.ascii_split_whitespace(texts) for texts in parts])
     word_bounds = [part.offsets.to_numpy() for part in words.chunks]
     words = pc.list_flatten(words).dictionary_encode()
-    known = _encode_words(tokenizer, words.chunk(0).dictionary)
+    known = encode(words.chunk(0).dictionary)
     known_sizes = known.sizes()
     for part, bounds in zip(words.chunks, word_bounds, strict=True):
         entries = part.indices.to_numpy()
@@ -102,17 +119,19 @@ def _encode_by_words(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[Ra
         yield Ragged(known.values[ranges(known.bounds[entries], sizes)], bounds_of(sizes)[bounds])
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
-    separator = _encode(tokenizer, [_SEPARATOR]).values
-    values, sizes = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        joined = _encode(tokenizer, [f" {_SEPARATOR} ".join([*some, ""])]).values
-        ends = np.flatnonzero(joined == separator) if len(separator) == 1 else ()
-        if len(ends) == len(some):
-            ids = Ragged(np.delete(joined, ends), np.append(0, ends - np.arange(len(ends))))
-        else:
-            ids = _encode(tokenizer, some)
-        values.append(ids.values)
-        sizes.append(ids.sizes())
-    return Ragged(np.concatenate(values), bounds_of(np.concatenate(sizes)))
+def _encode_stems(tokenizer: Tokenizer, stems: pa.Array) -> Ragged:
+    """A run of small letters needs neither normalising nor splitting, and goes straight to the tokenizer's model."""
+    model = tokenizer.model
+    spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
+
+    def ids_of(stem: str) -> list[int]:
+        if stem.strip(_LETTERS):
+            return tokenizer.encode(stem, add_special_tokens=False).ids
+        return [token.id for token in model.tokenize(stem if stem.isascii() else stem.translate(spelling))]
+
+    portions = [
+        _ragged(list(map(ids_of, stems[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))))
+        for start in range(0, len(stems), _WORDS_AT_ONCE)
+    ]
+    sizes = np.concatenate([portion.sizes() for portion in portions])
+    return Ragged(np.concatenate([portion.values for portion in portions]), bounds_of(sizes))
