@@ -98,7 +98,7 @@ def test_deleted_keys_stay_deleted_through_a_fold(spark, table):
 def test_a_lookup_of_few_keys_reads_a_small_share_of_a_large_table(spark, table):
     everything = spark.range(0, 100_000, 1, 2).selectExpr("string(id % 20000) AS key", "int(id) AS value")
     table.upsert(everything)
-    for keys, most_read in [(["77"], 5000), (["1", "9999", None], 10_000), (range(300), 100_000)]:
+    for keys, most_read in [(["77"], 5000), (["1", "9999", None], 10_000), (range(7000, 7025), 10_000)]:
         found = table.read_matching(pairs(spark, *[(None if key is None else str(key), 0) for key in keys]))
         assert len(found.collect()) == 5 * sum(key is not None for key in keys)
         assert rows_scanned(found) <= most_read
