@@ -83,7 +83,9 @@ def _repeated_runs(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     runs = by_anchor.withColumn("key", digest).mapInArrow(partial(_index, settings), "key binary, start int, end int")
     if not pieces.where("crowded").isEmpty():
         crowded = materialize(distinct(pieces.where("crowded")).select(digest.alias("key"), "text", "copies"))
-        runs = runs.union(_repeated_runs(crowded, replace(settings, anchor_length=settings.min_length)))
+        windows = _repeated_runs(crowded, replace(settings, anchor_length=settings.min_length))
+        # Any two windows of a piece overlap, so its repeated ones make a single run.
+        runs = runs.union(windows.groupBy("key").agg(F.min("start"), F.max("end")))
 
     places = pieces.select("key", "first", digest.alias("piece"))
     found = lookup(places, runs.withColumnRenamed("key", "piece"), "piece")
