@@ -28,8 +28,8 @@ def defining_sql(query: Query) -> str | None:
 
     It is the file ``sql/NAME.sql`` beside the query, preceded by the relations from ``spinlake/sql`` that it reads.
     """
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (file := resources.files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     relations: dict[str, str] = {}
 
