@@ -57,7 +57,7 @@ def shared_event_ids(events: DataFrame) -> DataFrame:
 
 
 def spelling_variants(listens: DataFrame, columns: Sequence[str] = ("artist", "song", "location")) -> DataFrame:
-    """Each ``spelling`` that differs from a more played one only in case, white space or Unicode form.
+    """Each ``spelling`` that differs from a more played one only in case, white space, width or Unicode form.
 
     Spellings are counted first, so only distinct ones are compared, under Unicode's case-insensitive collation.
     """
