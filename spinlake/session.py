@@ -12,6 +12,9 @@ STARTUP = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run many similar plans. Their compiled code is reused only if it stays cached under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {
