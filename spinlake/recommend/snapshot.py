@@ -9,7 +9,7 @@ from spinlake.recommend import matrix
 from spinlake.recommend.model import LIST_LENGTH, AlsSettings, FactorModel, Ratings
 from spinlake.schemas import RECOMMENDATIONS
 from spinlake.sources.served import ServedTable
-from spinlake.workspace import materialize, working_tables
+from spinlake.workspace import concurrently, materialize, working_tables
 
 # The most titles of one user that are ranked in a single task.
 WINDOW_TITLES = 1000
@@ -37,9 +37,16 @@ def train_and_publish(
     ``all_artists`` it is listed under its main artist only. If anything fails, the old snapshot stays.
     """
     plays, rows = matrix.training_plays(play_counts)
-    best = FactorModel.fit(Ratings.of(plays), settings).top_songs(titles)
-    artists = matrix.song_artists(plays) if all_artists else matrix.main_artists(plays)
-    _publish(best.withColumn("score", F.col("score").cast("float")), artists, snapshot, titles)
+
+    def best_titles() -> DataFrame:
+        best = FactorModel.fit(Ratings.of(plays), settings).top_songs(titles)
+        return best.withColumn("score", F.col("score").cast("float"))
+
+    def artists() -> DataFrame:
+        pairs = matrix.song_artists(plays) if all_artists else matrix.main_artists(plays)
+        return materialize(pairs.select("song", "artist"))
+
+    _publish(*concurrently(plays.sparkSession, [best_titles, artists]), snapshot, titles)
     return rows
 
 
@@ -50,16 +57,17 @@ def republish_with_artists(scored: DataFrame, play_counts: DataFrame, snapshot:
     A title that nobody plays any more stays, without an artist. Lists can be of any length.
     """
     titles = scored.groupBy("user_id", "song").agg(F.max("score").alias("score"))
-    current = matrix.song_artists(matrix.active_plays(play_counts))
-    artists = scored.select("song").distinct().join(current, "song", "left")
-    (longest,) = scored.groupBy("user_id").count().agg(F.max("count")).first()
+    current = matrix.song_artists(matrix.active_plays(play_counts)).select("song", "artist")
+    pairs = scored.select("song").distinct().join(current, "song", "left")
+    longest_list = scored.groupBy("user_id").count().agg(F.max("count"))
+    artists, (longest,) = concurrently(scored.sparkSession, [lambda: materialize(pairs), longest_list.first])
     _publish(titles, artists, snapshot, longest or 0)
     return snapshot.read()
 
 
 def _publish(titles: DataFrame, artists: DataFrame, snapshot: ServedTable, longest_list: int) -> None:
-    """Replace the snapshot with each user's scored ``titles`` under all their ``artists``, ranked."""
-    listed = _under_artists(titles.select("user_id", "song", "score"), materialize(artists.select("song", "artist")))
+    """Replace the snapshot with each user's scored ``titles`` under all their stored ``artists``, ranked."""
+    listed = _under_artists(titles.select("user_id", "song", "score"), artists)
     order = [F.desc("score"), "song", "artist"]
     if longest_list <= WINDOW_TITLES:
         ranked = listed.withColumn("rec_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
