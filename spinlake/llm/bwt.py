@@ -49,8 +49,7 @@ class _Layout(NamedTuple):
     alphabet: int
     cap: int
     prefix_bits: int
-    block_bits: int
-    places: np.ndarray
+    block_rows: int
 
     def row_type(self) -> np.dtype:
         return np.min_scalar_type(self.alphabet << self.prefix_bits)
@@ -83,8 +82,7 @@ def longest_matches(strings: Ragged, cap: int, files: RoundFiles, block_bits: in
     text = np.insert(strings.values + np.uint16(1), strings.bounds, 0)
     longest_first = np.argsort(-strings.sizes(), kind="stable")
     sizes, ends = strings.sizes()[longest_first], strings.bounds[1:][longest_first] + longest_first + 1
-    places = np.arange(1 << block_bits, dtype=np.uint32)
-    layout = _Layout(int(text.max()) + 1, cap, cap.bit_length(), block_bits, places)
+    layout = _Layout(int(text.max()) + 1, cap, cap.bit_length(), 1 << block_bits)
 
     transform, prefixes = np.divmod(_build_table(text, ends, sizes, layout, files), 1 << layout.prefix_bits)
     matches = np.zeros(len(text), prefixes.dtype)
@@ -121,7 +119,7 @@ def _merged_blocks(
     old: pa.NativeFile, insertions: _Insertions, text: np.ndarray, length: int, layout: _Layout
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The next table block by block, each with the places of its new rows and their suffixes."""
-    block_rows, row_type, bits = len(layout.places), layout.row_type(), layout.prefix_bits
+    block_rows, row_type, bits = layout.block_rows, layout.row_type(), layout.prefix_bits
     for start in range(0, length, block_rows):
         new = slice(*insertions.rows.searchsorted((start, start + block_rows)))
         fresh, inserted = insertions.rows[new] - start, insertions.suffixes[new]
@@ -137,6 +135,38 @@ def _merged_blocks(
         yield block, fresh, inserted
 
 
+class _Runs:
+    """The runs of equal symbols in a block, numbered by symbol and then from the top. A new row is a run of its own.
+
+    The transform of similar strings has several times fewer runs than rows, so only the runs are sorted. Those of a
+    symbol begin at its entry in ``edges``, and ``rows_before`` counts the rows of all runs with smaller numbers.
+    """
+
+    def __init__(self, column: np.ndarray, fresh: np.ndarray, alphabet: int):
+        begins = np.ones(len(column) + 1, bool)
+        np.not_equal(column[1:], column[:-1], out=begins[1:-1])
+        begins[fresh] = begins[fresh + 1] = True
+        self._bounds = np.flatnonzero(begins)
+        symbols = column.take(self._bounds[:-1])
+        self._order = symbols.argsort(kind="stable")
+        self.edges = symbols.searchsorted(np.arange(alphabet + 1, dtype=column.dtype), sorter=self._order)
+        self.rows_before = bounds_of(np.diff(self._bounds).take(self._order))
+
+    def starts(self, numbers: np.ndarray) -> np.ndarray:
+        """The first rows of these runs."""
+        return self._bounds[self._order[numbers]]
+
+    def ends(self, numbers: np.ndarray) -> np.ndarray:
+        """The rows just below these runs."""
+        return self._bounds[self._order[numbers] + 1]
+
+    def starting_at(self, rows: np.ndarray) -> np.ndarray:
+        """The numbers of the runs that begin at these rows."""
+        numbers = np.empty(len(self._order), np.int32)
+        numbers[self._order] = np.arange(len(numbers), dtype=np.int32)
+        return numbers[self._bounds.searchsorted(rows)]
+
+
 class _Scan:
     """Works out the next round's insertions while a table passes by.
 
@@ -147,7 +177,6 @@ class _Scan:
 
     def __init__(self, layout: _Layout):
         self._layout = layout
-        self._lowest_keys = np.arange(layout.alphabet + 1, dtype=np.uint32) << layout.block_bits
         self._seen = np.zeros(layout.alphabet, np.int64)
         self._smallest_since = np.full(layout.alphabet, -1, np.int64)
         self._inserted: list[tuple[np.ndarray, ...]] = []
@@ -155,37 +184,32 @@ class _Scan:
 
     def read(self, block: np.ndarray, fresh: np.ndarray, inserted: np.ndarray) -> None:
         """Take in the next block, in which the suffixes ``inserted`` have the places ``fresh``."""
-        _, cap, prefix_bits, bits, places = self._layout
-        place_mask = len(places) - 1
-        # Sorted, these keys list the places of each symbol in turn.
-        keys = (block >> prefix_bits).astype(np.uint32)
-        keys <<= bits
-        keys |= places[: len(block)]
-        unfinished = keys[fresh] > place_mask
-        wanted, inserted = _sort_pairs(keys[fresh[unfinished]], inserted[unfinished])
-        keys.sort()
-        edges = keys.searchsorted(self._lowest_keys)
+        alphabet, cap, prefix_bits, _ = self._layout
+        column = (block >> prefix_bits).astype(np.min_scalar_type(alphabet))
+        runs = _Runs(column, fresh, alphabet)
+        edges = runs.edges
         present = np.flatnonzero(edges[1:-1] < edges[2:]) + 1
-        rank_at_zero = self._seen - edges[:-1]
+        rank_at_zero = self._seen - runs.rows_before[edges[:-1]]
 
-        at, symbols = keys.searchsorted(wanted.astype(np.uint32)), wanted >> bits
-        self._inserted.append((symbols, rank_at_zero[symbols] + at, inserted - 1))
+        unfinished = column[fresh] > 0
+        at, symbols = runs.starting_at(fresh[unfinished]), column[fresh[unfinished]]
+        self._inserted.append((symbols, rank_at_zero[symbols] + runs.rows_before[at], inserted[unfinished] - 1))
 
         # A symbol's first row in the block is renewed as well, in case its last row before the block was new.
-        at = np.concatenate([at, np.minimum(at + 1, len(keys) - 1), edges[present]])
-        own, above, last = (keys[rows].astype(np.int64) for rows in (at, at - 1, edges[present + 1] - 1))
-        symbols = own >> bits
+        at = np.concatenate([at, np.minimum(at + 1, edges[-1] - 1), edges[present]])
+        own = runs.starts(at)
+        symbols = column[own]
         is_first = at == edges[symbols]
-        starts = np.concatenate([np.where(is_first, 0, (above & place_mask) + 1), (last & place_mask) + 1, [0]])
-        stops = np.concatenate([(own & place_mask) + 1, np.full(len(present) + 1, len(block))])
+        starts = np.concatenate([np.where(is_first, 0, runs.ends(at - 1)), runs.ends(edges[present + 1] - 1), [0]])
+        stops = np.concatenate([own + 1, np.full(len(present) + 1, len(block))])
         prefixes = np.append(block & ((1 << prefix_bits) - 1), block.dtype.type(cap))
         smallest = _range_minima(prefixes, starts, stops)
         between = np.minimum(smallest[: len(at)], np.where(is_first, self._smallest_since[symbols], cap))
-        self._renewed.append((symbols, rank_at_zero[symbols] + at, np.minimum(between + 1, cap)))
+        self._renewed.append((symbols, rank_at_zero[symbols] + runs.rows_before[at], np.minimum(between + 1, cap)))
 
         np.minimum(self._smallest_since, smallest[-1], out=self._smallest_since)
         self._smallest_since[present] = smallest[len(at) : -1]
-        self._seen += edges[1:] - edges[:-1]
+        self._seen += np.diff(runs.rows_before[edges])
 
     def next_insertions(self) -> _Insertions:
         """The changes that the whole pass calls for. Rows count from the first suffix that is not empty."""

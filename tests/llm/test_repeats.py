@@ -49,6 +49,14 @@ def test_the_construction_finds_every_suffix_its_longest_match(tmp_path, block_b
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("highest", [253, 254, 255])
+def test_alphabets_on_either_side_of_one_byte_per_symbol(tmp_path, highest):
+    strings = [bytes([1, highest, highest, 2]), bytes([highest, highest, 2, 0])]
+    with bwt.round_files(tmp_path.as_uri()) as files:
+        found = bwt.longest_matches(utf8_bytes(pa.array(strings, pa.binary())), 200, files)
+    assert found.tolist() == [0, 3, 2, 1, 3, 2, 1, 0]
+
+
 @pytest.mark.parametrize("crowd", [2, 10_000], ids=["crowded anchors", "roomy anchors"])
 def test_dense_and_periodic_repeats_equal_brute_force(spark, crowd):
     chance = random.Random(crowd)
