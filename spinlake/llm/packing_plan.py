@@ -4,7 +4,7 @@ Sequences with the same layout are planned together, so time and size depend on
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -35,24 +35,23 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int) -> li
     # A piece that leaves no room for another large one has only one configuration, and needs no group.
     by_size = linear_groups({length: left[length] for length in large if length + large[-1] <= capacity}, groups)
     demand = {size: sum(count for _, count in members) for size, members in by_size.items()}
+    # Pieces whose rounded size finds no partner may still have one at their true length, so best fit places them.
     layouts = [
         layout
         for sizes, sequences in best_configurations(demand, capacity)
-        for layout in _substitute(sizes, sequences, by_size)
+        if len(sizes) > 1
+        for layout in substitute(sizes, sequences, left, capacity)
     ]
-    for layout in layouts:
-        for length, pieces in layout.parts:
-            left[length] -= pieces * layout.sequences
     return best_fit(layouts, +left, capacity)
 
 
-def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
+def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, list[tuple[int, int]]]:
     """Cut the pieces, longest first, into groups of equal count, and round each up to the longest of its group.
 
     Returns the true lengths and their counts by rounded size.
     """
     per_group = -(-sum(histogram.values()) // groups)
-    by_size: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
+    by_size: dict[int, list[tuple[int, int]]] = defaultdict(list)
     size = room = 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
@@ -106,6 +105,23 @@ def best_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[
     return configurations
 
 
+def substitute(sizes: list[int], sequences: int, left: Counter[int], capacity: int) -> list[Layout]:
+    """Fill the places of a configuration with true pieces, which are taken out of ``left``.
+
+    Rounding leaves slivers that few pieces are short enough to use, so each place takes the longest piece that still
+    leaves room for the later places. That strands no piece: the one it was meant for fits where the longer one was due.
+    """
+    layouts, reserved = [Layout((), sequences)], sum(sizes)
+    for size in sorted(sizes, reverse=True):
+        reserved -= size
+        layouts = [
+            Layout((*layout.parts, (length, 1)), count)
+            for layout in layouts
+            for length, count in _take_longest(left, capacity - reserved - layout.filled(), layout.sequences)
+        ]
+    return layouts
+
+
 def best_fit(layouts: list[Layout], histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Add the pieces, longest first, each to the fullest sequence that has room for it, or else to a new one."""
     by_room = sorted((capacity - layout.filled(), layout) for layout in layouts)
@@ -123,22 +139,12 @@ def best_fit(layouts: list[Layout], histogram: Mapping[int, int], capacity: int)
     return [layout for _, layout in by_room]
 
 
-def _substitute(sizes: list[int], sequences: int, by_size: Mapping[int, deque[tuple[int, int]]]) -> list[Layout]:
-    """Fill the places of a configuration with true lengths, which frees what the rounding had added."""
-    layouts = [Layout((), sequences)]
-    for size in sizes:
-        layouts = [
-            Layout((*layout.parts, (length, 1)), count)
-            for layout in layouts
-            for length, count in _take(by_size[size], layout.sequences)
-        ]
-    return layouts
-
-
-def _take(members: deque[tuple[int, int]], wanted: int) -> Iterator[tuple[int, int]]:
-    while wanted:
-        length, count = members.popleft()
-        if count > wanted:
-            members.appendleft((length, count - wanted))
-        yield length, min(count, wanted)
-        wanted -= min(count, wanted)
+def _take_longest(left: Counter[int], room: int, wanted: int) -> Iterator[tuple[int, int]]:
+    """Remove the ``wanted`` longest pieces that fit into ``room``, and give their counts by length."""
+    for length in range(room, 0, -1):
+        if taken := min(left[length], wanted):
+            left[length] -= taken
+            wanted -= taken
+            yield length, taken
+        if not wanted:
+            return

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from spinlake.llm import queries, recipe
 from spinlake.llm.packing import assemble, pack
-from spinlake.llm.packing_plan import best_fit, linear_groups, plan_layouts
+from spinlake.llm.packing_plan import Layout, best_fit, linear_groups, plan_layouts, substitute
 from spinlake.llm.tokens import ID_TYPE, token_pieces, tokenizer_file
 from spinlake.workspace import small_table
 from tests.llm.corpus import bag, frame, odd_documents, with_clashing_columns
@@ -65,6 +65,23 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_cannot():
     assert count_sequences(best_fit([], histogram, 100), histogram, 100) > 2300
 
 
+def test_a_place_takes_the_room_that_rounding_left_over():
+    left = Counter({52: 2, 47: 1, 38: 2})
+    layouts = substitute([40, 60], 2, left, 100)
+    assert layouts == [Layout(((52, 1), (47, 1)), 1), Layout(((52, 1), (38, 1)), 1)]
+    assert +left == {38: 1}
+
+
+@pytest.mark.parametrize("groups", [1, 3, 20])
+def test_every_piece_is_placed_once_however_coarse_the_groups(groups):
+    chance = random.Random(groups)
+    for _ in range(100):
+        lengths = chance.sample(range(1, 101), chance.randint(1, 30))
+        histogram = {length: chance.choice([1, 7, 500]) for length in lengths}
+        fewest = sum(length * count for length, count in histogram.items()) / 100
+        assert count_sequences(plan_layouts(histogram, 100, groups), histogram, 100) < 2 * fewest + 1
+
+
 def test_best_fit_on_counts_fills_like_best_fit_piece_by_piece():
     lengths = random.Random(0).choices(range(1, 65), k=700)
     fills = []
