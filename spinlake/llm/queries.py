@@ -76,10 +76,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in each document. Given the ``ledger`` folder of an earlier run, it scans only what is new."""
+    """The secrets in each document. Given the ``ledger`` folder of an earlier run, it scans only what is new.
+
+    The base rules report their whole matches, so an assignment's span starts at the name.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scanned = secret_ledger.SecretLedger(spark, ledger or new_folder(spark, "secret-ledger")).scan(docs)
     base_kinds = [rule.kind for rule in secret_ledger.BASE_RULES]
+    rules = [rule._replace(whole_match=rule.kind in base_kinds) for rule in secret_ledger.RULES]
+    scanned = secret_ledger.SecretLedger(spark, ledger or new_folder(spark, "secret-ledger"), rules).scan(docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, tiled_join
@@ -18,6 +18,13 @@ CROWD = 100
 # A set with more items than this is signed in parts, by several tasks.
 _PART_ITEMS = 50_000
 
+# A set's bitmap has at least this many bits per item, within these numbers of 64-bit words.
+_BITS_PER_ITEM = 4
+_FEWEST_WORDS, _MOST_WORDS = 2, 2048
+
+# The widest bitmap that is copied into each of its set's buckets.
+_CARRIED_WORDS = 16
+
 
 @dataclass(frozen=True)
 class BandLayout:
@@ -46,10 +53,12 @@ def similar_sets(
     owners = materialize(_with_delegates(members, min_size))
     distinct_sets = owners.where("owner = delegate").select("owner", "size")
     searched = lookup(members, distinct_sets, "owner")
-    proposals = propose_pairs(searched, threshold, layout.hashes, layout.bands(threshold), crowd)
+    proposals = materialize(propose_pairs(searched, threshold, layout.hashes, layout.bands(threshold), crowd))
+    involved = materialize(proposals.selectExpr("explode(array(a, b)) AS owner").distinct())
+    compared = lookup(members, involved, "owner")
     measured = (
-        lookup(proposals, members.toDF("a", "item"), "a")
-        .join(members.toDF("b", "item"), ["b", "item"], "left_semi")
+        lookup(proposals, compared.toDF("a", "item"), "a")
+        .join(compared.toDF("b", "item"), ["b", "item"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.expr("count(*) / (size_a + size_b - count(*)) AS jaccard"))
         .where(F.col("jaccard") >= threshold)
@@ -59,26 +68,71 @@ def similar_sets(
 
 
 def propose_pairs(members: DataFrame, threshold: float, hashes: int, bands: int, crowd: int = CROWD) -> DataFrame:
-    """The sets ``a`` and ``b`` that agree in a band and whose ``size_a`` and ``size_b`` allow the threshold.
+    """The sets ``a`` and ``b`` that agree in a band and whose ``size_a``, ``size_b`` and bitmaps allow the threshold.
 
     A few hit items can put a large share of all sets into one bucket. A bucket of more than ``crowd`` is therefore
-    divided by its sets' rarest items, which loses no similar pair.
+    divided by its sets' rarest items, which loses no similar pair. Chance meetings grow faster than the sets, so the
+    bitmaps rule them out in the task where they arise. Only pairs with a large set are shuffled before that test.
     """
     keys = f"transform(sequence(0, {bands - 1}), n -> xxhash64(n, slice(signature, n * {hashes} + 1, {hashes})))"
     signed = materialize(signatures(members, hashes * bands).selectExpr(f"{keys} AS buckets", "owner", "size"))
     banded = signed.selectExpr("explode(buckets) AS bucket", "owner", "size")
-    shared = materialize(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket"))
+    shared = materialize(_in_shared_buckets(banded))
     buckets, crowded = shared.where(F.col("count") <= crowd).drop("count"), shared.where(F.col("count") > crowd)
     if not crowded.isEmpty():
         rarest = _rarest_items(lookup(members, crowded.select("owner").distinct(), "owner"), threshold)
         divided = lookup(rarest, crowded, "owner").select(F.xxhash64("bucket", "item").alias("bucket"), "owner", "size")
-        buckets = buckets.unionByName(materialize(divided))
-    return (
-        tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), "bucket")
+        divided = materialize(divided)
+        buckets = buckets.unionByName(_in_shared_buckets(divided).drop("count"))
+
+    bitmaps = materialize(_bitmaps(members))
+    carrying = materialize(lookup(buckets, bitmaps.where(F.size("bits") <= _CARRIED_WORDS), "owner", "left"))
+    left, right = (carrying.toDF("bucket", side, f"size_{side}", f"bits_{side}") for side in "ab")
+    met = (
+        tiled_join(left, right, "bucket")
         .where(f"a < b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold!r}D")
-        .drop("bucket")
+        .where(F.isnull("bits_a") | F.isnull("bits_b") | _bitmaps_allow(threshold))
+        .drop("bucket", "bits_a", "bits_b")
         .distinct()
     )
+    mapped = lookup(lookup(met, bitmaps.toDF("a", "bits_a"), "a"), bitmaps.toDF("b", "bits_b"), "b")
+    return mapped.where(_bitmaps_allow(threshold)).drop("bits_a", "bits_b")
+
+
+def _in_shared_buckets(rows: DataFrame) -> DataFrame:
+    """The rows that are not alone in their ``bucket``, with its ``count``."""
+    return lookup(rows, rows.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """Each ``owner`` with the ``bits`` that its items hash to, in a power of two of words that grows with its size."""
+    wanted = f"pow(2, ceil(log2(size * {_BITS_PER_ITEM} / 64)))"
+    placed = members.selectExpr(
+        "owner",
+        f"int(least(greatest({wanted}, {_FEWEST_WORDS}), {_MOST_WORDS})) AS width",
+        "int(pmod(xxhash64(item), 64 * width)) AS place",
+    )
+    return (
+        placed.groupBy("owner", "width", F.expr("int(place div 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS bits"))
+        .groupBy("owner", "width")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+        .selectExpr("owner", "transform(sequence(0, width - 1), n -> coalesce(try_element_at(words, n), 0L)) AS bits")
+    )
+
+
+def _bitmaps_allow(threshold: float) -> Column:
+    """Whether a pair can reach the threshold, which is true of every pair that does.
+
+    Each bit of the larger set that the smaller one lacks stands for at least one item that they do not share.
+    """
+
+    def most_shared(large: str, small: str) -> str:
+        lacking = f"transform(bits_{large}, (word, n) -> bit_count(word & ~bits_{small}[n % size(bits_{small})]))"
+        return f"size_{large} - aggregate({lacking}, 0, (total, bits) -> total + bits)"
+
+    shared = F.expr(f"if(size_a >= size_b, {most_shared('a', 'b')}, {most_shared('b', 'a')})")
+    return shared * (1 + threshold + 1e-9) >= (F.col("size_a") + F.col("size_b")) * threshold
 
 
 def _rarest_items(members: DataFrame, threshold: float) -> DataFrame:

@@ -1,8 +1,9 @@
 """Compaction: ingest leaves a flat folder of small files; this copies it into date partitions of large ones."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.functions.clock import parse_millis, utc_date
@@ -10,7 +11,7 @@ from spinlake.schemas import EVENTS
 from spinlake.sources.dataset import read_events
 from spinlake.sources.served import ServedTable, same_count
 from spinlake.warehouse import staging
-from spinlake.workspace import materialize
+from spinlake.workspace import small_table
 
 # About 250 MB of Parquet.
 FILE_ROWS = 10_000_000
@@ -18,30 +19,50 @@ FILE_ROWS = 10_000_000
 # Rows are dealt to files by hash, so files are planned a little short of full to leave no small remainders.
 _FILL = 0.9
 
+# Quiet dates share a task up to this part of a full file.
+_SHARED_FILL = 0.1
+
 
 def compact_lake(spark: SparkSession, lake: str, target: str, file_rows: int = FILE_ROWS) -> DataFrame:
     """Replace the table in ``target`` with all of ``lake``, partitioned by ``event_date``, and return the copy.
 
     Each date gets as many files of at most ``file_rows`` rows as it needs, written side by side, so a busy date
-    takes no longer than a quiet one. The copy is published only if it has as many rows as the source.
+    takes no longer than a quiet one. A large file has a task to itself. The copy is published only if it has as many
+    rows as the source.
     """
     # A row's place in its file spreads even identical rows, and is the same when a lost task is run again.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     events = read_events(spark, lake).withColumns({"event_date": utc_date(parse_millis("ts")), "place": place})
-    dates = materialize(events.groupBy(F.col("event_date").alias("date")).count())
-    total = dates.agg(F.sum("count")).first()[0] or 0
-
-    # Several tasks per core even out the files that happen to hash to the same one.
-    tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(total / (_FILL * file_rows)))
-    file_no = F.pmod("place", F.ceil(F.col("count") / (_FILL * file_rows)))
-    # Thirteen digits of milliseconds span fewer than 116,000 dates, which bounds the broadcast.
-    dealt = events.join(F.broadcast(dates), F.expr("event_date <=> date")).repartition(tasks, "event_date", file_no)
+    # Thirteen digits of milliseconds span fewer than 116,000 dates, which bounds these counts and the broadcast.
+    dates = events.groupBy("event_date").count().collect()
+    total = sum(count for _, count in dates)
+
+    shared_rows = min(_SHARED_FILL * file_rows, total / (4 * spark.sparkContext.defaultParallelism))
+    assigned, tasks = _assign_tasks(dates, _FILL * file_rows, shared_rows)
+    plan = small_table(spark, assigned, "date date, first_task int, files int")
+    task = F.expr("int(first_task + pmod(place, files))")
+    dealt = events.join(F.broadcast(plan), F.expr("event_date <=> date")).repartitionById(max(tasks, 1), task)
     table = ServedTable(spark, target)
     rows = dealt.select(*EVENTS.names, "event_date")
     table.replace(rows, same_count(total), partitionBy="event_date", maxRecordsPerFile=file_rows)
     return table.read()
 
 
+def _assign_tasks(dates: Sequence[Row], file_rows: float, shared_rows: float) -> tuple[list[tuple], int]:
+    """Each date with its first task and its number of files, one to a task, and the number of all tasks.
+
+    Hashing files to tasks would leave some tasks idle and give others several large files.
+    """
+    assigned, tasks, room = [], 0, 0.0
+    for date, rows in sorted(dates, key=lambda counted: counted[1]):
+        files = math.ceil(rows / file_rows)
+        if rows > room:
+            tasks, room = tasks + files, shared_rows
+        assigned.append((date, tasks - files, files))
+        room -= rows
+    return assigned, tasks
+
+
 def partition_report(compacted: DataFrame) -> DataFrame:
     """The rows, listens and time span of each date partition."""
     return (

@@ -244,6 +244,16 @@ def test_sets_that_share_only_hits_are_not_paired_up(spark):
     assert propose_pairs(rows, 0.5, hashes=3, bands=40, crowd=20).count() < 0.002 * all_pairs
 
 
+@pytest.mark.parametrize("size", [20, 600])
+def test_unlike_sets_that_meet_in_small_buckets_are_not_proposed(spark, size):
+    common = range(size * 2 // 5)
+    sets = [[*common, *range(size * owner, size * (owner + 1) - len(common))] for owner in range(1, 41)]
+    # The last two are right at the threshold, and their bitmaps differ in width.
+    sets += [range(-size, 0), range(-2 * size, 0)]
+    rows = members(spark, sets, "owner int, item int").withColumn("size", F.expr(f"if(owner = 41, 2, 1) * {size}"))
+    assert tuples(propose_pairs(rows, 0.5, hashes=3, bands=80).select("a", "b")) == [(40, 41)]
+
+
 def test_signatures_agree_as_often_as_sets_overlap_whether_signed_whole_or_in_parts(spark):
     rows = members(spark, [range(300), range(100, 400)], "owner int, item int").withColumn("size", F.lit(300))
     whole, in_parts = (sorted(tuples(signatures(rows, 2000, part_items))) for part_items in (300, 40))

@@ -128,6 +128,13 @@ def test_compaction_writes_few_files_of_bounded_size_even_for_identical_rows(spa
     assert list(sizes.values()) == [[20], [20]]
 
 
+def test_compaction_gives_each_large_file_a_task_of_its_own(spark, tmp_path):
+    write_table(tmp_path / "lake.parquet", [play(at=day * DAY_MS) for day in range(30)] * 50, EVENTS)
+    compact_lake(spark, str(tmp_path / "lake.parquet"), str(tmp_path / "copy"), file_rows=80)
+    tasks = [file.name.split("-")[1] for file in (tmp_path / "copy").glob("event_date=*/*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 30
+
+
 def test_merging_in_parts_or_again_equals_one_merge(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
     messages = data.messages()
