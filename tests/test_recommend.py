@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from spinlake import workspace
 from spinlake.functions.clock import millis_of
-from spinlake.recommend import matrix, queries
+from spinlake.recommend import evaluation, matrix, queries, wide_factors
 from spinlake.recommend.evaluation import Backtest
-from spinlake.recommend.model import AlsSettings, FactorModel, Ratings
+from spinlake.recommend.model import AlsSettings, FactorModel, Ratings, SharedWork, factorize
 from spinlake.recommend.snapshot import WINDOW_TITLES, republish_with_artists, snapshot_table, train_and_publish
 from spinlake.sources.dataset import LAST_WEEK_START, Dataset
 from spinlake.warehouse import marts, staging
@@ -171,6 +172,31 @@ def test_the_whole_tuning_grid_is_judged(spark, tiny):
     assert [trial.ndcg_at_10 for trial in trials if trial.is_best] == [max(trial.ndcg_at_10 for trial in trials)] != [0]
 
 
+def test_wide_fits_that_share_their_blocks_each_give_mllibs_model(spark):
+    rng = np.random.default_rng(3)
+    cells = [(user, item, 1.0 + item % 3) for user in range(70) for item in rng.permutation(90)[: user + 1].tolist()]
+    ratings = workspace.materialize(workspace.small_table(spark, cells, "user int, item int, rating float"))
+    with SharedWork() as shared:
+        for regularisation, alpha in [(0.1, 1.0), (1.0, 10.0)]:
+            fitted = factorize(ratings, AlsSettings(40, 2, regularisation, alpha, blocks=2, seed=1), shared)
+            als = ALS(implicitPrefs=True, rank=40, maxIter=2, regParam=regularisation, alpha=alpha, seed=1)
+            expected = als.setNumBlocks(2).fit(ratings)
+            for halves in zip(fitted, (expected.userFactors, expected.itemFactors)):
+                ours, theirs = ([[key, *features] for key, features in sorted(half.collect())] for half in halves)
+                np.testing.assert_allclose(ours, theirs, atol=1e-4)
+
+
+def test_tuning_blocks_the_ratings_and_reads_the_later_plays_once_for_all_settings(spark, tiny, monkeypatch):
+    backtest = Backtest.split(staging.timed_listens(Dataset(spark, tiny).events()), LAST_WEEK_START)
+    grid = [AlsSettings(rank=40, iterations=1, alpha=alpha) for alpha in (1.0, 10.0)]
+    alone = evaluation.ranking_quality(backtest.lists(grid[1]), backtest.later).agg(F.avg("ndcg_at_10")).first()[0]
+    monkeypatch.setattr(wide_factors, "_blocks", blocks := Mock(wraps=wide_factors._blocks))
+    monkeypatch.setattr(evaluation, "ranking_quality", judge := Mock(wraps=evaluation.ranking_quality))
+    _, together = backtest.compare(grid).orderBy("alpha").collect()
+    assert (blocks.call_count, judge.call_count) == (2, 1)
+    assert together.ndcg_at_10 == pytest.approx(alone, abs=1e-12)
+
+
 def test_tuning_prefers_a_sound_setting_to_a_crippled_one(spark, typical):
     backtest = Backtest.split(staging.timed_listens(Dataset(spark, typical).events()), LAST_WEEK_START)
     grid = [AlsSettings(rank=1, iterations=1), AlsSettings(rank=10, iterations=4)]
