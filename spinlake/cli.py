@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.plans.backfill import backfill
-from spinlake.plans.compaction import FILE_ROWS, compact_lake, partition_report
+from spinlake.plans.compaction import FILE_BYTES, FILE_ROWS, compact_lake, partition_report
 from spinlake.plans.daily import RETRY_DELAY, DailyRefresh
 from spinlake.plans.queries import account_erasure
 from spinlake.plans.refresh import refresh_models
@@ -164,7 +164,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Copy the lake into date partitions of large files."""
-    _show(partition_report(compact_lake(spark, options.events, options.output, options.file_rows)), options)
+    compacted = compact_lake(spark, options.events, options.output, options.file_rows, options.file_bytes)
+    _show(partition_report(compacted), options)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -280,7 +281,9 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("page", choices=["overview", "artists", "trends", "areas", "for-you"])
     page.add_argument("--user", help="whose list the for-you page shows; without it, who has a list")
     command("backfill", _backfill, "feed", "output")
-    command("compact", _compact, "events", "output").add_argument("--file-rows", type=int, default=FILE_ROWS)
+    compact = command("compact", _compact, "events", "output")
+    compact.add_argument("--file-rows", type=int, default=FILE_ROWS)
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="a file's size before compression")
     command("merge", _merge, "events", "topic", "output")
     repair = command("repair", _repair, "events", "topic", "output")
     repair.add_argument("--lake-end", type=datetime.fromisoformat, required=True, help="the ISO time the lake ends at")

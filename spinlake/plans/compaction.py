@@ -1,10 +1,12 @@
 """Compaction: ingest leaves a flat folder of small files; this copies it into date partitions of large ones."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spinlake.functions.clock import parse_millis, utc_date
 from spinlake.schemas import EVENTS
@@ -13,9 +15,11 @@ from spinlake.sources.served import ServedTable, same_count
 from spinlake.warehouse import staging
 from spinlake.workspace import small_table
 
-# About 250 MB of Parquet.
 FILE_ROWS = 10_000_000
 
+# The size of a file's rows before compression, which is what its task has to fetch and sort.
+FILE_BYTES = 1 << 30
+
 # Rows are dealt to files by hash, so files are planned a little short of full to leave no small remainders.
 _FILL = 0.9
 
@@ -23,22 +27,25 @@ _FILL = 0.9
 _SHARED_FILL = 0.1
 
 
-def compact_lake(spark: SparkSession, lake: str, target: str, file_rows: int = FILE_ROWS) -> DataFrame:
+def compact_lake(
+    spark: SparkSession, lake: str, target: str, file_rows: int = FILE_ROWS, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Replace the table in ``target`` with all of ``lake``, partitioned by ``event_date``, and return the copy.
 
-    Each date gets as many files of at most ``file_rows`` rows as it needs, written side by side, so a busy date
-    takes no longer than a quiet one. A large file has a task to itself. The copy is published only if it has as many
-    rows as the source.
+    Each date gets as many files of at most ``file_rows`` rows and about ``file_bytes`` before compression as it needs,
+    written side by side, so a busy date takes no longer than a quiet one. A large file has a task to itself. The copy
+    is published only if it has as many rows as the source.
     """
     # A row's place in its file spreads even identical rows, and is the same when a lost task is run again.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     events = read_events(spark, lake).withColumns({"event_date": utc_date(parse_millis("ts")), "place": place})
     # Thirteen digits of milliseconds span fewer than 116,000 dates, which bounds these counts and the broadcast.
-    dates = events.groupBy("event_date").count().collect()
-    total = sum(count for _, count in dates)
+    dates = events.groupBy("event_date").agg(F.count("*"), F.sum(_row_bytes())).collect()
+    total = sum(count for _, count, _ in dates)
 
-    shared_rows = min(_SHARED_FILL * file_rows, total / (4 * spark.sparkContext.defaultParallelism))
-    assigned, tasks = _assign_tasks(dates, _FILL * file_rows, shared_rows)
+    loads = {day: max(count / file_rows, size / file_bytes) for day, count, size in dates}
+    shared_load = min(_SHARED_FILL, sum(loads.values()) / (4 * spark.sparkContext.defaultParallelism))
+    assigned, tasks = _assign_tasks(loads, shared_load)
     plan = small_table(spark, assigned, "date date, first_task int, files int")
     task = F.expr("int(first_task + pmod(place, files))")
     dealt = events.join(F.broadcast(plan), F.expr("event_date <=> date")).repartitionById(max(tasks, 1), task)
@@ -48,18 +55,24 @@ def compact_lake(spark: SparkSession, lake: str, target: str, file_rows: int = F
     return table.read()
 
 
-def _assign_tasks(dates: Sequence[Row], file_rows: float, shared_rows: float) -> tuple[list[tuple], int]:
+def _row_bytes() -> Column:
+    """About the size of an event in memory: its texts, and a word for each column."""
+    texts = [field.name for field in EVENTS if field.dataType == StringType()]
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(8 * len(EVENTS)).cast("long"))
+
+
+def _assign_tasks(loads: Mapping[date | None, float], shared_load: float) -> tuple[list[tuple], int]:
     """Each date with its first task and its number of files, one to a task, and the number of all tasks.
 
-    Hashing files to tasks would leave some tasks idle and give others several large files.
+    Loads are measured in full files. Hashing files to tasks would leave some idle and give others several large files.
     """
     assigned, tasks, room = [], 0, 0.0
-    for date, rows in sorted(dates, key=lambda counted: counted[1]):
-        files = math.ceil(rows / file_rows)
-        if rows > room:
-            tasks, room = tasks + files, shared_rows
-        assigned.append((date, tasks - files, files))
-        room -= rows
+    for day, load in sorted(loads.items(), key=lambda loaded: loaded[1]):
+        files = math.ceil(load / _FILL)
+        if load > room:
+            tasks, room = tasks + files, shared_load
+        assigned.append((day, tasks - files, files))
+        room -= load
     return assigned, tasks
 
 

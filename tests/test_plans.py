@@ -135,6 +135,16 @@ def test_compaction_gives_each_large_file_a_task_of_its_own(spark, tmp_path):
     assert len(tasks) == len(set(tasks)) == 30
 
 
+def test_compaction_divides_a_date_of_few_but_wide_rows_among_tasks(spark, tmp_path):
+    events = [play(at=0, user_agent="x" * 4000), play(at=DAY_MS)] * 1000
+    write_table(tmp_path / "lake.parquet", events, EVENTS)
+    compact_lake(spark, str(tmp_path / "lake.parquet"), str(tmp_path / "copy"), file_bytes=1_000_000)
+    wide, narrow = (list((tmp_path / "copy").glob(f"event_date=1970-01-0{day}/*.parquet")) for day in (1, 2))
+    sizes = [pq.read_metadata(file).num_rows for file in wide]
+    assert sum(sizes) == 1000 and max(sizes) < 300
+    assert len({file.name.split("-")[1] for file in wide}) == len(wide) == 5 and len(narrow) == 1
+
+
 def test_merging_in_parts_or_again_equals_one_merge(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
     messages = data.messages()
