@@ -124,14 +124,16 @@ def _bitmaps(members: DataFrame) -> DataFrame:
 def _bitmaps_allow(threshold: float) -> Column:
     """Whether a pair can reach the threshold, which is true of every pair that does.
 
-    Each bit of the larger set that the smaller one lacks stands for at least one item that they do not share.
+    Each bit of the wider bitmap that the other one lacks stands for at least one item that the sets do not share.
+    Bitmaps of equal width are compared both ways.
     """
 
     def most_shared(large: str, small: str) -> str:
         lacking = f"transform(bits_{large}, (word, n) -> bit_count(word & ~bits_{small}[n % size(bits_{small})]))"
-        return f"size_{large} - aggregate({lacking}, 0, (total, bits) -> total + bits)"
+        most = f"size_{large} - aggregate({lacking}, 0, (total, bits) -> total + bits)"
+        return f"if(size(bits_{large}) >= size(bits_{small}), {most}, size_{large})"
 
-    shared = F.expr(f"if(size_a >= size_b, {most_shared('a', 'b')}, {most_shared('b', 'a')})")
+    shared = F.expr(f"least({most_shared('a', 'b')}, {most_shared('b', 'a')})")
     return shared * (1 + threshold + 1e-9) >= (F.col("size_a") + F.col("size_b")) * threshold
 
 

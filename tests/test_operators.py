@@ -254,6 +254,14 @@ def test_unlike_sets_that_meet_in_small_buckets_are_not_proposed(spark, size):
     assert tuples(propose_pairs(rows, 0.5, hashes=3, bands=80).select("a", "b")) == [(40, 41)]
 
 
+def test_chance_meetings_on_popular_items_give_fewer_proposals_than_there_are_sets(spark, rng):
+    weights = [1 / place for place in range(1, 2001)]
+    sets = [set(rng.choices(range(2000), weights, k=40)) for _ in range(1500)]
+    rows = [(owner, item, len(items)) for owner, items in enumerate(sets) for item in items]
+    sized = spark.createDataFrame(rows, "owner int, item int, size int")
+    assert propose_pairs(sized, 0.5, hashes=3, bands=23).count() < len(sets)
+
+
 def test_signatures_agree_as_often_as_sets_overlap_whether_signed_whole_or_in_parts(spark):
     rows = members(spark, [range(300), range(100, 400)], "owner int, item int").withColumn("size", F.lit(300))
     whole, in_parts = (sorted(tuples(signatures(rows, 2000, part_items))) for part_items in (300, 40))
