@@ -91,6 +91,7 @@ class SecretLedger:
         Returns a row per input row: those other columns, the ``blob`` in hex, and the ``findings`` (``kind``,
         ``start``, ``end``) by start and then in the order of the rules. The last two replace columns of the same name.
         A null text is the empty blob, repeated rows get the same findings, and no rows leave the ledger as it was.
+        Ill-formed UTF-8 is searched and counted as replacement characters; the blob is that of the bytes as stored.
         """
         blob = F.unhex(F.sha2(whole_text(), 256)).alias("blob")
         # Without its text the row says where the blob is.
@@ -115,7 +116,8 @@ class SecretLedger:
             pending = materialize(blobs.select("blob", "place", missing).where("size(missing) > 0"))
             if pending.isEmpty():
                 return
-            texts = lookup(places, pending, ["blob", "place"]).drop("place")
+            readable = F.make_valid_utf8("text").alias("text")
+            texts = lookup(places, pending, ["blob", "place"]).select("blob", readable, "missing")
             texts.mapInArrow(partial(_apply_rules, self.rules), _LEDGER).write.mode("append").parquet(self.path)
         release_shuffles(self.spark)
 
